@@ -288,10 +288,10 @@ def location_as_of(cases: DataFrame, catalog: Catalog, dates=None, cfg: ReconCon
         limit = F.lit(d + dt.timedelta(days=1)).cast("timestamp_ntz")
         best = F.array_max(F.transform(
             F.filter(v, lambda x: x.ts < limit),
-            lambda x: F.struct(x.ts.alias("ts"), (-x.priority).alias("np"), x.display_name.alias("name")),
+            lambda x: F.struct(x.ts.alias("ts"), (-x.priority).alias("np"), x.display_name.alias("place")),
         ))
-        return F.struct(F.lit(d).alias("as_of"), F.coalesce(best.name, F.lit("Unknown")).alias("location"),
-                        best.ts.alias("visit_ts"))
+        return F.struct(F.lit(d).alias("as_of"), F.coalesce(best.getField("place"), F.lit("Unknown")).alias("location"),
+                        best.getField("ts").alias("visit_ts"))
 
     return cases.select("sku", F.inline(F.array(*[at(d) for d in dates])))
 
