@@ -89,7 +89,7 @@ def stock_timeline(summary: DataFrame) -> DataFrame:
 
 
 def _num(col: str) -> Column:
-    return F.try_cast(trim_ws(col), "double")
+    return trim_ws(col).try_cast("double")
 
 
 def stock_sheet_metrics(rows: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:

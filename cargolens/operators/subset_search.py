@@ -152,13 +152,23 @@ def expand_units(cases) -> tuple:
     """
     gw, cbm, owner, unit = [], [], [], []
     for idx, c in enumerate(cases):
-        p = c["pkg"]
+        p = _num(c["pkg"])
         if p is None or p < 1:
             continue
-        g = 0.0 if c["gw"] is None else c["gw"] / p
-        v = 0.0 if c["cbm"] is None else c["cbm"] / p
+        p = int(p)
+        g, v = _num(c["gw"]), _num(c["cbm"])
+        g = 0.0 if g is None else g / p
+        v = 0.0 if v is None else v / p
         gw.extend([g] * p)
         cbm.extend([v] * p)
         owner.extend([idx] * p)
         unit.extend(range(1, p + 1))
     return np.asarray(gw, dtype=float), np.asarray(cbm, dtype=float), owner, unit
+
+
+def _num(x):
+    """A measure from an Arrow-converted struct: None and NaN are missing."""
+    if x is None:
+        return None
+    x = float(x)
+    return None if x != x else x

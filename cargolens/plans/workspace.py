@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, ReconConfig
 from ..operators import cases as C
-from ..session import run_folder
+from ..session import run_folder, ship_package
 from ..sources import Catalog, lanes_from_df, read_table
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _CACHE: dict = {}
 
 
@@ -28,6 +28,7 @@ class Workspace:
         self.data_dir = data_dir.rstrip("/")
         self.cfg = cfg
         self._written: dict = {}
+        ship_package(spark)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> "Workspace":

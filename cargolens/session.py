@@ -49,3 +49,34 @@ def run_folder(spark: SparkSession, data_dir: str) -> str:
     """Folder for this application's tables derived from ``data_dir``."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{spark.sparkContext.applicationId}/{digest}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Steps that run Python on executors (``mapInPandas``) import cargolens
+    there. When the package is not installed on the executors, a zip of it
+    is distributed with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or spark.conf.get("spark.cargolens.shipCode", "true") == "false":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="cargolens-code-")
+    zpath = os.path.join(out_dir, "cargolens.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
