@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReconConfig
 from ..functions import normalize_sku as sku_expr
 from ..operators import cases as C
+from ..operators.common import one_row
 from .workspace import Workspace
 
 
@@ -23,10 +24,11 @@ def case_manifest_load(spark: SparkSession, data_dir: str, cfg: ReconConfig = DE
     cols = C.case_output_columns(ws.catalog)
     cases = ws.materialize("cases", lambda: C.load_cases(conformed, ws.catalog).select(*cols), sort_by="sku")
     ws.materialize("quarantine", lambda: C.quarantine_rows(conformed))
-    ws.materialize("load_report", lambda: conformed.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("quarantine_reason").isNotNull()).alias("quarantined"),
-    ).crossJoin(cases.agg(F.sum("duplicate_rows").cast("long").alias("duplicate_rows"))))
+    ws.materialize("load_report", lambda: one_row(
+        conformed.agg(F.count(F.lit(1)).alias("rows_read"),
+                      F.count_if(F.col("quarantine_reason").isNotNull()).alias("quarantined")),
+        cases.agg(F.sum("duplicate_rows").cast("long").alias("duplicate_rows")),
+    ))
     return cases
 
 
