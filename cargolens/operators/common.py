@@ -17,3 +17,20 @@ def one_row(*frames: DataFrame) -> DataFrame:
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     cols = [c for f in frames for c in f.columns]
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """1-based position of every row in a total order, without a single-task sort.
+
+    Rows are range-partitioned and sorted; each partition numbers its rows
+    locally, and a running sum of the (few) partition sizes gives offsets.
+    ``order`` must end with a unique key so the order is total.
+    """
+    from pyspark.sql import Window
+
+    s = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    local = s.withColumn("_loc", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, (F.col("_off") + F.col("_loc")).cast("long")).drop("_pid", "_loc", "_off")

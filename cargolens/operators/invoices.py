@@ -10,11 +10,13 @@ columns. The only Python step is the search itself.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DoubleType,
     IntegerType,
     StringType,
@@ -304,3 +306,68 @@ def tolerance_lookup(cases: DataFrame, rules: DataFrame, catalog, cfg: ReconConf
         F.coalesce(hit.g, F.lit(cfg.gw_tol)).cast("double").alias("gw_tol"),
         F.coalesce(hit.c, F.lit(cfg.cbm_tol)).cast("double").alias("cbm_tol"),
     )
+
+
+BEST_SCHEMA = StructType([
+    StructField("raw_code", StringType()), StructField("grain", StringType()), StructField("method", StringType()),
+    StructField("found", BooleanType()), StructField("picked", ArrayType(IntegerType())),
+    StructField("sum_gw", DoubleType()), StructField("sum_cbm", DoubleType()),
+    StructField("err_gw", DoubleType()), StructField("err_cbm", DoubleType()),
+])
+
+
+def _search(gw, cbm, k, r, cfg: ReconConfig, grain: str):
+    """One search at a grain: (method, found, picks, sum_gw, sum_cbm)."""
+    n = len(gw)
+    suffix = "" if grain == "case" else "-exploded"
+    if n < k or k <= 0:
+        return ("invalid" if grain == "case" else "no-units" + suffix), False, None, None, None
+    if n <= cfg.exact_max_units:
+        res = S.exact_first(gw, cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps)
+        method = "exact" + suffix
+    else:
+        res = S.greedy_swap(gw, cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps,
+                            cfg.greedy_max_passes)
+        method = "robust-greedy-local" + suffix
+    if not res:
+        return method, False, None, None, None
+    picks, sg, sc = res
+    ok = S.within(sg, sc, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps)
+    return method, ok, picks, sg, sc
+
+
+def _best_batches(cfg: ReconConfig):
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                cases = list(r.cases) if r.cases is not None else []
+                k = int(r.k)
+                if not cases or k <= 0:
+                    out.append((r.raw_code, "case", METHOD_NONE, False, None, None, None, None, None))
+                    continue
+                cg = np.asarray([S._num(c["gw"]) or 0.0 for c in cases], dtype=float)
+                cc = np.asarray([S._num(c["cbm"]) or 0.0 for c in cases], dtype=float)
+                whole = ("case",) + _search(cg, cc, k, r, cfg, "case")
+                ug, uc, _, _ = S.expand_units(cases)
+                units = ("unit",) + _search(ug, uc, k, r, cfg, "unit")
+                hits = [x for x in (whole, units) if x[2]]
+                exact_hits = [x for x in hits if x[1].startswith("exact")]
+                if exact_hits:
+                    best = exact_hits[0]
+                elif hits:
+                    best = min(hits, key=lambda x: abs(x[4] - r.gw_target) + abs(x[5] - r.cbm_target))
+                else:
+                    best = whole
+                grain, method, found, picks, sg, sc = best
+                eg = None if sg is None else sg - r.gw_target
+                ec = None if sc is None else sc - r.cbm_target
+                out.append((r.raw_code, grain, method, bool(found), picks, sg, sc, eg, ec))
+            yield pd.DataFrame(out, columns=[f.name for f in BEST_SCHEMA.fields])
+    return run
+
+
+def subset_match_best(search_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Whole-case search, then unit search; keep an exact hit (whole cases first), else the smallest error."""
+    cols = ["raw_code", "k", "gw_target", "cbm_target", "cases"]
+    return search_in.select(*cols).mapInPandas(_best_batches(cfg), BEST_SCHEMA)

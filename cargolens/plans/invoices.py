@@ -162,3 +162,18 @@ def expand_short_codes(spark: SparkSession, data_dir: str, cfg: ReconConfig = DE
 def vendor_class(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Vendor part of every invoice code and its class."""
     return I.vendor_of(I.raw_codes(_ws(spark, data_dir, cfg).table("invoice_lines")), cfg)
+
+
+def subset_match_best(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Matcher variant that tries whole cases, then package units, and keeps the preferred result."""
+    return I.subset_match_best(_search_in(_ws(spark, data_dir, cfg)), cfg)
+
+
+def fuzzy_code_join(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Case shipment codes similar to each invoice code (ratio >= 0.9), for review only."""
+    from ..operators.fuzzy import similar_codes
+    ws = _ws(spark, data_dir, cfg)
+    inv = I.raw_codes(ws.table("invoice_lines")).select(strict_code("raw_code").alias("strict"))
+    cases = ws.table("case_manifest").where(F.col("shipment_code").isNotNull()).select(
+        strict_code("shipment_code").alias("strict"))
+    return similar_codes(inv, cases)

@@ -157,3 +157,34 @@ def billing_overview(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFA
         ("cbm", F.coalesce(F.col("cbm"), F.lit(0.0)), lambda c: F.sum(c)),
     ])
     return out.select("dimension", "value", "cases", "pkgs", "gw", "cbm")
+
+
+REPORT_SHEETS = ("inbound_pivot", "warehouse_monthly", "site_monthly", "area_charges", "area_pivot",
+                 "kpi_thresholds", "transaction_summary", "direct_delivery")
+
+
+def monthly_inventory_report(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT,
+                             out_dir: str | None = None) -> DataFrame:
+    """Stand-alone monthly report: every sheet exported as its own CSV folder.
+
+    Sheets: inbound pivot, warehouse and site monthly movements, area charges
+    and their pivot, KPI gates, transaction summary and direct deliveries.
+    Returns one row per sheet with the rows written.
+    """
+    from functools import reduce
+
+    from .movements import direct_delivery
+    ws = _ws(spark, data_dir, cfg)
+    out = out_dir or ws.path("monthly_report")
+    builders = {
+        "inbound_pivot": inbound_pivot, "warehouse_monthly": warehouse_monthly, "site_monthly": site_monthly,
+        "area_charges": area_charges, "area_pivot": area_pivot, "kpi_thresholds": kpi_thresholds,
+        "transaction_summary": transaction_summary, "direct_delivery": direct_delivery,
+    }
+    counts = []
+    for sheet in REPORT_SHEETS:
+        df = builders[sheet](spark, data_dir, cfg)
+        df.write.mode("overwrite").option("header", True).csv(f"{out}/{sheet}")
+        counts.append(spark.read.option("header", True).csv(f"{out}/{sheet}").agg(
+            F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(sheet).alias("sheet"), "rows"))
+    return reduce(lambda a, b: a.unionByName(b), counts)

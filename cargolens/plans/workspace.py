@@ -58,13 +58,23 @@ class Workspace:
     def conformed(self) -> DataFrame:
         return C.conform_manifest(self.table("case_manifest"), self.catalog)
 
-    def cases(self, keep_raw: bool = False) -> DataFrame:
-        """One row per case with flow code, final location and resolved area."""
+    def build_cases(self, keep_raw: bool = False) -> DataFrame:
+        """One row per case with flow code, final location and resolved area (lazy plan)."""
         cases = C.load_cases(self.conformed(), self.catalog, keep_raw=keep_raw)
         cases = C.resolve_area(cases, self.cfg)
         cases = C.with_flow(cases, self.catalog)
         return C.with_final_location(cases, self.catalog)
 
+    def cases(self, keep_raw: bool = False) -> DataFrame:
+        """The enriched case table, written once per session and shared by every job.
+
+        ``keep_raw`` adds the location cells as read (before blanking the
+        1970 zero date), for the date-order check.
+        """
+        if keep_raw:
+            return self.materialize("cases_raw_cells", lambda: self.build_cases(keep_raw=True))
+        return self.materialize("cases_enriched", self.build_cases)
+
     # ---- written intermediates ----------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
