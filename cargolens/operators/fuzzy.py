@@ -2,10 +2,11 @@
 
 A pair with ratio 2M / (la + lb) >= 0.9 has a longest common subsequence
 L >= M, so deleting da = la - L characters from a and db = lb - L from b
-gives the same string, with da + db <= 0.1 (la + lb). Each code therefore
-emits its deletion variants (at most floor(2 len / 9) deletions); invoice
-codes key a variant by the deletion count the case side must have, case
-codes by their own. An equi-join on (variant, deletions) finds every
+gives the same string, with da + db <= 0.1 (la + lb). As lb = la - da + db,
+that is 1.1 da + 0.9 db <= 0.2 la, so da <= 2 la / 11 (and db <= 2 lb / 11).
+Each code emits its deletion variants within that bound; invoice codes key a
+variant by each deletion count the case side may have, case codes by their
+own. An equi-join on (variant, deletions) finds every
 qualifying pair (no pair is lost), and the exact ratio is then checked on
 the candidates only.
 """
@@ -30,7 +31,7 @@ VARIANT_SCHEMA = StructType([StructField("code", StringType()), StructField("var
 
 
 def max_deletions(length: int) -> int:
-    return int(2 * length / 9 + SLACK)
+    return int(2 * length / 11 + SLACK)
 
 
 def deletion_variants(s: str):
@@ -57,11 +58,10 @@ def _variants(side: str):
                     if side == "case":
                         out.append((code, v, d))
                         continue
-                    # Deletions the other code may need: da + db <= 0.1 (la + lb), lb = len(v) + db.
-                    for db in range(0, max_deletions(2 * la) + 1):
-                        lb = len(v) + db
-                        if d + db <= (1 - RATIO) * (la + lb) + SLACK and 2 * min(la, lb) >= RATIO * (la + lb) - SLACK:
-                            out.append((code, v, db))
+                    # Deletions the case code may need: 1.1 da + 0.9 db <= 0.2 la.
+                    top = int((0.2 * la - 1.1 * d) / 0.9 + SLACK)
+                    for db in range(0, top + 1):
+                        out.append((code, v, db))
             yield pd.DataFrame(out, columns=["code", "variant", "need"])
     return run
 

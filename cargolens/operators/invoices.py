@@ -162,19 +162,24 @@ def _search_batches(cfg: ReconConfig):
     return run
 
 
-def search_input(targets: DataFrame, pools: DataFrame, parallelism: int) -> DataFrame:
-    """Targets joined to their pools, spread by code over ``parallelism`` partitions.
+def search_input(targets: DataFrame, pools: DataFrame) -> DataFrame:
+    """Targets joined to their pools: one row per raw code."""
+    return targets.join(pools, "raw_code", "left").fillna(0, ["pool_cases", "pool_pkgs"])
 
-    The search is CPU-bound, so the rows are repartitioned explicitly rather
-    than left to size-based coalescing.
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread rows by code right before a CPU-bound Python step.
+
+    Size-based coalescing would put these small rows into one task, so the
+    partition count is set explicitly (a user-set repartition is kept as is).
     """
-    j = targets.join(pools, "raw_code", "left").fillna(0, ["pool_cases", "pool_pkgs"])
-    return j.repartition(parallelism, "raw_code")
+    n = parallelism or df.sparkSession.sparkContext.defaultParallelism * 2
+    return df.repartition(n, "raw_code")
 
 
 def run_search(search_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     cols = ["raw_code", "k", "gw_target", "cbm_target", "pool_pkgs", "cases"]
-    return search_in.select(*cols).mapInPandas(_search_batches(cfg), SEARCH_SCHEMA)
+    return spread(search_in.select(*cols)).mapInPandas(_search_batches(cfg), SEARCH_SCHEMA)
 
 
 def verdicts(targets: DataFrame, pools: DataFrame, search: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -270,7 +275,7 @@ def _alt_batches(cfg: ReconConfig):
 def match_alternatives(failed_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Closest unit subsets for failed codes (input: search rows of failed codes)."""
     cols = ["raw_code", "k", "gw_target", "cbm_target", "cases"]
-    return failed_in.select(*cols).mapInPandas(_alt_batches(cfg), ALT_SCHEMA)
+    return spread(failed_in.select(*cols)).mapInPandas(_alt_batches(cfg), ALT_SCHEMA)
 
 
 def tolerance_lookup(cases: DataFrame, rules: DataFrame, catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -370,4 +375,4 @@ def _best_batches(cfg: ReconConfig):
 def subset_match_best(search_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Whole-case search, then unit search; keep an exact hit (whole cases first), else the smallest error."""
     cols = ["raw_code", "k", "gw_target", "cbm_target", "cases"]
-    return search_in.select(*cols).mapInPandas(_best_batches(cfg), BEST_SCHEMA)
+    return spread(search_in.select(*cols)).mapInPandas(_best_batches(cfg), BEST_SCHEMA)

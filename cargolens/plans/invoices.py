@@ -24,7 +24,7 @@ def pool(ws: Workspace) -> DataFrame:
 
 def _search_in(ws: Workspace) -> DataFrame:
     targets = I.invoice_targets(ws.table("invoice_lines"))
-    return I.search_input(targets, I.pools_per_code(pool(ws)), ws.spark.sparkContext.defaultParallelism * 2)
+    return I.search_input(targets, I.pools_per_code(pool(ws)))
 
 
 def matches(ws: Workspace) -> DataFrame:
