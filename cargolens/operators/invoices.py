@@ -29,6 +29,7 @@ from ..functions import code_norm, code_parts, expand_codes, first_parts_key, ro
 from ..sources.rules import collect_bounded
 from . import subset_search as S
 from .cases import code_of_display_map
+from .common import global_rank
 
 METHOD_NONE = "no-candidate"
 METHOD_EXACT = "exact-exploded"
@@ -171,10 +172,13 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Spread rows by code right before a CPU-bound Python step.
 
     Size-based coalescing would put these small rows into one task, so the
-    partition count is set explicitly (a user-set repartition is kept as is).
+    partition count is set explicitly. The key is a hash of the code rather
+    than the code itself: an upstream aggregate already partitioned by the
+    code would otherwise satisfy the request, the shuffle would be dropped,
+    and adaptive coalescing would merge the rows into a single task.
     """
     n = parallelism or df.sparkSession.sparkContext.defaultParallelism * 2
-    return df.repartition(n, "raw_code")
+    return df.repartition(n, F.xxhash64(F.col("raw_code")))
 
 
 def run_search(search_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -212,8 +216,8 @@ def abs_err(col_gw: str = "err_gw", col_cbm: str = "err_cbm") -> Column:
 def invoice_exceptions(v: DataFrame) -> DataFrame:
     """Codes that did not pass, ranked by total absolute error then newest operation date."""
     e = v.where(F.col("match_status") != PASS).withColumn("abs_err", abs_err())
-    w = Window.orderBy(F.desc("abs_err"), F.desc_nulls_last("operation_date"), F.asc("raw_code"))
-    return e.select(F.row_number().over(w).cast("int").alias("rank"), "raw_code", "method", "k", "err_gw",
+    r = global_rank(e, [F.desc("abs_err"), F.desc_nulls_last("operation_date"), F.asc("raw_code")])
+    return r.select(F.col("rank").cast("int").alias("rank"), "raw_code", "method", "k", "err_gw",
                     "err_cbm", "abs_err", "operation_date", "match_status")
 
 
@@ -221,9 +225,9 @@ def invoice_annotated(lines: DataFrame, v: DataFrame) -> DataFrame:
     """Every invoice line with its code's verdict; lines without a code are NO_MATCH."""
     j = lines.join(v.select("raw_code", "match_status", "method", "err_gw", "err_cbm"), "raw_code", "left")
     no_code = F.col("raw_code").isNull()
-    w = Window.orderBy(F.asc_nulls_last("rev_no"), F.asc("line_id"))
+    j = global_rank(j, [F.asc_nulls_last("rev_no"), F.asc("line_id")], name="seq")
     return j.select(
-        F.row_number().over(w).cast("long").alias("seq"), "line_id", "raw_code", "rev_no", "pkgs", "weight_kg", "cbm",
+        "seq", "line_id", "raw_code", "rev_no", "pkgs", "weight_kg", "cbm",
         F.when(no_code, F.lit("NO_MATCH")).otherwise(F.col("match_status")).alias("match_status"),
         F.when(no_code, F.lit(None).cast("string")).otherwise(F.col("method")).alias("method"),
         F.when(no_code, F.lit(0.0)).otherwise(F.col("err_gw")).alias("err_gw"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
@@ -126,27 +126,44 @@ def case_timeline_stats(events: DataFrame) -> DataFrame:
 
 
 def transition_violations(events: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
-    """Scans breaking the journey rules (stage jumps, long reversals, long pre-arrival, far-future dates)."""
-    v = events.where(F.col("stage_valid"))
-    w = Window.partitionBy("sku").orderBy("scan_ts", "scan_id")
-    v = v.withColumn("prev_stage", F.lag("stage").over(w)).withColumn("prev_ts", F.lag("scan_ts").over(w))
+    """Scans breaking the journey rules (stage jumps, long reversals, long pre-arrival, far-future dates).
+
+    A case's scans are not gathered in one task (one returnable rack holds a
+    large share of all scans): every valid scan gets its global position in
+    (sku, scan_ts, scan_id) order, and its previous scan is the row one
+    position earlier, found with an equi-join on that position. The first
+    pre-arrival and first later scan per case come from a map-side combined
+    aggregate, joined back on the unique scan id.
+    """
+    from ..operators.common import global_rank
+
+    v = events.where(F.col("stage_valid")).select("scan_id", "sku", "stage", "scan_ts")
+    r = global_rank(v, [F.asc("sku"), F.asc("scan_ts"), F.asc("scan_id")], name="_g")
+    prev = r.select((F.col("_g") + 1).alias("_g"), F.col("sku").alias("_psku"), F.col("stage").alias("_pstage"),
+                    F.col("scan_ts").alias("_pts"))
+    j = r.join(prev, "_g", "left")
+    same = F.col("_psku") == F.col("sku")
+    j = j.select("scan_id", "sku", "stage", "scan_ts", F.when(same, F.col("_pstage")).alias("prev_stage"),
+                 F.when(same, F.col("_pts")).alias("prev_ts"))
+    firsts = v.groupBy("sku").agg(
+        F.min(F.when(F.col("stage") == 0, F.struct("scan_ts", "scan_id"))).alias("f0"),
+        F.min(F.when(F.col("stage") > 0, F.struct("scan_ts", "scan_id"))).alias("fu"),
+    )
+    late = firsts.where(F.col("fu.scan_ts") > F.col("f0.scan_ts") + F.expr(f"INTERVAL {cfg.max_pre_arrival_days} DAYS"))
+    late = late.select(F.col("fu.scan_id").alias("scan_id"), F.lit(True).alias("_long_pre"))
+    j = j.join(late, "scan_id", "left")
     legal = F.array(*[F.lit(f"{a}-{b}") for a, b in cfg.legal_transitions])
     pair = F.concat_ws("-", F.col("prev_stage").cast("string"), F.col("stage").cast("string"))
     grace = F.expr(f"INTERVAL {cfg.reversal_grace_hours} HOURS")
     reversal = (F.col("stage") < F.col("prev_stage")) & (F.col("scan_ts") > F.col("prev_ts") + grace)
     illegal = (F.col("stage") > F.col("prev_stage")) & ~F.array_contains(legal, pair)
-    per_case = Window.partitionBy("sku")
-    v = v.withColumn("_first0", F.min(F.when(F.col("stage") == 0, F.struct("scan_ts", "scan_id"))).over(per_case))
-    v = v.withColumn("_firstup", F.min(F.when(F.col("stage") > 0, F.struct("scan_ts", "scan_id"))).over(per_case))
-    is_first_up = F.col("scan_id") == F.col("_firstup").getField("scan_id")
-    long_pre = is_first_up & (F.col("scan_ts") > F.col("_first0").getField("scan_ts")
-                              + F.expr(f"INTERVAL {cfg.max_pre_arrival_days} DAYS"))
     future = F.lit(dt.datetime.combine(cfg.as_of + dt.timedelta(days=cfg.future_grace_days), dt.time()))
     rules = F.array(
         F.when(F.coalesce(reversal, F.lit(False)), F.lit("reversal")),
         F.when(F.coalesce(illegal, F.lit(False)), F.lit("illegal_transition")),
-        F.when(F.coalesce(long_pre, F.lit(False)), F.lit("long_pre_arrival")),
+        F.when(F.coalesce(F.col("_long_pre"), F.lit(False)), F.lit("long_pre_arrival")),
         F.when(F.col("scan_ts") > future.cast("timestamp_ntz"), F.lit("future_date")),
     )
-    out = v.select("scan_id", "sku", "prev_stage", "stage", "scan_ts", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    out = j.select("scan_id", "sku", "prev_stage", "stage", "scan_ts",
+                   F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"))
     return out.select("scan_id", "rule", "sku", "prev_stage", "stage", "scan_ts")

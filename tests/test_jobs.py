@@ -117,3 +117,30 @@ def test_live_status_equals_batch_rule(spark, data_root):
                                   F.count("*").alias("scans"))
     want = {(r.sku, r.scans) for r in batch.collect()}
     assert {(r.sku, r.scans) for r in live.collect()} == want
+
+
+def test_transition_rules_match_a_per_case_window(spark, data_root):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    path = f"{data_root}/sf0.01"
+    got = {(r.scan_id, r.rule, r.prev_stage) for r in scans.transition_violations(spark, path).collect()}
+    ev = scans.events(scans.Workspace.of(spark, path)).where("stage_valid")
+    w = Window.partitionBy("sku").orderBy("scan_ts", "scan_id")
+    whole = Window.partitionBy("sku")
+    ev = (ev.withColumn("p", F.lag("stage").over(w)).withColumn("pt", F.lag("scan_ts").over(w))
+          .withColumn("f0", F.min(F.when(F.col("stage") == 0, F.col("scan_ts"))).over(whole))
+          .withColumn("fu", F.min(F.when(F.col("stage") > 0, F.struct("scan_ts", "scan_id"))).over(whole)))
+    legal = {(0, 1), (1, 2), (2, 3), (3, 4), (1, 4), (2, 4)}
+    want = set()
+    for r in ev.collect():
+        if r.p is not None and r.stage < r.p and r.scan_ts - r.pt > dt.timedelta(hours=24):
+            want.add((r.scan_id, "reversal", r.p))
+        if r.p is not None and r.stage > r.p and (r.p, r.stage) not in legal:
+            want.add((r.scan_id, "illegal_transition", r.p))
+        if r.fu is not None and r.f0 is not None and r.scan_id == r.fu.scan_id and r.scan_ts - r.f0 > dt.timedelta(days=30):
+            want.add((r.scan_id, "long_pre_arrival", r.p))
+        if r.scan_ts > dt.datetime(2025, 8, 7):
+            want.add((r.scan_id, "future_date", r.p))
+    assert got == want and len(got) > 0
