@@ -12,7 +12,9 @@ from cargolens.plans.oracle import oracle_queries
 JOBS = {
     "normalize_sku": cases.normalize_sku, "package_quantity": cases.package_quantity, "flow_code": cases.flow_code,
     "location_class": cases.location_class, "stock_sheet_metrics": stock.stock_sheet_metrics,
-    "source_profile": hub.source_profile,
+    "source_profile": hub.source_profile, "expand_short_codes": invoices.expand_short_codes,
+    "transaction_summary": reports.transaction_summary, "vendor_class": invoices.vendor_class,
+    "code_parts": invoices.code_parts, "area_quality": reports.area_quality,
 }
 
 
