@@ -14,7 +14,8 @@ JOBS = {
     "location_class": cases.location_class, "stock_sheet_metrics": stock.stock_sheet_metrics,
     "source_profile": hub.source_profile, "expand_short_codes": invoices.expand_short_codes,
     "transaction_summary": reports.transaction_summary, "vendor_class": invoices.vendor_class,
-    "code_parts": invoices.code_parts, "area_quality": reports.area_quality,
+    "code_parts": invoices.code_parts, "area_quality": reports.area_quality, "visits": movements.visits,
+    "transfers": movements.transfers, "inbound": movements.inbound, "outbound": movements.outbound,
 }
 
 
