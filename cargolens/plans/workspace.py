@@ -81,15 +81,16 @@ class Workspace:
 
     def materialize(self, name: str, build, sort_by: str | None = None) -> DataFrame:
         """Write ``build()`` once per session under the work folder and read it back."""
+        path = self.path(name)
         with _LOCK:
-            if name not in self._written:
+            if path not in self._written:
                 df = build()
                 if sort_by:
                     df = df.orderBy(sort_by)
-                df.write.mode("overwrite").parquet(self.path(name))
-                self._written[name] = True
-        return self.spark.read.parquet(self.path(name))
+                df.write.mode("overwrite").parquet(path)
+                self._written[path] = True
+        return self.spark.read.parquet(path)
 
     def forget(self, name: str) -> None:
         with _LOCK:
-            self._written.pop(name, None)
+            self._written.pop(self.path(name), None)
