@@ -11,7 +11,6 @@ from ..config import DEFAULT, ReconConfig
 from ..functions import month_of, round_half_up
 from ..sources.rules import Catalog
 from .movements import sorted_visits, visits_array
-from .reports import month_spine
 
 
 def area_inbound(store_visits: DataFrame) -> DataFrame:
