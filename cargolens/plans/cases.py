@@ -22,7 +22,7 @@ def case_manifest_load(spark: SparkSession, data_dir: str, cfg: ReconConfig = DE
     ws = Workspace.of(spark, data_dir, cfg)
     conformed = ws.conformed()
     cols = C.case_output_columns(ws.catalog)
-    cases = ws.materialize("cases", lambda: ws.cases().select(*cols), sort_by="sku")
+    cases = ws.materialize("cases", lambda: ws.cases().select(*cols))
     ws.materialize("quarantine", lambda: C.quarantine_rows(conformed))
     ws.materialize("load_report", lambda: one_row(
         conformed.agg(F.count(F.lit(1)).alias("rows_read"),

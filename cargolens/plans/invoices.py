@@ -35,7 +35,7 @@ def matches(ws: Workspace) -> DataFrame:
         pools = I.pools_per_code(pool(ws))
         search = I.run_search(_search_in(ws), ws.cfg)
         return I.verdicts(targets, pools, search, ws.cfg)
-    return ws.materialize("invoice_matches", build, sort_by="raw_code")
+    return ws.materialize("invoice_matches", build)
 
 
 def invoice_validation(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:

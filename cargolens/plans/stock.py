@@ -14,7 +14,7 @@ def stock_summary(ws: Workspace) -> DataFrame:
     def build():
         obs = ws.materialize("stock_observations", lambda: T.observations(ws.table("stock_sheet_rows"), ws.catalog, ws.cfg))
         return T.stock_summary(obs)
-    return ws.materialize("stock_summary", build, sort_by="sku")
+    return ws.materialize("stock_summary", build)
 
 
 def stock_snapshot_load(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:

@@ -16,6 +16,9 @@ JOBS = {
     "transaction_summary": reports.transaction_summary, "vendor_class": invoices.vendor_class,
     "code_parts": invoices.code_parts, "area_quality": reports.area_quality, "visits": movements.visits,
     "transfers": movements.transfers, "inbound": movements.inbound, "outbound": movements.outbound,
+    "case_manifest_load": cases.case_manifest_load, "final_location": cases.final_location,
+    "resolve_area": cases.resolve_area, "normalize_code": invoices.normalize_code,
+    "direct_delivery": movements.direct_delivery,
 }
 
 
