@@ -222,6 +222,9 @@ def exception_audit(rows: DataFrame) -> DataFrame:
     means = r.groupBy("match_status").agg(F.avg(F.abs("err_gw")).alias("mean_abs_gw"),
                                           F.avg(F.abs("err_cbm")).alias("mean_abs_cbm"))
     ranked = global_rank(r, [F.desc("_abs"), F.asc_nulls_last("raw_code"), F.asc_nulls_last("sku")])
+    # One row per verdict value (a handful by construction): broadcast, since joining on a
+    # status key would send nearly every row to one task.
+    means = F.broadcast(means)
     return ranked.join(means, ranked["match_status"].eqNullSafe(means["match_status"]), "left").select(
         "rank", "raw_code", "sku", ranked["match_status"], "err_gw", "err_cbm", "severity", "mean_abs_gw", "mean_abs_cbm")
 
