@@ -149,3 +149,11 @@ def expand_short_codes(raw: Column) -> Column:
 def location_key(col) -> Column:
     """Comparison form of a location text: trimmed, whitespace runs collapsed, lower-case."""
     return F.lower(F.regexp_replace(trim_ws(col), rf"{_WS}+", " "))
+
+
+def code_number(code) -> Column:
+    """Trailing digits of a code without leading zeros ('0014' -> '14'); unchanged when there are none."""
+    c = _c(code)
+    digits = F.regexp_extract(c, r"([0-9]+)$", 1)
+    stripped = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
+    return F.when(digits == F.lit(""), c).otherwise(stripped)

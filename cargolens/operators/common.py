@@ -34,3 +34,19 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, (F.col("_off") + F.col("_loc")).cast("long")).drop("_pid", "_loc", "_off")
+
+
+def add_provenance(df: DataFrame, source_file: str, sheet: str | None = None, order: list | None = None) -> DataFrame:
+    """Tag rows with their source file, optional sheet, and a 1-based ``row_id`` unless one exists.
+
+    Row numbers follow ``order`` (a total order) and are assigned with
+    ``global_rank``, so numbering a large source needs no single-task sort.
+    """
+    out = df.withColumn("prov_source_file", F.lit(source_file))
+    if sheet is not None:
+        out = out.withColumn("prov_sheet", F.lit(sheet))
+    if "row_id" not in df.columns:
+        if not order:
+            raise ValueError("numbering rows needs a total order")
+        out = global_rank(out, order, name="row_id")
+    return out

@@ -198,3 +198,15 @@ def source_profile(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAUL
     ).withColumn("column_name", F.lit("col_b"))
     cols = ["source_file", "sheet_name", "column_name", F.col("rows").cast("long").alias("rows"), "filled"]
     return cm.select(*cols).unionByName(sp.select(*cols))
+
+
+def register_views(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> list:
+    """Register the published tables for ad hoc SQL: ``hub``, ``exceptions_by_sku`` and ``events``."""
+    from .analytics import bridge
+    from .scans import events
+
+    ws = Workspace.of(spark, data_dir, cfg)
+    hub(ws).createOrReplaceTempView("hub")
+    bridge(ws).createOrReplaceTempView("exceptions_by_sku")
+    events(ws).createOrReplaceTempView("events")
+    return ["hub", "exceptions_by_sku", "events"]

@@ -150,3 +150,9 @@ def test_transition_rules_match_a_per_case_window(spark, data_root):
         if r.scan_ts > dt.datetime(2025, 8, 7):
             want.add((r.scan_id, "future_date", r.p))
     assert got == want and len(got) > 0
+
+
+def test_views_are_registered_for_sql(spark, data_root):
+    names = hub.register_views(spark, f"{data_root}/sf0.001")
+    for n in names:
+        assert spark.sql(f"SELECT count(*) AS n FROM {n}").first().n > 0

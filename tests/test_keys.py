@@ -73,3 +73,17 @@ def test_parse_stock_date(spark):
     assert got == [dt.date(2024, 2, 3), dt.date(2024, 2, 3), dt.date(2023, 2, 14), dt.date(2024, 2, 16),
                    dt.date(2024, 11, 5), dt.date(2023, 3, 15), None, None, None, None, None, dt.date(2024, 1, 5),
                    None, None]
+
+
+def test_code_number(spark):
+    from cargolens.functions import code_number
+    assert one_col(spark, ["0014", "014", "14", "X-0000", "ABC", None], code_number) == ["14", "14", "14", "0", "ABC", None]
+
+
+def test_provenance_numbers_rows(spark):
+    from cargolens.operators.common import add_provenance
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("d",), ("e",)], "k string")
+    out = add_provenance(df, "cases.xlsx", order=[F.asc("k")]).orderBy("row_id").collect()
+    assert [(r.k, r.row_id) for r in out] == [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
+    assert "prov_sheet" not in add_provenance(df.withColumn("row_id", F.lit(1)), "f").columns
+    assert add_provenance(df.withColumn("row_id", F.lit(1)), "f", sheet="S").first().prov_sheet == "S"
