@@ -16,7 +16,7 @@ SERIAL_MAX = 100_000
 
 
 def _try_date(text: Column, fmt: str) -> Column:
-    return F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
+    return F.try_to_date(text, fmt)
 
 
 def parse_stock_date(col, default_year: int = 2024) -> Column:
@@ -47,10 +47,28 @@ def parse_stock_date(col, default_year: int = 2024) -> Column:
 
 
 def month_of(col) -> Column:
-    """``yyyy-MM`` of a date or timestamp."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyy-MM")
+    """``yyyy-MM`` of a date or a wall-clock timestamp (independent of the session time zone)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal (from its ISO text, so no time zone is applied)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def round_half_up(col: Column, digits: int) -> Column:
     """Round half up (on the shortest decimal form of the double), as double."""
     return F.round(col.cast("double"), digits)
+
+
+def whole_days_between(start, end) -> Column:
+    """Whole days elapsed between two wall-clock timestamps (floor), ignoring any time zone."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+
+    def second_of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+
+    seconds = F.datediff(F.to_date(e), F.to_date(s)) * 86400 + (second_of_day(e) - second_of_day(s))
+    return F.floor(seconds / 86400).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import month_of, round_half_up
+from ..functions import month_of, ntz_literal, round_half_up
 from ..sources.rules import Catalog
 from .movements import sorted_visits, visits_array
 
@@ -134,7 +134,7 @@ def store_stays(cases: DataFrame, catalog: Catalog, cfg: ReconConfig = DEFAULT,
     sv = sorted_visits(catalog)
     stays = F.transform(sv, lambda v, i: F.struct(
         v.location.alias("location"), v.kind.alias("kind"), v.ts.alias("start_ts"),
-        F.coalesce(F.get(sv, i + 1).ts, F.lit(end).cast("timestamp_ntz")).alias("end_ts"),
+        F.coalesce(F.get(sv, i + 1).ts, ntz_literal(end)).alias("end_ts"),
     ))
     s = cases.select("sku", *extra, F.explode(F.filter(stays, lambda x: x.kind.isin("warehouse", "offshore"))).alias("_s"))
     return s.select("sku", *extra, "_s.location", "_s.start_ts", "_s.end_ts")
@@ -142,8 +142,7 @@ def store_stays(cases: DataFrame, catalog: Catalog, cfg: ReconConfig = DEFAULT,
 
 def overlapping(stays: DataFrame, month: str) -> DataFrame:
     start, nxt = _month_bounds(month)
-    return stays.where((F.col("start_ts") < F.lit(nxt).cast("timestamp_ntz")) &
-                       (F.col("end_ts") >= F.lit(start).cast("timestamp_ntz")))
+    return stays.where((F.col("start_ts") < ntz_literal(nxt)) & (F.col("end_ts") >= ntz_literal(start)))
 
 
 def volume_billing(cases: DataFrame, catalog: Catalog, month: str, cfg: ReconConfig = DEFAULT) -> DataFrame:

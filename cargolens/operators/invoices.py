@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import code_norm, code_parts, expand_codes, first_parts_key, round_half_up, strict_code
+from ..functions import code_norm, code_parts, expand_codes, first_parts_key, month_of, round_half_up, strict_code
 from ..sources.rules import collect_bounded
 from . import subset_search as S
 from .cases import code_of_display_map
@@ -295,7 +295,7 @@ def tolerance_lookup(cases: DataFrame, rules: DataFrame, catalog, cfg: ReconConf
                        for x in (F.lit(f"{v}|{loc}|{mo}"), F.struct(F.lit(g).alias("g"), F.lit(c).alias("c")))])
     vendor = F.when(F.length("vendor_code") <= 3, F.col("vendor_code")).otherwise(F.substring("vendor_code", 1, 3))
     loc = F.try_element_at(code_of_display_map(catalog), F.lower(F.col("final_location")))
-    month = F.date_format("receipt_date", "yyyy-MM")
+    month = month_of("receipt_date")
 
     def key(v, lc, mo):
         # concat is null when a part is null, so a rule never matches a missing value

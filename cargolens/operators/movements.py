@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, SITE_KIND, STORE_KINDS, ReconConfig
-from ..functions import month_of, round_half_up
+from ..functions import month_of, round_half_up, whole_days_between
 from ..sources.rules import Catalog
 
 # Locations whose mean outgoing dwell the route KPIs report ('Port' is the route start).
@@ -210,7 +210,7 @@ def route_segments(cases: DataFrame, catalog: Catalog) -> DataFrame:
         "sku", F.col("_s.seg").cast("int").alias("seg"), F.col("_s.from_location").alias("from_location"),
         F.col("_s.to_location").alias("to_location"), F.col("_s.start_ts").alias("start_ts"),
         F.col("_s.end_ts").alias("end_ts"),
-        F.expr("timestampdiff(DAY, _s.start_ts, _s.end_ts)").cast("int").alias("dwell_days"),
+        whole_days_between(F.col("_s.start_ts"), F.col("_s.end_ts")).alias("dwell_days"),
         F.coalesce(F.col("pkg"), F.lit(1)).cast("int").alias("pkg_weight"),
     )
 

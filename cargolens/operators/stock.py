@@ -60,7 +60,7 @@ def stock_summary(obs: DataFrame) -> DataFrame:
         F.count_if(inbound).cast("int").alias("in_count"),
         F.min(in_date).alias("first_seen"),
         F.max(in_date).alias("last_seen"),
-        F.array_sort(F.collect_set(F.date_format(in_date, "yyyy-MM-dd"))).alias("_dates"),
+        F.array_sort(F.collect_set(in_date.cast("string"))).alias("_dates"),
         F.max_by(F.when(inbound, F.col("location")),
                  F.when(inbound, F.struct(F.col("obs_date").isNotNull(), F.col("obs_date"), F.col("row_id")))).alias("last_location"),
         F.count_if(~inbound).alias("_outs"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import location_key, normalize_sku
+from ..functions import location_key, normalize_sku, ntz_literal
 from ..operators.cases import display_name_map
 from ..sources import SCHEMAS
 from ..sources.rules import Catalog
@@ -157,12 +157,12 @@ def transition_violations(events: DataFrame, cfg: ReconConfig = DEFAULT) -> Data
     grace = F.expr(f"INTERVAL {cfg.reversal_grace_hours} HOURS")
     reversal = (F.col("stage") < F.col("prev_stage")) & (F.col("scan_ts") > F.col("prev_ts") + grace)
     illegal = (F.col("stage") > F.col("prev_stage")) & ~F.array_contains(legal, pair)
-    future = F.lit(dt.datetime.combine(cfg.as_of + dt.timedelta(days=cfg.future_grace_days), dt.time()))
+    future = ntz_literal(dt.datetime.combine(cfg.as_of + dt.timedelta(days=cfg.future_grace_days), dt.time()))
     rules = F.array(
         F.when(F.coalesce(reversal, F.lit(False)), F.lit("reversal")),
         F.when(F.coalesce(illegal, F.lit(False)), F.lit("illegal_transition")),
         F.when(F.coalesce(F.col("_long_pre"), F.lit(False)), F.lit("long_pre_arrival")),
-        F.when(F.col("scan_ts") > future.cast("timestamp_ntz"), F.lit("future_date")),
+        F.when(F.col("scan_ts") > future, F.lit("future_date")),
     )
     out = j.select("scan_id", "sku", "prev_stage", "stage", "scan_ts",
                    F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"))
