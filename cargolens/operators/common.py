@@ -50,3 +50,20 @@ def add_provenance(df: DataFrame, source_file: str, sheet: str | None = None, or
             raise ValueError("numbering rows needs a total order")
         out = global_rank(out, order, name="row_id")
     return out
+
+
+def exact_median(df: DataFrame, keys: list, value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for even counts).
+
+    No group is gathered in one task: rows are globally sorted by (keys,
+    value) with ``global_rank``, each group's size and first rank come from
+    a map-side combined aggregate, and only the one or two middle rows of
+    every group are kept and averaged.
+    """
+    v = df.where(F.col(value).isNotNull()).select(*keys, value)
+    ranked = global_rank(v, [*[F.asc(k) for k in keys], F.asc(value)], name="_g")
+    sizes = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_first"))
+    r = ranked.join(firsts, keys).withColumn("_pos", F.col("_g") - F.col("_first") + 1).join(sizes, keys)
+    middle = (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
+    return r.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))

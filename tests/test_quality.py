@@ -57,3 +57,14 @@ def test_merge_batch_is_idempotent(spark):
                    "Z": (9, 1, "2025-08-15", "2025-08-15")}
     again = merge_batch(h2, b2, "2025-08-15", ["a", "b"])
     assert sorted(again.collect()) == sorted(h2.collect())
+
+
+def test_exact_median_equals_builtin(spark):
+    from cargolens.operators.common import exact_median
+    rnd = np.random.default_rng(2)
+    rows = [("g1" if i % 3 else "g2", float(v)) for i, v in enumerate(rnd.integers(0, 50, 401))]
+    rows += [("g3", 5.0), ("g4", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    want = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r.m is not None}
+    assert got == want
