@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every cargolens job relies on: adaptive execution (coalescing small
 # shuffles, splitting skewed join partitions), UTC session time, Arrow batches
-# for the few pandas-backed steps, and no web UI.
+# for the few pandas-backed steps, RocksDB for streaming state (one row per
+# case in the live status), and no web UI.
 SESSION_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
