@@ -156,3 +156,77 @@ def test_views_are_registered_for_sql(spark, data_root):
     names = hub.register_views(spark, f"{data_root}/sf0.001")
     for n in names:
         assert spark.sql(f"SELECT count(*) AS n FROM {n}").first().n > 0
+
+
+def _py_stock_summary(rows, display_to_code):
+    """Plain-Python stock summary, written directly from the rules, for comparison."""
+    import datetime as dt
+    import re
+
+    months = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+    def key(s):
+        if s is None:
+            return None
+        s = re.sub(r"\s+", "", s.upper()).replace("–", "-").replace("—", "-")
+        return re.sub(r"^0+(?=[^\W_])", "", s)
+
+    def parse(t):
+        if t is None:
+            return None
+        t = t.strip()
+        try:
+            if re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+                return dt.date.fromisoformat(t)
+            if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", t):
+                return dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S").date()
+            if re.fullmatch(r"\d{2}/\d{2}/\d{4}", t):
+                return dt.datetime.strptime(t, "%d/%m/%Y").date()
+            m = re.fullmatch(r"(\d{1,2})-([A-Za-z]{3})", t)
+            if m and m.group(2).lower() in months:
+                return dt.date(2024, months.index(m.group(2).lower()) + 1, int(m.group(1)))
+            if re.fullmatch(r"\d{1,9}", t) and 1 <= int(t) <= 100000:
+                return dt.date(1899, 12, 30) + dt.timedelta(days=int(t))
+        except ValueError:
+            return None
+        return None
+
+    obs = {}
+    for r in rows:
+        if r.row_no <= 1 or r.sheet_name in ("Daily_Trend", "Monthly_Analysis", "Warehouse_Status", "Statistics"):
+            continue
+        k = key(r.col_b)
+        if k is None or k in ("", "NAN"):
+            continue
+        words = re.split(r"[^A-Za-z]+", r.sheet_name.upper())
+        direction = "OUT" if {"OUT", "OUTBOUND", "DISPATCH"} & set(words) else "IN"
+        loc = None if r.col_d is None else display_to_code.get(re.sub(r"\s+", " ", r.col_d.strip()).lower())
+        o = (k, direction, parse(r.col_h), loc)
+        obs[o] = min(obs.get(o, r.row_id), r.row_id)
+    latest = max((o[2] for o in obs if o[1] == "IN" and o[2] is not None), default=None)
+    out = {}
+    for (k, d, date, loc), rid in obs.items():
+        out.setdefault(k, []).append((d, date, loc, rid))
+    result = {}
+    for k, items in out.items():
+        ins = [i for i in items if i[0] == "IN"]
+        dates = sorted({i[1] for i in ins if i[1] is not None})
+        last = max(ins, key=lambda i: (i[1] is not None, i[1] or dt.date.min, i[3]), default=None)
+        status = "IN"
+        if any(i[0] == "OUT" for i in items):
+            status = "OUT (by OUTsheet)"
+        elif dates and latest is not None and dates[-1] < latest:
+            status = "OUT (absent in latest snapshot)"
+        result[k] = (len(ins), dates[0] if dates else None, dates[-1] if dates else None,
+                     ", ".join(d.isoformat() for d in dates) or None, last[2] if last else None, status)
+    return result
+
+
+def test_stock_summary_matches_plain_python(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    rows = spark.read.parquet(f"{path}/stock_sheet_rows.parquet").collect()
+    cat = spark.read.parquet(f"{path}/site_catalog.parquet").collect()
+    want = _py_stock_summary(rows, {c.display_name.lower(): c.location for c in cat})
+    got = {r.sku: (r.in_count, r.first_seen, r.last_seen, r.seen_dates, r.last_location, r.status)
+           for r in stock.stock_snapshot_load(spark, path).collect()}
+    assert got == want
