@@ -230,3 +230,93 @@ def test_stock_summary_matches_plain_python(spark, data_root):
     got = {r.sku: (r.in_count, r.first_seen, r.last_seen, r.seen_dates, r.last_location, r.status)
            for r in stock.stock_snapshot_load(spark, path).collect()}
     assert got == want
+
+
+def _py_expand(raw):
+    import re
+    s = re.sub(r"\s+", "", raw.upper())
+    if "," not in s:
+        return [s]
+    toks = s.split(",")
+    base = toks[0]
+    parts = base.split("-")
+    prefix = "-".join(parts[:3]) + "-"
+    suffix = "-" + parts[4] if len(parts) > 4 else ""
+    out = [base]
+    for t in toks[1:]:
+        if not t:
+            continue
+        if re.fullmatch(r"\d+", t):
+            out.append(prefix + t.zfill(4) + suffix)
+        elif re.fullmatch(r"\d+-\d+", t):
+            a, b = t.split("-")
+            out.append(prefix + a.zfill(4) + "-" + b)
+        else:
+            out.append(t)
+    return list(dict.fromkeys(out))
+
+
+def _py_code_norm(s):
+    import re
+    s = s.upper().replace("–", "-").replace("—", "-")
+    s = re.sub(r"-{2,}", "-", re.sub(r"[^A-Z0-9-]", "", s)).strip("-")
+    return s or None
+
+
+def test_invoice_verdicts_match_plain_python(spark, data_root):
+    import itertools
+    import re
+
+    import numpy as np
+
+    from cargolens.operators import subset_search as S
+
+    path = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{path}/invoice_lines.parquet").collect()
+    listed = cases.case_manifest_load(spark, path).select("sku", "row_id", "code_norm", "pkg", "gw_kg", "cbm").collect()
+    targets = {}
+    for ln in lines:
+        if ln.raw_code is None:
+            continue
+        t = targets.setdefault(ln.raw_code, [0, 0.0, 0.0])
+        t[0] += ln.pkgs or 0
+        t[1] += 0.0 if ln.weight_kg is None or math.isnan(ln.weight_kg) else ln.weight_kg
+        t[2] += 0.0 if ln.cbm is None or math.isnan(ln.cbm) else ln.cbm
+    want = {}
+    for raw, (k, g, c) in targets.items():
+        exp = [_py_code_norm(e) for e in _py_expand(raw)]
+        exp = [e for e in exp if e]
+        strict = re.sub(r"-{2,}", "-", re.sub(r"[^\w-]", "", _py_expand(raw)[0].upper()))
+        p3 = [p for p in strict.split("-") if p][2:3]
+        vendor = p3[0] if p3 and p3[0] not in ("NAN", "NONE") else None
+        known = vendor in ("HE", "SIM", "SCT", "SEI", "PPL", "MOSB", "ALM", "SHU", "NIE", "ALS", "SKM", "SAS")
+        p4s = {"-".join(e.split("-")[:4]) for e in exp}
+        pool = sorted((cs for cs in listed if known and cs.code_norm is not None
+                       and (cs.code_norm in exp or "-".join(cs.code_norm.split("-")[:4]) in p4s)),
+                      key=lambda cs: cs.row_id)
+        gw, cbm = [], []
+        for cs in pool:
+            if cs.pkg is not None and cs.pkg >= 1:
+                gw += [0.0 if cs.gw_kg is None else cs.gw_kg / cs.pkg] * cs.pkg
+                cbm += [0.0 if cs.cbm is None else cs.cbm / cs.pkg] * cs.pkg
+        pool_pkgs = sum(cs.pkg or 0 for cs in pool)
+        picks = None
+        if pool_pkgs == 0 or k <= 0:
+            method = "no-candidate"
+        elif len(gw) <= 18:
+            method = "exact-exploded"
+            for comb in itertools.combinations(range(len(gw)), k):
+                if (abs(sum(gw[i] for i in comb) - g) <= 0.1 + 1e-9
+                        and abs(sum(cbm[i] for i in comb) - c) <= 0.1 + 1e-9):
+                    picks = list(comb)
+                    break
+        else:
+            method = "robust-greedy-local-exploded"
+            res = S.greedy_swap(np.array(gw), np.array(cbm), k, g, c, 0.1, 0.1, 1e-9)
+            picks = res[0] if res else None
+        ok = (picks is not None and pool_pkgs >= k and abs(sum(gw[i] for i in picks) - g) <= 0.1 + 1e-9
+              and abs(sum(cbm[i] for i in picks) - c) <= 0.1 + 1e-9)
+        want[raw] = (k, len(pool), pool_pkgs, method, "PASS" if ok else "FAIL", picks)
+    got = {r.raw_code: (r.k, r.pool_cases, r.pool_pkgs, r.method, r.match_status, r.picked)
+           for r in invoices.matches(invoices.Workspace.of(spark, path)).collect()}
+    assert got == want
