@@ -320,3 +320,32 @@ def test_invoice_verdicts_match_plain_python(spark, data_root):
     got = {r.raw_code: (r.k, r.pool_cases, r.pool_pkgs, r.method, r.match_status, r.picked)
            for r in invoices.matches(invoices.Workspace.of(spark, path)).collect()}
     assert got == want
+
+
+def test_hub_joins_match_plain_python(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    ws = invoices.Workspace.of(spark, path)
+    lines = spark.read.parquet(f"{path}/invoice_lines.parquet").collect()
+    first_line = {}
+    for ln in lines:
+        if ln.raw_code is not None:
+            first_line[ln.raw_code] = min(first_line.get(ln.raw_code, ln.line_id), ln.line_id)
+    verdict = {r.raw_code: (r.match_status, r.err_gw, r.err_cbm) for r in invoices.matches(ws).collect()}
+    best = {}
+    for p in invoices.candidate_pool(spark, path).collect():
+        cur = best.get(p.sku)
+        if cur is None or first_line[p.raw_code] < first_line[cur]:
+            best[p.sku] = p.raw_code
+    stock_rows = {s.sku: s for s in stock.stock_snapshot_load(spark, path).collect()}
+    listed = {c.sku: c for c in cases.case_manifest_load(spark, path).collect()}
+    h = {r.sku: r for r in hub.reconciliation_hub_build(spark, path).collect()}
+    assert set(h) == set(listed)
+    for sku, row in h.items():
+        st = stock_rows.get(sku)
+        status = st.status if st else None
+        qty = listed[sku].qty
+        want_qty = qty if status == "IN" else (0 if status and status.startswith("OUT") else None)
+        want_inv = verdict[best[sku]] if sku in best else (None, None, None)
+        assert (row.stock_status, row.stock_qty, row.first_seen) == (status, want_qty, st.first_seen if st else None)
+        assert (row.inv_match_status, row.err_gw, row.err_cbm) == want_inv
+        assert (row.row_id, row.prov_source_file) == (listed[sku].row_id, listed[sku].source_file)
