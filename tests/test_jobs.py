@@ -18,7 +18,9 @@ JOBS = {
     "transfers": movements.transfers, "inbound": movements.inbound, "outbound": movements.outbound,
     "case_manifest_load": cases.case_manifest_load, "final_location": cases.final_location,
     "resolve_area": cases.resolve_area, "normalize_code": invoices.normalize_code,
-    "direct_delivery": movements.direct_delivery,
+    "direct_delivery": movements.direct_delivery, "area_inbound": reports.area_inbound,
+    "daily_occupancy": reports.daily_occupancy, "route_segments": movements.route_segments,
+    "location_as_of": movements.location_as_of,
 }
 
 
