@@ -20,7 +20,9 @@ JOBS = {
     "resolve_area": cases.resolve_area, "normalize_code": invoices.normalize_code,
     "direct_delivery": movements.direct_delivery, "area_inbound": reports.area_inbound,
     "daily_occupancy": reports.daily_occupancy, "route_segments": movements.route_segments,
-    "location_as_of": movements.location_as_of,
+    "location_as_of": movements.location_as_of, "area_outbound": reports.area_outbound,
+    "area_ledger": reports.area_ledger, "area_charges": reports.area_charges, "inbound_pivot": reports.inbound_pivot,
+    "daily_billing": reports.daily_billing,
 }
 
 
