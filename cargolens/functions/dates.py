@@ -72,3 +72,21 @@ def whole_days_between(start, end) -> Column:
 
     seconds = F.datediff(F.to_date(e), F.to_date(s)) * 86400 + (second_of_day(e) - second_of_day(s))
     return F.floor(seconds / 86400).cast("int")
+
+
+# Exact decimal type for sums of measures: sums are then independent of row order and
+# partitioning, and rounding applies to the exact value.
+EXACT = "decimal(38,9)"
+
+
+def exact(col) -> Column:
+    """A measure as an exact decimal (doubles round to 9 decimals first)."""
+    return (F.col(col) if isinstance(col, str) else col).cast(EXACT)
+
+
+def exact_sum(col) -> Column:
+    return F.sum(exact(col))
+
+
+def exact_avg(col) -> Column:
+    return F.avg(exact(col))

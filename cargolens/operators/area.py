@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import month_of, ntz_literal, round_half_up
+from ..functions import exact, exact_sum, month_of, ntz_literal, round_half_up
+from ..functions.dates import EXACT
 from ..sources.rules import Catalog
 from .movements import sorted_visits, visits_array
 
@@ -16,13 +17,13 @@ from .movements import sorted_visits, visits_array
 def area_inbound(store_visits: DataFrame) -> DataFrame:
     """Area received per (month, warehouse), transfer destinations included."""
     return store_visits.groupBy(month_of("ts").alias("month"), "location").agg(
-        F.sum("sqm_resolved").cast("double").alias("sqm_in")
+        exact_sum("sqm_resolved").cast("double").alias("sqm_in")
     )
 
 
 def area_outbound(out_events: DataFrame) -> DataFrame:
     """Area leaving per (month, warehouse): transfers plus every qualifying site exit."""
-    return out_events.groupBy("month", "location").agg(F.sum("sqm_resolved").cast("double").alias("sqm_out"))
+    return out_events.groupBy("month", "location").agg(exact_sum("sqm_resolved").cast("double").alias("sqm_out"))
 
 
 def _store_attrs(catalog: Catalog) -> Column:
@@ -34,33 +35,43 @@ def _store_attrs(catalog: Catalog) -> Column:
 
 
 def area_ledger(sqm_in: DataFrame, sqm_out: DataFrame, catalog: Catalog) -> DataFrame:
-    """Months with activity x warehouses: in, out, net, running stock, capacity, utilisation."""
+    """Months with activity x warehouses: in, out, net, running stock, capacity, utilisation.
+
+    Areas are summed as exact decimals, so the running stock and the rounded
+    utilisation do not depend on row order; outputs are doubles.
+    """
     months = sqm_in.select("month").union(sqm_out.select("month")).distinct()
     grid = months.select("month", F.inline(_store_attrs(catalog)))
     g = grid.join(sqm_in, ["month", "location"], "left").join(sqm_out, ["month", "location"], "left")
-    g = g.select("month", "location", "capacity", F.coalesce("sqm_in", F.lit(0.0)).alias("sqm_in"),
-                 F.coalesce("sqm_out", F.lit(0.0)).alias("sqm_out"))
+    zero = F.lit(0).cast(EXACT)
+    g = g.select("month", "location", "capacity", F.coalesce(exact("sqm_in"), zero).alias("sqm_in"),
+                 F.coalesce(exact("sqm_out"), zero).alias("sqm_out"))
     g = g.withColumn("net", F.col("sqm_in") - F.col("sqm_out"))
     w = Window.partitionBy("location").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("stock", F.sum("net").over(w))
+    # Narrow decimal operands keep 16 decimals in the quotient before the half-up rounding.
+    pct = (F.col("stock").cast("decimal(28,9)") * 100).cast("decimal(28,9)")
+    util = F.round(F.try_divide(pct, F.col("capacity").cast("decimal(12,3)")), 2)
     return g.select(
-        "month", "location", "sqm_in", "sqm_out", "net", "stock", "capacity",
-        round_half_up(F.try_divide(100.0 * F.col("stock"), F.col("capacity")), 2).alias("utilisation_pct"),
+        "month", "location", *[F.col(c).cast("double").alias(c) for c in ("sqm_in", "sqm_out", "net", "stock")],
+        "capacity", util.cast("double").alias("utilisation_pct"),
     )
 
 
 def area_charges(ledger: DataFrame, catalog: Catalog) -> DataFrame:
     """Running stock x monthly rate per warehouse, the month total, and a TOTAL row per month."""
     rates = F.create_map(*[F.lit(v) for x in catalog.stores for v in (x.location, x.rate_sqm_month)])
-    c = ledger.select("month", "location", "stock", F.try_element_at(rates, F.col("location")).cast("double").alias("rate"),
-                      "utilisation_pct")
-    c = c.withColumn("charge", F.col("stock") * F.col("rate"))
+    c = ledger.select("month", "location", exact("stock").alias("stock"),
+                      exact(F.try_element_at(rates, F.col("location"))).alias("rate"), "utilisation_pct")
+    c = c.withColumn("charge", (F.col("stock") * F.col("rate")).cast(EXACT))
     c = c.withColumn("month_total", F.sum("charge").over(Window.partitionBy("month")))
     total = c.groupBy("month").agg(F.sum("stock").alias("stock"), F.sum("charge").alias("charge")).select(
-        "month", F.lit("TOTAL").alias("location"), "stock", F.lit(0.0).alias("rate"), "charge",
+        "month", F.lit("TOTAL").alias("location"), "stock", F.lit(0).cast(EXACT).alias("rate"), "charge",
         F.col("charge").alias("month_total"), F.lit(0.0).alias("utilisation_pct"),
     )
-    return c.select("month", "location", "stock", "rate", "charge", "month_total", "utilisation_pct").unionByName(total)
+    out = c.select("month", "location", "stock", "rate", "charge", "month_total", "utilisation_pct").unionByName(total)
+    return out.select("month", "location", *[F.col(x).cast("double").alias(x) for x in ("stock", "rate", "charge", "month_total")],
+                      "utilisation_pct")
 
 
 def area_pivot(ledger: DataFrame, charges: DataFrame, catalog: Catalog) -> DataFrame:

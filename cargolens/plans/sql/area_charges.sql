@@ -35,13 +35,13 @@ WITH rows AS (
   WHERE w.kind IN ('warehouse', 'offshore')
     AND NOT EXISTS (SELECT 1 FROM xfer x WHERE x.sku = w.sku AND x.from_location = w.location)
 ), area_out AS (
-  SELECT strftime(ts, '%Y-%m') AS month, location, sum(area) AS sqm_out FROM outs WHERE ts IS NOT NULL GROUP BY ALL
+  SELECT strftime(ts, '%Y-%m') AS month, location, CAST(sum(CAST(area AS DECIMAL(38,9))) AS DOUBLE) AS sqm_out FROM outs WHERE ts IS NOT NULL GROUP BY ALL
 ), area_in AS (
-  SELECT strftime(ts, '%Y-%m') AS month, location, sum(area) AS sqm_in FROM v
+  SELECT strftime(ts, '%Y-%m') AS month, location, CAST(sum(CAST(area AS DECIMAL(38,9))) AS DOUBLE) AS sqm_in FROM v
   WHERE kind IN ('warehouse', 'offshore') GROUP BY ALL
 ), ledger AS (
   SELECT m.month, s.location, s.capacity_sqm AS capacity, s.rate_sqm_month AS rate,
-         coalesce(i.sqm_in, 0.0) AS sqm_in, coalesce(o.sqm_out, 0.0) AS sqm_out
+         coalesce(CAST(i.sqm_in AS DECIMAL(38,9)), 0) AS sqm_in, coalesce(CAST(o.sqm_out AS DECIMAL(38,9)), 0) AS sqm_out
   FROM (SELECT month FROM area_in UNION SELECT month FROM area_out) m
   JOIN site_catalog s ON s.kind IN ('warehouse', 'offshore')
   LEFT JOIN area_in i ON i.month = m.month AND i.location = s.location
@@ -51,10 +51,13 @@ WITH rows AS (
          sum(sqm_in - sqm_out) OVER (PARTITION BY location ORDER BY month ROWS UNBOUNDED PRECEDING) AS stock
   FROM ledger
 ), charged AS (
-  SELECT month, location, stock, rate, stock * rate AS charge, round(100.0 * stock / capacity, 2) AS utilisation_pct
+  SELECT month, location, stock, CAST(rate AS DECIMAL(38,9)) AS rate, stock * CAST(rate AS DECIMAL(38,9)) AS charge,
+         CAST(round(CAST(stock * 100 / CAST(capacity AS DECIMAL(12,3)) AS DECIMAL(38,9)), 2) AS DOUBLE) AS utilisation_pct
   FROM stocked
 )
-SELECT month, location, stock, rate, charge, sum(charge) OVER (PARTITION BY month) AS month_total, utilisation_pct
+SELECT month, location, CAST(stock AS DOUBLE) AS stock, CAST(rate AS DOUBLE) AS rate, CAST(charge AS DOUBLE) AS charge,
+       CAST(sum(charge) OVER (PARTITION BY month) AS DOUBLE) AS month_total, utilisation_pct
 FROM charged
 UNION ALL
-SELECT month, 'TOTAL', sum(stock), 0.0, sum(charge), sum(charge), 0.0 FROM charged GROUP BY month
+SELECT month, 'TOTAL', CAST(sum(stock) AS DOUBLE), 0.0, CAST(sum(charge) AS DOUBLE), CAST(sum(charge) AS DOUBLE), 0.0
+FROM charged GROUP BY month

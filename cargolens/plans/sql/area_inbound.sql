@@ -24,5 +24,5 @@ WITH rows AS (
   JOIN v b ON b.sku = a.sku AND b.location = l.to_location AND CAST(a.ts AS DATE) = CAST(b.ts AS DATE)
   WHERE a.priority > b.priority OR l.w
 )
-SELECT strftime(ts, '%Y-%m') AS month, location, sum(area) AS sqm_in
+SELECT strftime(ts, '%Y-%m') AS month, location, CAST(sum(CAST(area AS DECIMAL(38,9))) AS DOUBLE) AS sqm_in
 FROM v WHERE kind IN ('warehouse', 'offshore') GROUP BY ALL
