@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import month_of, round_half_up
+from ..functions import exact, exact_avg, exact_sum, month_of, round_half_up
 from ..sources.rules import Catalog
 from .common import global_rank
 
@@ -50,11 +50,11 @@ def site_deliveries(hub: DataFrame, catalog: Catalog) -> DataFrame:
 def warehouse_efficiency(hub: DataFrame, catalog: Catalog) -> DataFrame:
     names = [catalog.by_code(c).display_name for c in EFFICIENCY_LOCATIONS if c in catalog.codes()]
     g = hub.where(F.col("final_location").isin(*names)).groupBy("final_location").agg(
-        F.count(F.lit(1)).cast("long").alias("cases"), F.avg("gw_kg").alias("_gw"), F.sum("cbm").alias("_cbm"))
-    per = round_half_up(F.col("_cbm") / F.col("cases"), 3)
+        F.count(F.lit(1)).cast("long").alias("cases"), exact_avg("gw_kg").alias("_gw"), exact_sum("cbm").alias("_cbm"))
+    per = F.round(F.col("_cbm").cast("decimal(28,9)") / F.col("cases"), 3).cast("double")
     return g.select(
-        "final_location", "cases", round_half_up(F.col("_gw"), 2).alias("avg_gw"),
-        round_half_up(F.col("_cbm"), 2).alias("total_cbm"), per.alias("cbm_per_case"),
+        "final_location", "cases", F.round("_gw", 2).cast("double").alias("avg_gw"),
+        F.round("_cbm", 2).cast("double").alias("total_cbm"), per.alias("cbm_per_case"),
         F.when(per < 1.0, "high").when(per < 2.0, "good").otherwise("needs improvement").alias("grade"))
 
 
@@ -70,18 +70,18 @@ def _band(col: Column, bands) -> Column:
 
 def weight_bands(hub: DataFrame) -> DataFrame:
     h = hub.where(F.col("gw_kg").isNotNull()).withColumn("band", _band(F.col("gw_kg"), WEIGHT_BANDS))
-    g = h.groupBy("band").agg(F.count(F.lit(1)).cast("long").alias("cases"), F.min("gw_kg").alias("mn"),
-                              F.max("gw_kg").alias("mx"), F.avg("gw_kg").alias("avg"))
-    return g.select("band", "cases", _share(g).alias("pct"), round_half_up(F.col("mn"), 0).alias("min_gw"),
-                    round_half_up(F.col("mx"), 0).alias("max_gw"), round_half_up(F.col("avg"), 0).alias("mean_gw"))
+    g = h.groupBy("band").agg(F.count(F.lit(1)).cast("long").alias("cases"), F.min(exact("gw_kg")).alias("mn"),
+                              F.max(exact("gw_kg")).alias("mx"), exact_avg("gw_kg").alias("avg"))
+    return g.select("band", "cases", _share(g).alias("pct"),
+                    *[F.round(c, 0).cast("double").alias(n) for c, n in (("mn", "min_gw"), ("mx", "max_gw"), ("avg", "mean_gw"))])
 
 
 def volume_bands(hub: DataFrame) -> DataFrame:
     h = hub.where(F.col("cbm").isNotNull()).withColumn("band", _band(F.col("cbm"), VOLUME_BANDS))
-    g = h.groupBy("band").agg(F.count(F.lit(1)).cast("long").alias("cases"), F.sum("cbm").alias("t"),
-                              F.avg("cbm").alias("m"))
-    return g.select("band", "cases", _share(g).alias("pct"), round_half_up(F.col("t"), 2).alias("total_cbm"),
-                    round_half_up(F.col("m"), 2).alias("mean_cbm"))
+    g = h.groupBy("band").agg(F.count(F.lit(1)).cast("long").alias("cases"), exact_sum("cbm").alias("t"),
+                              exact_avg("cbm").alias("m"))
+    return g.select("band", "cases", _share(g).alias("pct"), F.round("t", 2).cast("double").alias("total_cbm"),
+                    F.round("m", 2).cast("double").alias("mean_cbm"))
 
 
 def heaviest_cases(hub: DataFrame, n: int = 5) -> DataFrame:
@@ -91,7 +91,7 @@ def heaviest_cases(hub: DataFrame, n: int = 5) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("gw_kg"), F.asc("sku"))).cast("int").alias("rank"),
         "sku", "vendor_code", "final_location", dtype.alias("delivery_type"), "pkg",
-        round_half_up(F.col("gw_kg"), 0).alias("weight_kg"), round_half_up(F.col("cbm"), 2).alias("volume"))
+        F.round(exact("gw_kg"), 0).cast("double").alias("weight_kg"), F.round(exact("cbm"), 2).cast("double").alias("volume"))
 
 
 def location_share(hub: DataFrame, n: int = 10) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import code_norm, code_parts, expand_codes, first_parts_key, month_of, round_half_up, strict_code
+from ..functions import code_norm, code_parts, exact_avg, expand_codes, first_parts_key, month_of, round_half_up, strict_code
 from ..sources.rules import collect_bounded
 from . import subset_search as S
 from .cases import code_of_display_map
@@ -241,8 +241,8 @@ def invoice_kpis(v: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     g = v.rollup("method").agg(
         n.cast("long").alias("codes"), passed.cast("long").alias("passed"),
-        F.avg(F.abs(F.coalesce("err_gw", F.lit(0.0)))).alias("gw"),
-        F.avg(F.abs(F.coalesce("err_cbm", F.lit(0.0)))).alias("cbm"),
+        exact_avg(F.abs(F.coalesce("err_gw", F.lit(0.0)))).alias("gw"),
+        exact_avg(F.abs(F.coalesce("err_cbm", F.lit(0.0)))).alias("cbm"),
         F.grouping_id().alias("_g"),
     )
     return g.select(
@@ -250,7 +250,7 @@ def invoice_kpis(v: DataFrame) -> DataFrame:
         "codes", "passed", (F.col("codes") - F.col("passed")).alias("failed"),
         round_half_up(100.0 * (F.col("codes") - F.col("passed")) / F.col("codes"), 1).alias("fail_pct"),
         round_half_up(100.0 * F.col("passed") / F.col("codes"), 1).alias("success_pct"),
-        round_half_up(F.col("gw"), 3).alias("mean_abs_err_gw"), round_half_up(F.col("cbm"), 3).alias("mean_abs_err_cbm"),
+        F.round("gw", 3).cast("double").alias("mean_abs_err_gw"), F.round("cbm", 3).cast("double").alias("mean_abs_err_cbm"),
     )
 
 
