@@ -353,3 +353,25 @@ def test_hub_joins_match_plain_python(spark, data_root):
         assert (row.stock_status, row.stock_qty, row.first_seen) == (status, want_qty, st.first_seen if st else None)
         assert (row.inv_match_status, row.err_gw, row.err_cbm) == want_inv
         assert (row.row_id, row.prov_source_file) == (listed[sku].row_id, listed[sku].source_file)
+
+
+def test_scan_ingest_dedups_redeliveries_across_restarts(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="scan-feed-")
+    spark.read.parquet(f"{src}/site_catalog.parquet").write.parquet(f"{folder}/site_catalog.parquet")
+    scans_all = spark.read.parquet(f"{src}/case_scans.parquet").dropDuplicates(["scan_id"])
+    # The feed arrives in arrival-time order: the first file holds the earlier half.
+    cut = scans_all.agg(F.percentile_approx("received_ts", 0.5)).first()[0]
+    first = scans_all.where(F.col("received_ts") <= F.lit(cut))
+    second = scans_all.where(F.col("received_ts") > F.lit(cut))
+    # The second delivery repeats part of the first one, as a redelivering scanner would.
+    redelivered = first.orderBy(F.desc("received_ts")).limit(25)
+    first.write.parquet(f"{folder}/case_scans.parquet/part=1")
+    out = tempfile.mkdtemp(prefix="scan-out-")
+    kwargs = {"events_path": f"{out}/events", "checkpoint": f"{out}/ckpt"}
+    n1 = scans.scan_stream_ingest(spark, folder, **kwargs).count()
+    assert n1 == first.count()
+    second.unionByName(redelivered).write.parquet(f"{folder}/case_scans.parquet/part=2")
+    events = scans.scan_stream_ingest(spark, folder, **kwargs)
+    assert events.count() == scans_all.count()
+    assert events.select("scan_id").distinct().count() == scans_all.count()
