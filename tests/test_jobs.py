@@ -375,3 +375,56 @@ def test_scan_ingest_dedups_redeliveries_across_restarts(spark, data_root):
     events = scans.scan_stream_ingest(spark, folder, **kwargs)
     assert events.count() == scans_all.count()
     assert events.select("scan_id").distinct().count() == scans_all.count()
+
+
+def test_exception_mapping_matches_plain_python(spark, data_root):
+    import re
+
+    path = f"{data_root}/sf0.01"
+    ws = invoices.Workspace.of(spark, path)
+    failed = {r.raw_code: r for r in invoices.matches(ws).collect() if r.match_status != "PASS"}
+    listed = cases.case_manifest_load(spark, path).select("sku", "code_norm").collect()
+    by_code = {}
+    for c in listed:
+        by_code.setdefault(c.code_norm, []).append(c.sku)
+    want = set()
+    for raw in failed:
+        skus = {s for e in _py_expand(raw) for s in by_code.get(_py_code_norm(e), [])}
+        want |= {(raw, s) for s in skus} if skus else {(raw, None)}
+    got = {(r.raw_code, r.sku) for r in analytics.exceptions_bridge(spark, path).collect()}
+    assert got == want
+
+    def tokens(raw):
+        toks = [t.strip() for t in raw.split(",")]
+        m = re.search(r"\d{3,}", toks[0])
+        if not m:
+            return set()
+        base = m.group(0).zfill(4)
+        out = {base}
+        for t in toks[1:]:
+            d = re.match(r"\d*", t).group(0)
+            if len(d) == 2:
+                out.add(base[:2] + d)
+            elif len(d) >= 3:
+                out.add(d.zfill(4))
+        return out
+
+    sku_token = {}
+    for c in listed:
+        m = re.search(r"[A-Z]+(\d{4})", c.sku)
+        if m:
+            sku_token.setdefault(m.group(1), []).append(c.sku)
+    want_tok = {(raw, s) for raw in failed for t in tokens(raw) for s in sku_token.get(t, [])}
+    got_tok = {(r.raw_code, r.sku) for r in analytics.exceptions_by_token(spark, path).collect()}
+    assert got_tok == want_tok
+
+
+def test_case_timeline_matches_a_per_case_window(spark, data_root):
+    from pyspark.sql import Window
+
+    path = f"{data_root}/sf0.01"
+    got = {(r.sku, r.seq, r.scan_id) for r in scans.case_timeline(spark, path).collect()}
+    ev = scans.events(scans.Workspace.of(spark, path))
+    w = Window.partitionBy("sku").orderBy("scan_ts", "scan_id")
+    want = {(r.sku, r.seq, r.scan_id) for r in ev.select("sku", "scan_id", F.row_number().over(w).alias("seq")).collect()}
+    assert got == want
