@@ -195,3 +195,40 @@ def stored_cases(cases: DataFrame, catalog: Catalog, month: str, cfg: ReconConfi
     """Cases with a warehouse/offshore stay overlapping ``month`` (one row each)."""
     st = overlapping(store_stays(cases, catalog, cfg), month).select("sku").distinct()
     return cases.join(st, "sku", "left_semi")
+
+
+def occupancy_by_location(cases: DataFrame, catalog: Catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Packages held per (warehouse, day), billed at the volume rate spread over the days of the month.
+
+    Each warehouse/offshore stay covers its visit day up to the day before the
+    next visit of the case (any location, sites included), the last stay up to
+    ``as_of``. Stays add +qty on their first day and -qty the day after their
+    last; a running sum over a (location x day) spine gives occupancy, so no
+    case is expanded into days. Only locations with a volume rate are billed.
+    """
+    rates = {x.location: x.rate_volume for x in catalog.stores if x.rate_volume is not None}
+    if not rates:
+        return cases.sparkSession.createDataFrame(
+            [], "location string, day date, pkgs bigint, area double, daily_rate double, charge double")
+    as_of = F.lit(cfg.as_of)
+    sv = sorted_visits(catalog)
+    stays = F.transform(sv, lambda v, i: F.struct(
+        v.location.alias("location"), F.to_date(v.ts).alias("first_day"),
+        F.coalesce(F.to_date(F.get(sv, i + 1).ts), F.date_add(as_of, 1)).alias("end_day"),
+    ))
+    s = cases.select("qty", F.explode(F.filter(stays, lambda x: x.location.isin(*rates))).alias("_s"))
+    s = s.select("qty", "_s.location", "_s.first_day", F.least(F.col("_s.end_day"), F.date_add(as_of, 1)).alias("end_day"))
+    s = s.where((F.col("first_day") < F.col("end_day")) & (F.col("first_day") <= as_of))
+    deltas = s.select("location", F.col("first_day").alias("day"), F.col("qty").alias("d")).unionByName(
+        s.where(F.col("end_day") <= as_of).select("location", F.col("end_day").alias("day"), (-F.col("qty")).alias("d")))
+    deltas = deltas.groupBy("location", "day").agg(F.sum("d").alias("d"))
+    spine = deltas.groupBy("location").agg(F.min("day").alias("lo")).select(
+        "location", F.explode(F.sequence(F.col("lo"), as_of)).alias("day"))
+    occ = spine.join(deltas, ["location", "day"], "left").fillna(0, ["d"])
+    w = Window.partitionBy("location").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    occ = occ.withColumn("pkgs", F.sum("d").over(w).cast("long"))
+    rate = F.create_map(*[F.lit(v) for k, r in rates.items() for v in (k, r)])
+    daily_rate = F.try_element_at(rate, F.col("location")) / F.dayofmonth(F.last_day("day"))
+    area = F.col("pkgs") * F.lit(cfg.daily_area_per_pkg)
+    return occ.select("location", "day", "pkgs", area.alias("area"), daily_rate.alias("daily_rate"),
+                      (area * daily_rate).alias("charge"))

@@ -188,3 +188,9 @@ def monthly_inventory_report(spark: SparkSession, data_dir: str, cfg: ReconConfi
         counts.append(spark.read.option("header", True).csv(f"{out}/{sheet}").agg(
             F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(sheet).alias("sheet"), "rows"))
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def billing_by_location(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Daily packages, area and charge per warehouse at the volume rate per day of the month."""
+    ws = _ws(spark, data_dir, cfg)
+    return A.occupancy_by_location(ws.cases(), ws.catalog, cfg)

@@ -127,3 +127,19 @@ def test_flow_violations(spark, catalog):
         cases = cases.withColumn("raw_" + c, F.col(c))
     got = {r.sku: r.reason for r in M.flow_violations(cases, catalog).collect()}
     assert got == {"V2": "out_of_order", "V3": "bad_date"}
+
+
+def test_occupancy_by_location_fixture(spark, catalog):
+    cases = case_rows(spark, catalog, [
+        {"sku": "S1", "pkg": 2, "port_indoor": "2024-01-01", "marine_base": "2024-01-03"},
+        {"sku": "S2", "pkg": 3, "port_indoor": "2024-01-02", "marine_base": "2024-01-05"},
+        {"sku": "S3", "pkg": 1, "marine_base": "2024-01-04", "site_delta": "2024-01-06"},
+    ])
+    cfg = ReconConfig(as_of=dt.date(2024, 1, 7))
+    rows = A.occupancy_by_location(cases, catalog, cfg).orderBy("location", "day").collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r.location, []).append(r.pkgs)
+    assert got == {"port_indoor": [2, 5, 3, 3, 0, 0, 0], "marine_base": [2, 3, 6, 5, 5]}
+    mb = [r for r in rows if r.location == "marine_base"][0]
+    assert abs(mb.charge - 2 * 0.5 * 40.0 / 31) < 1e-9
