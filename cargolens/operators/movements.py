@@ -23,7 +23,6 @@ ROUTE_DWELL_LOCATIONS = ("Port", "hazmat_yard", "port_indoor", "central_indoor",
 ORDER_CHECK_EXCLUDED = ("courier_depot",)
 PORT = "Port"
 
-_VISIT_TYPE = "array<struct<ts:timestamp_ntz,list_ord:int,location:string,display_name:string,kind:string,priority:int>>"
 _XFER_TYPE = "array<struct<from_location:string,to_location:string,ts:timestamp_ntz,to_ts:timestamp_ntz>>"
 
 

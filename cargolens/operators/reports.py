@@ -214,6 +214,3 @@ def status_split(cases: DataFrame, catalog: Catalog) -> DataFrame:
     ])
     return top.unionByName(tot.select(F.inline(rows)))
 
-
-def pct_col(part: Column, whole: Column, digits: int = 2) -> Column:
-    return round_half_up(100.0 * part / whole, digits)
