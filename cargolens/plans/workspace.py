@@ -8,6 +8,7 @@ executor never forces the Python matching to run again.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from functools import cached_property
 
@@ -52,7 +53,9 @@ class Workspace:
 
     @property
     def folder(self) -> str:
-        return run_folder(self.spark, self.data_dir)
+        """Work folder of this data folder and parameter set (other parameters never share tables)."""
+        params = hashlib.sha1(repr(self.cfg).encode()).hexdigest()[:8]
+        return f"{run_folder(self.spark, self.data_dir)}/{params}"
 
     # ---- conformed cases ----------------------------------------------------
     def conformed(self) -> DataFrame:

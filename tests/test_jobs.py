@@ -428,3 +428,18 @@ def test_case_timeline_matches_a_per_case_window(spark, data_root):
     w = Window.partitionBy("sku").orderBy("scan_ts", "scan_id")
     want = {(r.sku, r.seq, r.scan_id) for r in ev.select("sku", "scan_id", F.row_number().over(w).alias("seq")).collect()}
     assert got == want
+
+
+def test_parameters_never_share_written_tables(spark, data_root):
+    import datetime as dt
+
+    from cargolens.config import ReconConfig
+
+    path = f"{data_root}/sf0.001"
+    early = ReconConfig(as_of=dt.date(2024, 1, 31))
+    a = reports.daily_occupancy(spark, path).agg(F.max("day")).first()[0]
+    b = reports.daily_occupancy(spark, path, early).agg(F.max("day")).first()[0]
+    assert (a, b) == (dt.date(2025, 7, 31), dt.date(2024, 1, 31))
+    ws_default = invoices.Workspace.of(spark, path)
+    ws_early = invoices.Workspace.of(spark, path, early)
+    assert ws_default.folder != ws_early.folder
