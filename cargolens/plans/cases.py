@@ -15,14 +15,17 @@ from .workspace import Workspace
 def case_manifest_load(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Conform the case lists into one row per case and quarantine unusable keys.
 
-    Writes three tables under the work folder: ``cases`` (conformed, one row
-    per key), ``quarantine`` (rows with an unusable key and the reason) and
-    ``load_report`` (rows read, quarantined, duplicate-key rows).
+    Writes three tables under the work folder: ``cases_enriched`` (the
+    conformed case table, one row per key, with flow code, final location
+    and resolved area beside the loaded columns), ``quarantine`` (rows with
+    an unusable key and the reason) and ``load_report`` (rows read,
+    quarantined, duplicate-key rows). The case table is written once and the
+    returned frame is a projection of it.
     """
     ws = Workspace.of(spark, data_dir, cfg)
     conformed = ws.conformed()
     cols = C.case_output_columns(ws.catalog)
-    cases = ws.materialize("cases", lambda: ws.cases().select(*cols))
+    cases = ws.cases().select(*cols)
     ws.materialize("quarantine", lambda: C.quarantine_rows(conformed))
     ws.materialize("load_report", lambda: one_row(
         conformed.agg(F.count(F.lit(1)).alias("rows_read"),
