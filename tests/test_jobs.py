@@ -443,3 +443,27 @@ def test_parameters_never_share_written_tables(spark, data_root):
     ws_default = invoices.Workspace.of(spark, path)
     ws_early = invoices.Workspace.of(spark, path, early)
     assert ws_default.folder != ws_early.folder
+
+
+def test_vendor_export_round_trip(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="export-")
+    counts = {r.vendor_code: r.rows for r in hub.case_export_by_vendor(spark, path, out_dir=out).collect()}
+    h = hub.reconciliation_hub_build(spark, path)
+    want = {r.v: r.n for r in h.groupBy(F.coalesce("vendor_code", F.lit("UNKNOWN")).alias("v"))
+            .agg(F.count("*").alias("n")).collect()}
+    assert counts == want
+    combined = spark.read.option("header", True).csv(f"{out}/combined")
+    assert combined.count() == h.count()
+    sample = spark.read.option("header", True).csv(f"{out}/sample")
+    smallest = [r.row_id for r in h.orderBy("row_id").limit(1000).select("row_id").collect()]
+    assert sorted(int(r.row_id) for r in sample.select("row_id").collect()) == smallest
+
+
+def test_monthly_report_sheets_are_written(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="report-")
+    rows = {r.sheet: r.rows for r in reports.monthly_inventory_report(spark, path, out_dir=out).collect()}
+    assert set(rows) == set(reports.REPORT_SHEETS)
+    assert rows["kpi_thresholds"] == 3
+    assert rows["warehouse_monthly"] == reports.warehouse_monthly(spark, path).count()
