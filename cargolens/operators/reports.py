@@ -214,3 +214,23 @@ def status_split(cases: DataFrame, catalog: Catalog) -> DataFrame:
     ])
     return top.unionByName(tot.select(F.inline(rows)))
 
+
+
+def balance_by_warehouse(monthly: DataFrame, cases: DataFrame, catalog: Catalog, alert_pct: float = 10.0) -> DataFrame:
+    """Per warehouse: packages in and out over all months, book stock, cases' current stock, gap and alert.
+
+    ``monthly`` is the warehouse_monthly table; its ('Total', warehouse) rows
+    hold each warehouse's totals. Current stock is the packages of cases whose
+    final location is the warehouse. The alert fires when the gap exceeds
+    ``alert_pct`` percent of the book stock (at least 1).
+    """
+    totals = monthly.where((F.col("month") == "Total") & (F.col("location") != "Total"))
+    names = F.create_map(*[F.lit(v) for x in catalog.stores for v in (x.display_name, x.location)])
+    held = cases.select(F.try_element_at(names, F.col("final_location")).alias("location"), "qty").where(
+        F.col("location").isNotNull()).groupBy("location").agg(F.sum("qty").cast("long").alias("inventory"))
+    j = totals.join(held, "location", "left").fillna(0, ["inventory"])
+    book = F.col("qty_in") - F.col("qty_out")
+    gap = F.abs(book - F.col("inventory"))
+    gap_pct = round_half_up(100.0 * gap / F.greatest(book, F.lit(1)), 2)
+    return j.select("location", "qty_in", "qty_out", book.alias("book"), "inventory", gap.alias("gap"),
+                    gap_pct.alias("gap_pct"), (gap_pct > alert_pct).alias("alert"))

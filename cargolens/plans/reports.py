@@ -194,3 +194,9 @@ def billing_by_location(spark: SparkSession, data_dir: str, cfg: ReconConfig = D
     """Daily packages, area and charge per warehouse at the volume rate per day of the month."""
     ws = _ws(spark, data_dir, cfg)
     return A.occupancy_by_location(ws.cases(), ws.catalog, cfg)
+
+
+def balance_by_warehouse(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Per-warehouse balance of movements against current stock, alerting above a 10% gap."""
+    ws = _ws(spark, data_dir, cfg)
+    return R.balance_by_warehouse(warehouse_monthly(spark, data_dir, cfg), ws.cases(), ws.catalog)

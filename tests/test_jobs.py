@@ -467,3 +467,14 @@ def test_monthly_report_sheets_are_written(spark, data_root):
     assert set(rows) == set(reports.REPORT_SHEETS)
     assert rows["kpi_thresholds"] == 3
     assert rows["warehouse_monthly"] == reports.warehouse_monthly(spark, path).count()
+
+
+def test_balance_by_warehouse_adds_up_to_the_monthly_totals(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    per = reports.balance_by_warehouse(spark, path).collect()
+    monthly = {(r.month, r.location): r for r in reports.warehouse_monthly(spark, path).collect()}
+    assert sum(r.qty_in for r in per) == monthly[("Total", "Total")].qty_in
+    assert sum(r.qty_out for r in per) == monthly[("Total", "Total")].qty_out
+    for r in per:
+        assert r.gap == abs(r.book - r.inventory)
+        assert r.alert == (r.gap_pct > 10)
