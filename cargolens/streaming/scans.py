@@ -5,8 +5,9 @@ records which input files it has read, redelivered scans are dropped with
 ``dropDuplicatesWithinWatermark`` on ``scan_id`` (state is bounded by the
 watermark on arrival time, since a redelivery carries the original's
 arrival time), and the Parquet sink commits each micro-batch exactly once.
-The live status reads the deduplicated events table as a second stream and
-keeps one aggregate row per case in state.
+The live status reads the deduplicated events table as a second stream,
+keeps one aggregate row per case in state and appends changed cases to a
+change log; the current status is the latest row per case.
 """
 
 from __future__ import annotations
@@ -79,9 +80,11 @@ def ingest_stream(spark: SparkSession, scans_path: str, catalog: Catalog, events
 def status_stream(spark: SparkSession, events_path: str, status_path: str, checkpoint: str):
     """Keep one row per case from the events table: latest scan by event time, counts, highest stage.
 
-    Each micro-batch rewrites the status table from the aggregation state
-    (complete mode), so a late scan that is newer in event time replaces
-    the current one when it arrives.
+    The aggregation runs in update mode: each micro-batch appends only the
+    cases it changed to a change log, tagged with the batch id, so nothing is
+    rewritten as the case count grows. A late scan that is newer in event
+    time changes its case's row in the batch where it arrives. A batch run
+    again after a failure appends the same rows under the same id.
     """
     schema = spark.read.parquet(events_path).schema
     ev = spark.readStream.schema(schema).parquet(events_path)
@@ -95,14 +98,21 @@ def status_stream(spark: SparkSession, events_path: str, status_path: str, check
                      F.col("max_stage").cast("int"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(status_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(status_path)
 
-    q = (out.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    q = (out.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
+def current_status(changes: DataFrame) -> DataFrame:
+    """Latest row per case from the status change log (map-side combined ``max_by``)."""
+    cols = ["location", "stage", "last_scan_ts", "scans", "max_stage"]
+    g = changes.groupBy("sku").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+    return g.select("sku", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def case_timeline(events: DataFrame) -> DataFrame:
     """Every scan with its 1-based position in its case's history, ordered by (scan_ts, scan_id).
 

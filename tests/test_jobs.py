@@ -478,3 +478,27 @@ def test_balance_by_warehouse_adds_up_to_the_monthly_totals(spark, data_root):
     for r in per:
         assert r.gap == abs(r.book - r.inventory)
         assert r.alert == (r.gap_pct > 10)
+
+
+def test_live_status_across_batches_equals_the_rule(spark, data_root):
+    from cargolens.streaming import scans as ST
+
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="status-feed-")
+    spark.read.parquet(f"{src}/site_catalog.parquet").write.parquet(f"{folder}/site_catalog.parquet")
+    raw = spark.read.parquet(f"{src}/case_scans.parquet")
+    cut = raw.agg(F.percentile_approx("received_ts", 0.5)).first()[0]
+    out = tempfile.mkdtemp(prefix="status-out-")
+    ev_path, changes = f"{out}/events", f"{out}/changes"
+    for i, part in enumerate((raw.where(F.col("received_ts") <= F.lit(cut)), raw.where(F.col("received_ts") > F.lit(cut)))):
+        part.write.parquet(f"{folder}/case_scans.parquet/part={i}")
+        scans.scan_stream_ingest(spark, folder, events_path=ev_path, checkpoint=f"{out}/ckpt_ingest")
+        ST.status_stream(spark, ev_path, changes, f"{out}/ckpt_status")
+    got = {tuple(r) for r in ST.current_status(spark.read.parquet(changes)).collect()}
+    ev = spark.read.parquet(ev_path)
+    rule = ev.groupBy("sku").agg(
+        F.max_by(F.struct("location", "stage", "scan_ts"), F.struct("scan_ts", "scan_id")).alias("c"),
+        F.count("*").alias("scans"), F.max(F.when(F.col("stage_valid"), F.col("stage"))).alias("max_stage"))
+    want = {(r.sku, r.c.location, r.c.stage, r.c.scan_ts, r.scans, r.max_stage) for r in rule.collect()}
+    assert got == want
+    assert spark.read.parquet(changes).select("batch_id").distinct().count() == 2
