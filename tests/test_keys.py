@@ -39,18 +39,18 @@ def test_code_forms(spark):
 
 
 def test_code_parts(spark):
-    df = spark.createDataFrame([("HVDC-ADOPT-HE-0325-1",), ("A--NAN-B",), ("",)], "s string")
+    df = spark.createDataFrame([("GRX-L07-HE-0325-1",), ("A--NAN-B",), ("",)], "s string")
     rows = df.select(*code_parts(F.col("s"))).collect()
-    assert list(rows[0]) == ["HVDC", "ADOPT", "HE", "0325", "1"]
+    assert list(rows[0]) == ["GRX", "L07", "HE", "0325", "1"]
     assert list(rows[1]) == ["A", None, "B", None, None]
     assert list(rows[2]) == [None] * 5
 
 
 def test_expand_codes_examples(spark):
-    got = one_col(spark, ["HVDC-ADOPT-HE-0087,90", "HVDC-ADOPT-HE-0325-1, 0325-2",
-                          "HVDC-ADOPT-HE-0192,195,189,193,197,191", "X-L-HE-0087-1,88", "x-l-he-1"], expand_codes)
-    assert got[0] == ["HVDC-ADOPT-HE-0087", "HVDC-ADOPT-HE-0090"]
-    assert got[1] == ["HVDC-ADOPT-HE-0325-1", "HVDC-ADOPT-HE-0325-2"]
+    got = one_col(spark, ["GRX-L07-HE-0087,90", "GRX-L07-HE-0325-1, 0325-2",
+                          "GRX-L07-HE-0192,195,189,193,197,191", "X-L-HE-0087-1,88", "x-l-he-1"], expand_codes)
+    assert got[0] == ["GRX-L07-HE-0087", "GRX-L07-HE-0090"]
+    assert got[1] == ["GRX-L07-HE-0325-1", "GRX-L07-HE-0325-2"]
     assert len(got[2]) == 6 and all(len(c.split("-")[3]) == 4 for c in got[2])
     assert got[3] == ["X-L-HE-0087-1", "X-L-HE-0088-1"]
     assert got[4] == ["X-L-HE-1"]
