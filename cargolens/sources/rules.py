@@ -42,7 +42,7 @@ class Location:
 
 @dataclass(frozen=True)
 class Catalog:
-    """Locations in reference list order (``list_ord``)."""
+    """Locations in catalog list order (``list_ord``), which breaks ties."""
 
     locations: tuple
 
