@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import key_runs, read_corpus_table, texts_of, written
+from .common import key_runs, read_corpus_table, text_partitions, texts_of, written
 from .components import connected_components
 from .shingles import distinct_per_row, mixed, shingle_hashes
 
@@ -215,7 +215,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.concat_ws("-", F.hex("candidates"), F.least("block", "other"), F.greatest("block", "other")).alias("pair"),
         F.when(F.col("block") > F.col("other"), 1).otherwise(0).alias("side"), "node", "copies", "text")
     run = partial(_compare, threshold=threshold, tolerance=tolerance)
-    linked = written(pairs.repartition("pair").sortWithinPartitions("pair")
+    linked = written(pairs.repartition(text_partitions(docs.sparkSession), "pair").sortWithinPartitions("pair")
                      .mapInArrow(run, "node binary, local_group binary, links long"), "linked")
 
     joined = connected_components(linked.select(F.col("node").alias("u"), F.col("local_group").alias("v")))
