@@ -20,53 +20,54 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.append(step[after] > 0, True)
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    out = np.empty(len(keys), np.int64)
-    out[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
-    return out
+def _refine(ranks: np.ndarray, live: np.ndarray, keys: np.ndarray, limit: int) -> np.ndarray:
+    """Order the members of each group of equal ranks by their keys (below ``limit``); return those still equal.
 
-
-def _names(text: np.ndarray, smaller: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Ranks of the substrings from each cut to the next one, both ends included.
+    A rank is the number of smaller members in all, so a group leaves room for its own members.
+    """
+    old = ranks[live]
+    order = np.argsort(old * limit + keys) if len(ranks) * limit < 2**63 else np.lexsort((keys, old))
+    old, keys = old[order], keys[order]
+    opens = np.concatenate([[True], old[1:] != old[:-1]])
+    parts = opens | np.concatenate([[True], keys[1:] != keys[:-1]])
+    index = np.arange(len(order))
+    begin = np.maximum.accumulate(np.where(opens, index, 0))
+    part = np.maximum.accumulate(np.where(parts, index, 0))
+    live = live[order]
+    ranks[live] = old + part - begin
+    return live[~(parts & np.append(parts[1:], True))]
+
+
+def _names(text: np.ndarray, smaller: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of the substrings from each cut to the next one, both ends included, and which are equal to others.
 
     Bytes count with their type, so no substring is the beginning of another.
-    Six of them are compared at once.
+    Four of them are compared at once.
     """
     ends = np.append(cuts[1:], cuts[-1])
     symbols = np.append(text.astype(np.int64) * 2 + smaller + 1, 0)
     ranks = np.zeros(len(cuts), np.int64)
-    live = np.arange(len(cuts))
-    at = 0
+    live, equal, at = np.arange(len(cuts)), [], 0
     while len(live):
         words = np.zeros(len(live), np.int64)
         for k in range(4):
-            place = cuts[live] + at + k
+            place = cuts[live] + (at + k)
             words = words * 1024 + np.where(place <= ends[live], symbols[np.minimum(place, len(text))], 0)
-        # Only substrings that were equal so far are compared further.
-        new = _ranks(ranks[live] * (1 << 40) + words) if len(cuts) < 1 << 22 else np.unique(
-            np.stack([ranks[live], words]), axis=1, return_inverse=True)[1]
-        order = np.argsort(new, kind="stable")
-        first = np.concatenate([[True], np.diff(new[order]) > 0])
-        # A group of equals keeps room for its members: the rank is the number of smaller ones within the old group.
-        old = ranks[live][order]
-        begins = np.maximum.accumulate(np.where(np.concatenate([[True], np.diff(old) > 0]), np.arange(len(order)), 0))
-        place = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
-        ranks[live[order]] = old + place - begins
-        size = np.bincount(new)
+        live = _refine(ranks, live, words, 1 << 40)
         at += 4
-        live = live[(size[new] > 1) & (cuts[live] + at <= ends[live])]
-    return ranks
+        over = cuts[live] + at > ends[live]
+        equal.append(live[over])
+        live = live[~over]
+    return ranks, np.concatenate(equal) if equal else live
 
 
-def _sorted_neighbours(names: np.ndarray, span: int = 1) -> np.ndarray:
-    """Ranks of all suffixes of ``names``, given ranks of their first ``span`` names."""
-    if len(np.unique(names)) == len(names):
-        return _ranks(names)
-    following = np.zeros(len(names), np.int64)
-    following[:-span] = names[span:] + 1
-    return _sorted_neighbours(_ranks(names * (len(names) + 1) + following), 2 * span)
+def _sorted_neighbours(ranks: np.ndarray, live: np.ndarray, span: int = 1) -> np.ndarray:
+    """Ranks of all suffixes of a sequence of names, given ranks by their first ``span`` names and the equal ones."""
+    if not len(live):
+        return ranks
+    after = live + span
+    following = np.where(after < len(ranks), ranks[np.minimum(after, len(ranks) - 1)] + 1, 0)
+    return _sorted_neighbours(ranks, _refine(ranks, live, following, len(ranks) + 1), 2 * span)
 
 
 def _spread(found: np.ndarray, chars: np.ndarray, heads: np.ndarray, sign: int, array: np.ndarray) -> None:
@@ -90,7 +91,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.arange(n)[::-1].copy()
     smaller = _classify(text)
     cuts = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    ranks = _sorted_neighbours(_names(text, smaller, cuts))
+    ranks = _sorted_neighbours(*_names(text, smaller, cuts))
     seeds = np.empty(len(cuts), np.int64)
     seeds[ranks] = cuts
 
