@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from .common import read_corpus_table, text_list, texts_of, written
+from .common import read_corpus_table, texts_of, written
 from .token_ids import encoder, read_tokenizer
 
 CAPACITY = 2048
@@ -73,7 +73,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capaci
         for b in range(0, batch.num_rows, 1000):
             part = batch.slice(b, 1000)
             rows = []
-            for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(text_list(part.column("text")))):
+            for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text"))):
                 ids += end
                 start = 0
                 for k, n in enumerate(piece_lengths(len(ids) // 4, capacity)):

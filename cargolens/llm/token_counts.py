@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_corpus_table, text_list, texts_of
+from .text_parts import byte_symbols
 from .token_ids import read_tokenizer
 
 TOKEN_LIMIT = 1024
@@ -33,13 +34,6 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _COUNTERS: dict = {}
 
 
-def _byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-
-
 class _Counts(dict):
     """Token counts of the parts of a text between single spaces, made when first asked for."""
 
@@ -65,7 +59,7 @@ class TokenCounter:
             raise ValueError("only byte-level BPE tokenizers without a normalizer are supported")
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
-        self.symbols = _byte_symbols()
+        self.symbols = byte_symbols()
         self.words = regex.compile(WORDS)
         # Strings of special tokens inside a text are one token each.
         special = [regex.escape(t["content"]) for t in parsed["added_tokens"]]

@@ -1,25 +1,23 @@
-"""Token ids of many texts by the tokenizers library, with each distinct chunk of text encoded once per worker.
-
-Byte-level tokenizers split a text before any single space or line break that
-stands between two other characters, and encode the parts on their own. So a
-text is cut there, each new part goes through the library once, and its ids
-are kept for the next time. Texts with other white space are encoded whole.
-"""
+"""Token ids of many texts by the tokenizers library, with each distinct part of a batch encoded once."""
 
 from __future__ import annotations
 
+import json
 import os
+import string
+import struct
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Distinct parts kept per worker process; beyond it the store starts anew.
-KEPT_PARTS = 600_000
-
-_ENCODERS: dict = {}
+from .text_parts import PartStore, byte_symbols, cut_texts
 
+# Texts are encoded in slices of about so many bytes.
+SLICE_BYTES = 12 << 20
 
-class _Irregular(Exception):
-    """A text holds white space at which it cannot be cut."""
+_BYTE_SYMBOLS = dict(enumerate(byte_symbols()))
+_ENCODERS: dict = {}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -29,20 +27,15 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-def encoder(definition: str) -> "ChunkEncoder":
+def encoder(definition: str) -> "TextEncoder":
     """The worker's encoder of a tokenizer definition, made once per process."""
     if definition not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[definition] = ChunkEncoder(definition)
+        _ENCODERS[definition] = TextEncoder(definition)
     return _ENCODERS[definition]
 
 
-def _cuttable(part: str) -> bool:
-    body = part[1:] if part[:1] == "\n" else part
-    return bool(body) and not body[0].isspace() and not body[-1].isspace()
-
-
-class ChunkEncoder:
+class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens."""
 
     def __init__(self, definition: str):
@@ -50,57 +43,88 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.parts: dict[str, bytes] = {}
+        parsed = json.loads(definition)
+        split = parsed["pre_tokenizer"] or {}
+        # Tokenizers that cut texts in another way, or change them first, get whole texts.
+        self.cuts = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and not parsed["normalizer"]
         ids = self.tokenizer.get_vocab(with_added_tokens=True)
-        # Ids of tokens that begin with a space ("\u0120" in byte-level vocabularies).
-        self.after_space = np.zeros(max(ids.values(), default=0) + 1, dtype=bool)
-        self.after_space[[i for t, i in ids.items() if t.startswith("\u0120")]] = True
-        # A tokenizer that also splits elsewhere, or puts a space before a text, gets whole texts.
-        self.cuts = '"ByteLevel"' in definition and '"normalizer":null' in definition.replace(" ", "").replace("\n", "") \
-            and '"add_prefix_space":false' in definition.replace(" ", "")
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
+        # Ids that begin with a space or are a line break ("Ġ" and "Ċ" in byte-level vocabularies).
+        self.opens = np.zeros(max(ids.values(), default=0) + 1, dtype=bool)
+        self.opens[[i for t, i in ids.items() if t.startswith("Ġ") or t == "Ċ"]] = True
+        self._line = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.parts = PartStore(self._learn)
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts given to the library as they are."""
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, parts: set[str]) -> None:
-        good = [p for p in parts if _cuttable(p)]
-        lines = [p for p in good if p[0] == "\n"]
-        self.parts.update(zip(lines, self._whole(lines)))
-        words = [p for p in good if p[0] != "\n"]
-        for i in range(0, len(words), 500):
-            some = words[i:i + 500]
-            # Encoded as one text: each part begins with the only token in it that begins with a space.
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            at = np.flatnonzero(self.after_space[ids]) * 4
+    def _word(self, word: str) -> list[int]:
+        """Ids of one word, which may have its space already as the symbol for it."""
+        if not word.isascii() and word[0] != "Ġ":
+            word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
+    def _learn(self, parts: list[str]) -> list[bytes]:
+        """Ids of new parts.
+
+        Letters, and punctuation after them, are words of their own to the
+        tokenizer and go straight to the library's merging model. Other parts
+        are encoded many in one text: each begins with the only id in it that
+        opens a part.
+        """
+        pack, word = struct.pack, self._word
+        out: list = [None] * len(parts)
+        others = []
+        for k, part in enumerate(parts):
+            letters = part.rstrip(string.punctuation)
+            line = letters[:1] == "\n"
+            if letters[line:].isalpha():
+                ids = [*self._line, *word(letters[1:])] if line else word("Ġ" + letters if letters.isascii() else " " + letters)
+                if len(letters) < len(part):
+                    ids += word(part[len(letters):])
+                out[k] = pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(k)
+        for i in range(0, len(others), 500):
+            some = others[i:i + 500]
+            text = "".join(parts[k] if parts[k][0] == "\n" else " " + parts[k] for k in some)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            at = (np.flatnonzero(self.opens[ids]) * 4).tolist()
             data = ids.tobytes()
-            self.parts.update(zip(some, map(data.__getitem__, map(slice, at.tolist(), [*at[1:].tolist(), len(data)]))))
+            for k, a, b in zip(some, at, [*at[1:], len(data)]):
+                out[k] = data[a:b]
+        return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as bytes."""
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """Ids of each text as bytes; nulls count as empty texts."""
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
         if not self.cuts:
-            return self._whole(texts)
-        if len(self.parts) > KEPT_PARTS:
-            self.parts.clear()
+            return self.whole(texts.to_pylist())
+        ends = np.cumsum(np.asarray(pc.binary_length(texts), np.int64))
         out: list[bytes] = []
-        for i in range(0, len(texts), 256):
-            out += self._encode_some(texts[i:i + 256])
+        while len(out) < len(texts):
+            done = len(out)
+            reach = (ends[done - 1] if done else 0) + SLICE_BYTES
+            out += self._encode_some(texts.slice(done, max(1, int(np.searchsorted(ends, reach)) - done)))
         return out
 
-    def _encode_some(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace("\n", " \n").split(" ") for t in texts]
-        known = self.parts
-        new: set[str] = set()
-        for parts in cut:
-            new |= set(parts[1:]).difference(known)
-        self._learn(new)
-        heads = self._whole([parts[0] for parts in cut])
-        out = []
-        for text, head, parts in zip(texts, heads, cut):
-            try:
-                if parts[0][-1:].isspace() or not parts[0] and len(parts) > 1:
-                    raise KeyError
-                out.append(head + b"".join(map(known.__getitem__, parts[1:])))
-            except KeyError:
-                out += self._whole([text])
+    def _encode_some(self, texts: pa.Array) -> list[bytes]:
+        parts, numbers, rows = cut_texts(texts)
+        values = self.parts.values(parts)
+        values = [v or b"" for v in values]  # a part that stands alone has one id at least
+        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+        known = sizes > 0
+        pool = np.frombuffer(b"".join(values), "<u4")
+        starts = np.cumsum(sizes) - sizes
+        n = sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        ids = pool[np.repeat(starts[numbers] - ends[:-1], n) + np.arange(ends[-1])].tobytes()
+        odd = np.concatenate([[0], np.cumsum(~known[numbers])])
+        odd = odd[rows[1:]] > odd[rows[:-1]]
+        # Every text starts with the line break that was put before it.
+        out = [ids[4 * a + 4:4 * b] for a, b in zip(ends[rows[:-1]].tolist(), ends[rows[1:]].tolist())]
+        irregular = np.flatnonzero(odd)
+        for i, own in zip(irregular, self.whole(texts.take(pa.array(irregular)).to_pylist())):
+            out[i] = own
         return out
