@@ -248,6 +248,18 @@ def with_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.join(spans, same, "left").select("doc", "spans")
 
 
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` with repeated passages cut from their text; rows of which nothing but blanks is left go.
+
+    A character that a cut would split is removed with it.
+    """
+    found = with_spans(docs, id_col, text_col)
+    text = F.col(f"doc.`{text_col}`").cast("string")
+    left = F.replace(F.make_valid_utf8(without_spans(text, F.col("spans")).cast("string")), F.lit("\ufffd"), F.lit(""))
+    cut = found.withColumn("doc", F.when(F.col("spans").isNull(), F.col("doc")).otherwise(F.col("doc").withField(f"`{text_col}`", left)))
+    return cut.where(F.col("spans").isNull() | (F.trim(text) != "")).select("doc.*")
+
+
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the removal of repeated 200-byte strings leaves of every document."""
     found = with_spans(read_corpus_table(spark, data_dir).select("doc_id", "text"))

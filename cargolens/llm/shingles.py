@@ -56,11 +56,10 @@ def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]] if len(at) else raw[:0], at - at[0] if len(at) else np.zeros(1, np.int64)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a column, and each row's offset into them."""
-    data, rows = utf8_view(pc.utf8_lower(pc.fill_null(texts, "")))
+def words_of(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word of UTF-8 texts, and each text's offset into them."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(rows), np.int64)
     word = _IS_WORD[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
@@ -80,12 +79,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         at = starts[i:j] - starts[i]
         out[i:j] = np.add.reduceat(block, at) * inverse[at]
         i = j
-    return mixed(out), np.searchsorted(starts, rows)
+    return mixed(out), starts, np.searchsorted(starts, rows)
 
 
-def shingle_hashes(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every shingle of a column in text order, and each row's offset into them."""
-    hashes, rows = word_hashes(texts)
+def window_hashes(hashes: np.ndarray, rows: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``words`` neighbouring words within a row (shorter rows: of all their words)."""
     n = np.diff(rows)
     counts = np.where(n >= words, n - words + 1, np.minimum(n, 1))
     at = np.concatenate([[0], np.cumsum(counts)])
@@ -102,6 +100,12 @@ def shingle_hashes(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndar
     return mixed(out), at
 
 
+def shingle_hashes(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every shingle of a column in text order, and each row's offset into them."""
+    hashes, _, rows = words_of(*utf8_view(pc.utf8_lower(pc.fill_null(texts, ""))))
+    return window_hashes(hashes, rows, words)
+
+
 def distinct_per_row(hashes: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     """Sorted distinct hashes of each row."""
     return [np.unique(hashes[a:b]) for a, b in zip(rows[:-1], rows[1:])]
