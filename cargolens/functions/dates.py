@@ -31,7 +31,7 @@ def parse_stock_date(col, default_year: int = 2024) -> Column:
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     day_mon = F.regexp_extract(t, r"^([0-9]{1,2})-([A-Za-z]{3})$", 1)
     mon = F.array_position(months, F.lower(F.regexp_extract(t, r"^([0-9]{1,2})-([A-Za-z]{3})$", 2)))
-    serial = F.when(t.rlike(r"^[0-9]{1,9}$"), t.cast("long"))
+    serial = F.regexp_extract(t, r"^0*([0-9]{1,9})$", 1).try_cast("long")
     return (
         F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _try_date(t, "yyyy-MM-dd"))
         .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),

@@ -116,7 +116,7 @@ def expand_codes(raw: Column) -> Column:
             .otherwise(tok)
         )
 
-    later = F.transform(F.filter(F.slice(tokens, 2, 1 << 20), lambda t: t != F.lit("")), expand)
+    later = F.transform(F.filter(F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), lambda t: t != F.lit("")), expand)
     expanded = F.array_distinct(F.concat(F.array(base), later))
     return F.when(~s.contains(","), F.array(s)).otherwise(expanded)
 
@@ -140,7 +140,7 @@ def expand_short_codes(raw: Column) -> Column:
             .when(F.length(d) >= 3, _pad4(d))
         )
 
-    later = F.filter(F.transform(F.slice(tokens, 2, 1 << 20), short), lambda t: t.isNotNull())
+    later = F.filter(F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), short), lambda t: t.isNotNull())
     return F.when(base_digits == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.array_distinct(F.concat(F.array(base), later))
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def one_row(*frames: DataFrame) -> DataFrame:
     """Combine one-row aggregates with distinct column names into one row.
@@ -19,21 +21,26 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
-def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """1-based position of every row in a total order, without a single-task sort.
+def sorted_parts(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Rows in a total order with their 1-based position ``name``, their part ``_part`` and place ``_at`` in it.
 
-    Rows are range-partitioned and sorted; each partition numbers its rows
-    locally, and a running sum of the (few) partition sizes gives offsets.
-    ``order`` must end with a unique key so the order is total.
+    Rows are range-partitioned and sorted once, and stored with the number of
+    their part, so every later step sees the same parts. Each part holds a
+    neighbouring stretch of the order and has the size of a task. ``order``
+    must end with a unique key so the order is total.
     """
-    from pyspark.sql import Window
+    numbered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    parts = stored(numbered.select(*df.columns, F.shiftright("_id", 33).alias("_part"), place.alias("_at")), "sorted")
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per part.
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return parts.join(F.broadcast(before), "_part").withColumn(name, F.col("_before") + F.col("_at") + 1).drop("_before")
 
-    s = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = s.withColumn("_loc", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_loc")).cast("long")).drop("_pid", "_loc", "_off")
+
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """1-based position of every row in a total order, without a single-task sort (see ``sorted_parts``)."""
+    return sorted_parts(df, order, name).drop("_part", "_at")
 
 
 def add_provenance(df: DataFrame, source_file: str, sheet: str | None = None, order: list | None = None) -> DataFrame:
@@ -62,8 +69,7 @@ def exact_median(df: DataFrame, keys: list, value: str, name: str = "median") ->
     """
     v = df.where(F.col(value).isNotNull()).select(*keys, value)
     ranked = global_rank(v, [*[F.asc(k) for k in keys], F.asc(value)], name="_g")
-    sizes = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_first"))
-    r = ranked.join(firsts, keys).withColumn("_pos", F.col("_g") - F.col("_first") + 1).join(sizes, keys)
-    middle = (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
-    return r.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
+    groups = ranked.groupBy(*keys).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    middles = groups.select(*keys, F.explode(F.array_distinct(F.array(
+        F.col("_first") + F.floor((F.col("_n") - 1) / 2), F.col("_first") + F.floor(F.col("_n") / 2)))).alias("_g"))
+    return ranked.select("_g", value).join(middles, "_g").groupBy(*keys).agg(F.avg(value).alias(name))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every cargolens job relies on: adaptive execution (coalescing small
 # shuffles, splitting skewed join partitions), UTC session time, Arrow batches
@@ -36,8 +37,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables.
 
     Order: the ``spark.cargolens.workDir`` setting, then the cluster's checkpoint
-    folder, then the SQL warehouse folder. All three are shared storage on a
-    cluster; nothing is written to an executor's local disk.
+    folder. Only a local session, where driver and executors share one disk,
+    falls back to the SQL warehouse folder.
     """
     explicit = spark.conf.get("spark.cargolens.workDir", None)
     if explicit:
@@ -45,9 +46,23 @@ def work_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/cargolens"
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.cargolens.workDir or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cargolens"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later reads neither repeat the work nor depend on an executor that may be
+    lost meanwhile, and see the same rows in the same partitions' numbering.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/{spark.sparkContext.applicationId}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, data_dir: str) -> str:
     """Folder for this application's tables derived from ``data_dir``."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

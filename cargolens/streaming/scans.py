@@ -1,10 +1,10 @@
 """The case scan stream: exactly-once ingest, live case status, journey checks.
 
 Ingest is a Structured Streaming job with a checkpoint: the file source
-records which input files it has read, redelivered scans are dropped with
-``dropDuplicatesWithinWatermark`` on ``scan_id`` (state is bounded by the
-watermark on arrival time, since a redelivery carries the original's
-arrival time), and the Parquet sink commits each micro-batch exactly once.
+records which input files it has read, and each micro-batch appends the scans
+that the events table does not hold yet. A redelivery is an identical row, so
+only the arrival dates of the batch are looked at. No scan is too late, and a
+batch that runs again after a failure appends nothing twice.
 The live status reads the deduplicated events table as a second stream,
 keeps one aggregate row per case in state and appends changed cases to a
 change log; the current status is the latest row per case.
@@ -14,20 +14,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
 from ..functions import location_key, normalize_sku, ntz_literal
 from ..operators.cases import display_name_map
+from ..operators.common import sorted_parts
+from ..session import stored
 from ..sources import SCHEMAS
 from ..sources.rules import Catalog
 
 # Status texts that are not catalog locations but kept as written.
 KEPT_STATUS = ("port of entry", "pre arrival")
 EVENT_COLUMNS = ["scan_id", "sku", "location", "stage", "stage_valid", "scan_ts", "received_ts", "source"]
-# How long a redelivery may trail its original in arrival time.
-REDELIVERY_WINDOW = "7 days"
+# The events table lies in one folder per arrival date.
+EVENTS = ("scan_id long, sku string, location string, stage int, stage_valid boolean, scan_ts timestamp_ntz, "
+          "received_ts timestamp_ntz, source string, received_on date")
 
 
 def scan_location(catalog: Catalog, col: str = "status_location") -> Column:
@@ -68,15 +71,27 @@ def ingest_stream(spark: SparkSession, scans_path: str, catalog: Catalog, events
                   max_files_per_trigger: int | None = None):
     """Start (or resume) the ingest and run it until the input available now is consumed."""
     stream = clean_scans(read_table_stream(spark, scans_path, SCHEMAS["case_scans"], max_files_per_trigger), catalog)
-    # Watermarks need a session-zone timestamp; arrival time is read as UTC wall time.
-    stream = stream.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-    deduped = stream.withWatermark("_arrival", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["scan_id"])
-    q = (deduped.select(*EVENT_COLUMNS).writeStream.format("parquet").option("path", events_path)
-         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    spark.createDataFrame([], EVENTS).write.mode("ignore").partitionBy("received_on").parquet(events_path)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        scans = stored(dedup_batch(batch).withColumn("received_on", F.to_date("received_ts")), "scan-batch")
+        days = scans.agg(F.min("received_on"), F.max("received_on")).first()
+        on = F.col("received_on")
+        known = read_events(spark, events_path).where(on.isNull() | on.between(F.lit(days[0]), F.lit(days[1])))
+        new = scans.join(known.select("scan_id"), "scan_id", "left_anti")
+        new.select(*EVENT_COLUMNS, "received_on").repartition("received_on").write.mode("append").partitionBy("received_on").parquet(events_path)
+
+    q = (stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
+def read_events(spark: SparkSession, events_path: str) -> DataFrame:
+    """The events table written by the ingest."""
+    return spark.read.schema(EVENTS).parquet(events_path)
+
+
 def status_stream(spark: SparkSession, events_path: str, status_path: str, checkpoint: str):
     """Keep one row per case from the events table: latest scan by event time, counts, highest stage.
 
@@ -86,8 +101,7 @@ def status_stream(spark: SparkSession, events_path: str, status_path: str, check
     time changes its case's row in the batch where it arrives. A batch run
     again after a failure appends the same rows under the same id.
     """
-    schema = spark.read.parquet(events_path).schema
-    ev = spark.readStream.schema(schema).parquet(events_path)
+    ev = spark.readStream.schema(EVENTS).parquet(events_path)
     agg = ev.groupBy("sku").agg(
         F.max_by(F.struct("location", "stage", "scan_ts"), F.struct("scan_ts", "scan_id")).alias("_cur"),
         F.count(F.lit(1)).alias("scans"),
@@ -113,19 +127,26 @@ def current_status(changes: DataFrame) -> DataFrame:
     return g.select("sku", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def case_timeline(events: DataFrame) -> DataFrame:
+def case_timeline(events: DataFrame, sku: str | None = None) -> DataFrame:
     """Every scan with its 1-based position in its case's history, ordered by (scan_ts, scan_id).
 
-    A case with a very long history (a returnable rack) is not sorted in one
-    task: the global order of (sku, scan_ts, scan_id) is split by range, and a
-    case's positions are its global ranks minus the rank before its first scan.
+    With ``sku`` only that case is read. A case with a very long history (a
+    returnable rack) is not sorted in one task: all scans are sorted by case
+    and time and numbered within their part. Only the first case of a part can
+    have begun in an earlier one; there is one such case per part at most, and
+    its first position is looked up.
     """
-    from ..operators.common import global_rank
-    r = global_rank(events.select("sku", "scan_id", "scan_ts", "location", "stage"),
-                    [F.asc("sku"), F.asc("scan_ts"), F.asc("scan_id")], name="_g")
-    first = r.groupBy("sku").agg(F.min("_g").alias("_first"))
-    return r.join(first, "sku").select("sku", (F.col("_g") - F.col("_first") + 1).alias("seq"), "scan_id", "scan_ts",
-                                       "location", "stage")
+    rows = events.select("sku", "scan_id", "scan_ts", "location", "stage")
+    if sku is not None:
+        rows = rows.where(F.col("sku") == sku)
+    r = sorted_parts(rows, [F.asc("sku"), F.asc("scan_ts"), F.asc("scan_id")], name="_g")
+    at_border = r.where("_at = 0").select(F.col("sku").alias("_case")).distinct()
+    same = F.col("sku").eqNullSafe(F.col("_case"))
+    begun = r.join(F.broadcast(at_border), same).groupBy("_case").agg(F.min("_g").alias("_first"))
+    inside = F.row_number().over(Window.partitionBy("_part", "sku").orderBy("_g")).cast("long")
+    r = r.withColumn("_in", inside).join(F.broadcast(begun), same, "left")
+    return r.select("sku", F.coalesce(F.col("_g") - F.col("_first") + 1, F.col("_in")).alias("seq"), "scan_id", "scan_ts",
+                    "location", "stage")
 
 
 def case_timeline_stats(events: DataFrame) -> DataFrame:
@@ -139,22 +160,21 @@ def transition_violations(events: DataFrame, cfg: ReconConfig = DEFAULT) -> Data
     """Scans breaking the journey rules (stage jumps, long reversals, long pre-arrival, far-future dates).
 
     A case's scans are not gathered in one task (one returnable rack holds a
-    large share of all scans): every valid scan gets its global position in
-    (sku, scan_ts, scan_id) order, and its previous scan is the row one
-    position earlier, found with an equi-join on that position. The first
+    large share of all scans): valid scans are sorted by case and time, and the
+    previous scan is the row before it in its part. The first row of a part
+    takes the last row of the part before it; there is one per part. The first
     pre-arrival and first later scan per case come from a map-side combined
     aggregate, joined back on the unique scan id.
     """
-    from ..operators.common import global_rank
-
     v = events.where(F.col("stage_valid")).select("scan_id", "sku", "stage", "scan_ts")
-    r = global_rank(v, [F.asc("sku"), F.asc("scan_ts"), F.asc("scan_id")], name="_g")
-    prev = r.select((F.col("_g") + 1).alias("_g"), F.col("sku").alias("_psku"), F.col("stage").alias("_pstage"),
-                    F.col("scan_ts").alias("_pts"))
-    j = r.join(prev, "_g", "left")
-    same = F.col("_psku") == F.col("sku")
-    j = j.select("scan_id", "sku", "stage", "scan_ts", F.when(same, F.col("_pstage")).alias("prev_stage"),
-                 F.when(same, F.col("_pts")).alias("prev_ts"))
+    r = sorted_parts(v, [F.asc("sku"), F.asc("scan_ts"), F.asc("scan_id")], name="_g")
+    row = F.struct("sku", "stage", "scan_ts")
+    last = r.groupBy("_part").agg(F.max_by(row, "_g").alias("_last"), (F.max("_g") + 1).alias("_g")).drop("_part")
+    j = r.withColumn("_prev", F.lag(row).over(Window.partitionBy("_part").orderBy("_g"))).join(F.broadcast(last), "_g", "left")
+    j = j.withColumn("_prev", F.coalesce("_prev", "_last"))
+    same = F.col("_prev.sku") == F.col("sku")
+    j = j.select("scan_id", "sku", "stage", "scan_ts", F.when(same, F.col("_prev.stage")).alias("prev_stage"),
+                 F.when(same, F.col("_prev.scan_ts")).alias("prev_ts"))
     firsts = v.groupBy("sku").agg(
         F.min(F.when(F.col("stage") == 0, F.struct("scan_ts", "scan_id"))).alias("f0"),
         F.min(F.when(F.col("stage") > 0, F.struct("scan_ts", "scan_id"))).alias("fu"),
