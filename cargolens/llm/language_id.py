@@ -31,7 +31,7 @@ HELD_OUT_FOLD, FOLDS = 2, 4
 REJECTED_BELOW = 0.05
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_KEPT_SEQUENCES = 40_000
+_KEPT_SEQUENCES = 20_000
 
 
 class SequenceVectors:
@@ -131,8 +131,11 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
 def _keep(batches: Iterator[pa.RecordBatch], text_col: str, profiles: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
     vectors = _vectors()
     for batch in batches:
-        found = [vectors.of(t) for t in text_list(batch.column(text_col))]
-        yield batch.filter(pa.array([v is not None and float((profiles @ v).max(initial=0)) >= least for v in found], pa.bool_()))
+        keep = []
+        for text in text_list(batch.column(text_col)):
+            v = vectors.of(text)
+            keep.append(v is not None and float((profiles @ v).max(initial=0)) >= least)
+        yield batch.filter(pa.array(keep, pa.bool_()))
 
 
 def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", least: float = REJECTED_BELOW) -> DataFrame:

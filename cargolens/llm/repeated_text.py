@@ -37,7 +37,7 @@ from .suffix_array import common_prefixes, suffix_array
 WINDOW = 200
 ANCHOR = 32
 # Bytes of segment text in one suffix array, and different segments of one anchor that may share it.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 SHARD_SEGMENTS = 3000
 
 # Hash values of the 256 bytes: words ignore punctuation, repeated strings do not.

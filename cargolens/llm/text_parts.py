@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Parts kept per worker process after they were seen in one batch only, and in several.
-RECENT, FREQUENT = 400_000, 800_000
+RECENT, FREQUENT = 200_000, 400_000
 
 
 def byte_symbols() -> list[str]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from .text_parts import PartStore, byte_symbols, cut_texts
 
 # Texts are encoded in slices of about so many bytes.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 
 _BYTE_SYMBOLS = dict(enumerate(byte_symbols()))
 _ENCODERS: dict = {}
