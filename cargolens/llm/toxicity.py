@@ -176,10 +176,21 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_
     return texts_of(docs, id_col, text_col).mapInArrow(partial(_score, lexicon=lexicon), "doc_id long, score double")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``training_texts`` labelled documents, picked by a hash of their id.
+
+    So many ids at most are sent to all tasks, and the texts stay where they are.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, training_texts / max(1, labels.count()))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    return texts_of(docs).join(F.broadcast(picked), "doc_id").select("text", "toxic")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned from two thirds of the labels."""
     docs = read_corpus_table(spark, data_dir)
-    labels = read_corpus_table(spark, data_dir, "labels").where(fold_of("doc_id", FOLDS) != HELD_OUT_FOLD).select("doc_id", "toxic")
-    lexicon = learn_lexicon(texts_of(docs).join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    labels = read_corpus_table(spark, data_dir, "labels").where(fold_of("doc_id", FOLDS) != HELD_OUT_FOLD)
+    lexicon = learn_lexicon(labelled_texts(docs, labels))
     held_out = F.coalesce(fold_of("doc_id", FOLDS) == HELD_OUT_FOLD, F.lit(False))
     return score_texts(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
