@@ -50,8 +50,10 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         planes, zeros = [], []
-        for b in range(max(1, int(ids.max(initial=0)).bit_length()) - 1, -1, -1):
-            ones = (ids >> b & 1).astype(bool)
+        bits = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
+        for b in range(bits - 1, -1, -1):
+            ones = (ids & ids.dtype.type(1 << b)).astype(bool)
             planes.append(np.packbits(ones))
             low = ids[~ones]
             zeros.append(len(low))
@@ -60,14 +62,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        out = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        out = np.zeros(self.n, kind)
         for b, (plane, z) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             ones = np.unpackbits(plane, count=self.n).view(bool)
             above = np.empty_like(out)
             above[~ones] = out[:z]
-            above[ones] = out[z:] | np.uint32(1 << b)
+            above[ones] = out[z:] | kind(1 << b)
             out = above
-        return out
+        return out.astype(np.uint32)
 
     def _ones_before(self, plane: int, i: int) -> int:
         """Rank: ones of a plane before position i, from the count at the last block border."""
@@ -163,7 +166,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     parts = text_partitions(rows.sparkSession)
     spans = rows.select(range_of("doc_id", id_bounds(rows, parts)).cast("int").alias("span"), "doc_id", "text")
     run = partial(_encode, definition=read_tokenizer(tokenizer), end_id=end_id, shard_tokens=shard_tokens)
-    (spans.repartition(parts, "span").sortWithinPartitions("span", "doc_id", "text")
+    (spans.repartitionById(parts, "span").sortWithinPartitions("span", "doc_id", "text")
      .mapInArrow(run, FILES).write.option("compression", "zstd").parquet(path))
 
 
