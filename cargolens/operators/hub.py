@@ -38,11 +38,6 @@ def build_hub(cases: DataFrame, stock: DataFrame, invoice_status: DataFrame) ->
     )
 
 
-def content_hash(cols: list) -> F.Column:
-    """Hash of a row's content; nulls are kept in the JSON so null and missing differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
-
-
 def merge_batch(hub: DataFrame | None, batch: DataFrame, batch_date, content_cols: list) -> DataFrame:
     """Apply one deduplicated batch: insert new keys, replace changed ones, keep the rest.
 
@@ -50,13 +45,14 @@ def merge_batch(hub: DataFrame | None, batch: DataFrame, batch_date, content_col
     a batch twice changes nothing.
     """
     d = F.lit(batch_date).cast("date")
-    b = batch.select("sku", "row_id", "source_file", *content_cols).withColumn("_h", content_hash(content_cols))
+    b = batch.select("sku", "row_id", "source_file", *content_cols)
     if hub is None:
-        return b.drop("_h").withColumns({"version": F.lit(1), "first_loaded": d, "last_changed": d})
-    h = hub.withColumn("_h", content_hash(content_cols))
-    j = h.alias("h").join(b.alias("b"), "sku", "full_outer")
-    new = F.col("h._h").isNull()
-    changed = F.col("b._h").isNotNull() & F.col("h._h").isNotNull() & (F.col("b._h") != F.col("h._h"))
+        return b.withColumns({"version": F.lit(1), "first_loaded": d, "last_changed": d})
+    here = F.lit(True).alias("_here")
+    j = hub.select("*", here).alias("h").join(b.select("*", here).alias("b"), "sku", "full_outer")
+    new = F.col("h._here").isNull()
+    content = [F.struct(*[F.col(f"{side}.{c}") for c in content_cols]) for side in "hb"]
+    changed = F.col("b._here").isNotNull() & ~new & ~content[0].eqNullSafe(content[1])
     take_b = new | changed
 
     def pick(c):

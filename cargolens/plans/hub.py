@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DoubleType
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import normalize_sku
+from ..functions import normalize_sku, trim_ws
 from ..operators import cases as C
 from ..operators import hub as H
 from ..operators.common import one_row
@@ -135,7 +135,7 @@ def hub_incremental_merge(spark: SparkSession, data_dir: str, cfg: ReconConfig =
         current = spark.read.parquet(path)
         done += 1
     if current is None:
-        return spark.createDataFrame([], "sku string")
+        current = H.merge_batch(None, C.load_cases(conformed, ws.catalog).select(*cols).limit(0), None, content)
     return current.select("sku", "row_id", "source_file", "code_norm", "vendor_code", "pkg", "qty", "gw_kg", "cbm",
                           "sqm", "status_location", "visit_count", "version", "first_loaded", "last_changed")
 
@@ -192,7 +192,7 @@ def source_profile(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAUL
     cm = cm.select("source_file", "sheet_name", "rows", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("filled")) for c in locs])))
     s = ws.table("stock_sheet_rows").where(F.col("row_no") > 1)
-    filled = F.col("col_b").isNotNull() & (F.trim(F.col("col_b")) != "")
+    filled = F.col("col_b").isNotNull() & (trim_ws("col_b") != "")
     sp = s.groupBy(F.col("file_name").alias("source_file"), "sheet_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(filled).cast("long").alias("filled")
     ).withColumn("column_name", F.lit("col_b"))

@@ -85,12 +85,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` with its fixed schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return nan_to_null(df)
-
-
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream of new files, with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # The file source watches a folder; a single-file table is watched through a glob.
-    return nan_to_null(reader.parquet(table_path(data_dir, name)))
