@@ -3,7 +3,7 @@
 Ingest is a Structured Streaming job with a checkpoint: the file source
 records which input files it has read, and each micro-batch appends the scans
 that the events table does not hold yet. A redelivery is an identical row, so
-only the arrival dates of the batch are looked at. No scan is too late, and a
+only the arrival months of the batch are looked at. No scan is too late, and a
 batch that runs again after a failure appends nothing twice.
 The live status reads the deduplicated events table as a second stream,
 keeps one aggregate row per case in state and appends changed cases to a
@@ -28,9 +28,9 @@ from ..sources.rules import Catalog
 # Status texts that are not catalog locations but kept as written.
 KEPT_STATUS = ("port of entry", "pre arrival")
 EVENT_COLUMNS = ["scan_id", "sku", "location", "stage", "stage_valid", "scan_ts", "received_ts", "source"]
-# The events table lies in one folder per arrival date.
+# The events table lies in one folder per arrival month.
 EVENTS = ("scan_id long, sku string, location string, stage int, stage_valid boolean, scan_ts timestamp_ntz, "
-          "received_ts timestamp_ntz, source string, received_on date")
+          "received_ts timestamp_ntz, source string, received_month date")
 
 
 def scan_location(catalog: Catalog, col: str = "status_location") -> Column:
@@ -71,15 +71,15 @@ def ingest_stream(spark: SparkSession, scans_path: str, catalog: Catalog, events
                   max_files_per_trigger: int | None = None):
     """Start (or resume) the ingest and run it until the input available now is consumed."""
     stream = clean_scans(read_table_stream(spark, scans_path, SCHEMAS["case_scans"], max_files_per_trigger), catalog)
-    spark.createDataFrame([], EVENTS).write.mode("ignore").partitionBy("received_on").parquet(events_path)
+    spark.createDataFrame([], EVENTS).write.mode("ignore").partitionBy("received_month").parquet(events_path)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        scans = stored(dedup_batch(batch).withColumn("received_on", F.to_date("received_ts")), "scan-batch")
-        days = scans.agg(F.min("received_on"), F.max("received_on")).first()
-        on = F.col("received_on")
-        known = read_events(spark, events_path).where(on.isNull() | on.between(F.lit(days[0]), F.lit(days[1])))
+        scans = stored(dedup_batch(batch).withColumn("received_month", F.trunc("received_ts", "month")), "scan-batch")
+        months = scans.agg(F.min("received_month"), F.max("received_month")).first()
+        on = F.col("received_month")
+        known = read_events(spark, events_path).where(on.isNull() | on.between(F.lit(months[0]), F.lit(months[1])))
         new = scans.join(known.select("scan_id"), "scan_id", "left_anti")
-        new.select(*EVENT_COLUMNS, "received_on").repartition("received_on").write.mode("append").partitionBy("received_on").parquet(events_path)
+        new.select(*EVENT_COLUMNS, "received_month").repartition("received_month").write.mode("append").partitionBy("received_month").parquet(events_path)
 
     q = (stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
