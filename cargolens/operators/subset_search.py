@@ -62,41 +62,47 @@ def greedy_swap(gw: np.ndarray, cbm: np.ndarray, k: int, gw_t: float, cbm_t: flo
     cn = cbm / max(cbm_t, EPS)
     spread = np.abs(gn - gn.mean()) + np.abs(cn - cn.mean())
     score = 0.6 * ratio + 0.4 * spread
-    picks = [int(i) for i in np.argsort(score, kind="stable")[:k]]
-
-    def sums(p):
-        idx = np.asarray(p, dtype=np.int64)
-        return float(gw[idx].sum()), float(cbm[idx].sum())
-
-    g, c = sums(picks)
-    if within(g, c, gw_t, cbm_t, gw_tol, cbm_tol, allowance):
-        return picks, g, c
+    picks = np.argsort(score, kind="stable")[:k]
+    free = np.ones(n, dtype=bool)
+    free[picks] = False
+    # Units of one kind weigh and measure the same, so only the first free one of a kind can win.
+    kind = np.unique(np.column_stack([gw, cbm]), axis=0, return_inverse=True)[1].reshape(-1)
+    # More than running sums can be off by; sums this close are added up in full.
+    slack = 1e-13 * (np.abs(gw).sum() + np.abs(cbm).sum() + abs(gw_t) + abs(cbm_t))
+
+    def done():
+        return within(g, c, gw_t, cbm_t, gw_tol, cbm_tol, allowance)
+
+    g, c = float(gw[picks].sum()), float(cbm[picks].sum())
+    if done():
+        return picks.tolist(), g, c
     best_err = abs(g - gw_t) + abs(c - cbm_t)
     for _ in range(max_passes):
         improved = False
-        cur = list(picks)
         for slot in range(k):
-            free = np.ones(n, dtype=bool)
-            free[cur] = False
-            cand = np.nonzero(free)[0]
-            if cand.size == 0:
+            old = picks[slot]
+            err = np.abs(gw + (g - gw[old] - gw_t)) + np.abs(cbm + (c - cbm[old] - cbm_t))
+            err[~free] = np.inf
+            low = err.min()
+            if low >= best_err + slack:
                 continue
-            trial = np.tile(np.asarray(cur, dtype=np.int64), (cand.size, 1))
-            trial[:, slot] = cand
+            near = np.nonzero(err <= low + 2 * slack)[0]
+            near = np.sort(near[np.unique(kind[near], return_index=True)[1]])
+            trial = np.tile(picks, (near.size, 1))
+            trial[:, slot] = near
             err = np.abs(gw[trial].sum(axis=1) - gw_t) + np.abs(cbm[trial].sum(axis=1) - cbm_t)
             j = int(np.argmin(err))
             if err[j] < best_err:
-                cur[slot] = int(cand[j])
+                picks[slot] = near[j]
+                free[old], free[near[j]] = True, False
                 best_err = float(err[j])
                 improved = True
-                g, c = sums(cur)
-                if within(g, c, gw_t, cbm_t, gw_tol, cbm_tol, allowance):
-                    return cur, g, c
+                g, c = float(gw[picks].sum()), float(cbm[picks].sum())
+                if done():
+                    return picks.tolist(), g, c
         if not improved:
             break
-        picks = cur
-    g, c = sums(picks)
-    return picks, g, c
+    return picks.tolist(), g, c
 
 
 def top_alternatives(gw: np.ndarray, cbm: np.ndarray, k: int, gw_t: float, cbm_t: float,

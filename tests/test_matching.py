@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -77,6 +78,57 @@ def test_greedy_properties():
     assert S.greedy_swap(gw[:3], cbm[:3], 5, 1.0, 1.0, 0.1, 0.1, 1e-9) is None
 
 
+def plain_swap_search(gw, cbm, k, g, c, tol=0.10, eps=1e-9, small=1e-6):
+    """The swap search written out unit by unit."""
+    n = len(gw)
+    gn, cn = [x / max(g, small) for x in gw], [x / max(c, small) for x in cbm]
+    mg, mc = sum(gn) / n, sum(cn) / n
+    score = [0.6 * abs(gw[i] / max(cbm[i], small) - g / max(c, small)) + 0.4 * (abs(gn[i] - mg) + abs(cn[i] - mc))
+             for i in range(n)]
+    picks = sorted(range(n), key=lambda i: (score[i], i))[:k]
+
+    def off(p):
+        return abs(sum(gw[i] for i in p) - g), abs(sum(cbm[i] for i in p) - c)
+
+    for _ in range(300):
+        changed = False
+        for slot in range(k):
+            if max(off(picks)) <= tol + eps:
+                return picks
+            best, best_err = None, sum(off(picks))
+            for unit in range(n):
+                if unit not in picks:
+                    err = sum(off(picks[:slot] + [unit] + picks[slot + 1:]))
+                    if err < best_err:
+                        best, best_err = unit, err
+            if best is not None:
+                picks[slot] = best
+                changed = True
+        if not changed:
+            break
+    return picks
+
+
+def test_greedy_equals_a_plain_search():
+    rnd = random.Random(11)
+    for _ in range(60):
+        n = rnd.randint(19, 32)
+        # Multiples of 1/8 add up exactly in any order; few values give many ties.
+        gw = [rnd.choice([8, 20, 33, 57, 64, 91]) / 8 for _ in range(n)]
+        cbm = [rnd.choice([0, 1, 2, 5]) / 8 for _ in range(n)]
+        k = rnd.randint(1, n)
+        g, c = rnd.randint(8, 91) * k / 8, rnd.randint(0, 5) * k / 8
+        assert S.greedy_swap(np.array(gw), np.array(cbm), k, g, c, 0.10, 0.10, 1e-9)[0] == plain_swap_search(gw, cbm, k, g, c)
+
+
+def test_greedy_handles_a_large_pool():
+    rnd = np.random.default_rng(5)
+    gw, cbm = rnd.uniform(50, 500, 20_000), rnd.uniform(0.5, 5, 20_000)
+    start = time.perf_counter()
+    picks, _, _ = S.greedy_swap(gw, cbm, 1000, 300_000.0, 100.0, 0.10, 0.10, 1e-9, max_passes=1)
+    assert len(set(picks)) == 1000 and time.perf_counter() - start < 10
+
+
 def test_expand_units_shares_sum_back():
     cases = [{"pkg": 3, "gw": 100.0, "cbm": 3.3}, {"pkg": None, "gw": 5.0, "cbm": 1.0}, {"pkg": 0, "gw": 1.0, "cbm": 1.0},
              {"pkg": 2, "gw": None, "cbm": 0.4}]
