@@ -43,6 +43,26 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     return sorted_parts(df, order, name).drop("_part", "_at")
 
 
+def running_before(df: DataFrame, key: str, order: list, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the earlier rows of the same ``key`` (0 for the first), as column ``name``.
+
+    A key with very many rows is not gathered in one task: sums run inside
+    each sorted part, and only a key that began in an earlier part needs what
+    came before. There is one such key per part at most. ``key`` is never null
+    and ``order`` makes its rows unique.
+    """
+    r = sorted_parts(df, [F.asc(key), *order], name="_g")
+    at_border = r.where("_at = 0").select(F.col(key).alias("_key")).distinct()
+    per_part = r.join(F.broadcast(at_border), F.col(key) == F.col("_key")).groupBy("_key", "_part").agg(F.sum(value).alias("_sum"))
+    w = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_part.select("_key", F.col("_part").alias("_in_part"), F.sum("_sum").over(w).alias("_earlier"))
+    w = Window.partitionBy("_part", key).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_inside", F.sum(value).over(w)).join(
+        F.broadcast(earlier), (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_in_part")), "left")
+    zero = F.lit(0)
+    return r.select(*df.columns, (F.coalesce("_inside", zero) + F.coalesce("_earlier", zero)).alias(name))
+
+
 def add_provenance(df: DataFrame, source_file: str, sheet: str | None = None, order: list | None = None) -> DataFrame:
     """Tag rows with their source file, optional sheet, and a 1-based ``row_id`` unless one exists.
 

@@ -26,6 +26,8 @@ SLACK = 1e-9
 
 PAIR_SCHEMA = StructType([StructField("invoice_code", StringType()), StructField("case_code", StringType()),
                           StructField("ratio", DoubleType())])
+# Variants held in memory at a time.
+VARIANTS_PER_BATCH = 50_000
 VARIANT_SCHEMA = StructType([StructField("code", StringType()), StructField("variant", StringType()),
                              StructField("need", IntegerType())])
 
@@ -46,26 +48,40 @@ def deletion_variants(s: str):
                 yield v, d
 
 
+def _keyed_variants(codes, side: str):
+    """(code, variant, deletions the case side makes) of every code."""
+    for code in codes:
+        la = len(code)
+        for v, d in deletion_variants(code):
+            if side == "case":
+                yield code, v, d
+                continue
+            # Deletions the case code may need: 1.1 da + 0.9 db <= 0.2 la.
+            for db in range(int((0.2 * la - 1.1 * d) / 0.9 + SLACK) + 1):
+                yield code, v, db
+
+
 def _variants(side: str):
     def run(batches):
         for pdf in batches:
-            out = []
-            for code in pdf["code"]:
-                if not code:
-                    continue
-                la = len(code)
-                for v, d in deletion_variants(code):
-                    if side == "case":
-                        out.append((code, v, d))
-                        continue
-                    # Deletions the case code may need: 1.1 da + 0.9 db <= 0.2 la.
-                    top = int((0.2 * la - 1.1 * d) / 0.9 + SLACK)
-                    for db in range(0, top + 1):
-                        out.append((code, v, db))
-            yield pd.DataFrame(out, columns=["code", "variant", "need"])
+            rows = _keyed_variants(pdf["code"], side)
+            while block := list(itertools.islice(rows, VARIANTS_PER_BATCH)):
+                yield pd.DataFrame(block, columns=["code", "variant", "need"])
     return run
 
 
+def of_matching_length(codes: DataFrame, others: DataFrame) -> DataFrame:
+    """Codes for which ``others`` has one of a length that allows a ratio of 0.9.
+
+    The ratio is at most 2 * shorter / (shorter + longer), so the shorter has
+    at least 9/11 of the longer one's length.
+    """
+    lengths = others.select(F.length("code").alias("_l")).distinct()
+    fits = F.sequence(F.ceil(F.col("_l") * 9 / 11 - SLACK), F.floor(F.col("_l") * 11 / 9 + SLACK))
+    fits = lengths.select(F.explode(fits).alias("_fit")).distinct()
+    return codes.join(fits, F.length("code") == F.col("_fit"), "left_semi")
+
+
 def sequence_ratio(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
@@ -80,8 +96,8 @@ def similar_codes(invoice_codes: DataFrame, case_codes: DataFrame) -> DataFrame:
     """Pairs (invoice_code, case_code) of strict codes with ratio >= 0.9, or equal."""
     a = invoice_codes.select(F.col("strict").alias("code")).where(F.col("code") != "").distinct()
     b = case_codes.select(F.col("strict").alias("code")).where(F.col("code") != "").distinct()
-    av = a.mapInPandas(_variants("invoice"), VARIANT_SCHEMA)
-    bv = b.mapInPandas(_variants("case"), VARIANT_SCHEMA)
+    av = of_matching_length(a, b).mapInPandas(_variants("invoice"), VARIANT_SCHEMA)
+    bv = of_matching_length(b, a).mapInPandas(_variants("case"), VARIANT_SCHEMA)
     cand = av.join(bv.withColumnRenamed("code", "case_code"), ["variant", "need"]).select(
         F.col("code").alias("invoice_code"), "case_code").distinct()
     scored = cand.mapInPandas(_ratios, PAIR_SCHEMA)

@@ -10,6 +10,8 @@ columns. The only Python step is the search itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +27,10 @@ from pyspark.sql.types import (
 )
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import code_norm, code_parts, exact_avg, expand_codes, first_parts_key, month_of, round_half_up, strict_code
-from ..sources.rules import collect_bounded
+from ..functions import code_norm, code_parts, exact_avg, exact_sum, expand_codes, first_parts_key, location_key, month_of, round_half_up, strict_code
 from . import subset_search as S
 from .cases import code_of_display_map
-from .common import global_rank
+from .common import global_rank, running_before
 
 METHOD_NONE = "no-candidate"
 METHOD_EXACT = "exact-exploded"
@@ -68,8 +69,8 @@ def invoice_targets(lines: DataFrame) -> DataFrame:
     revs = F.array_sort(F.collect_set("rev_no"))
     t = lines.where(F.col("raw_code").isNotNull()).groupBy("raw_code").agg(
         F.coalesce(F.sum("pkgs"), F.lit(0)).cast("int").alias("k"),
-        F.coalesce(F.sum("weight_kg"), F.lit(0.0)).alias("gw_target"),
-        F.coalesce(F.sum("cbm"), F.lit(0.0)).alias("cbm_target"),
+        F.coalesce(exact_sum("weight_kg").cast("double"), F.lit(0.0)).alias("gw_target"),
+        F.coalesce(exact_sum("cbm").cast("double"), F.lit(0.0)).alias("cbm_target"),
         revs.alias("_revs"),
         F.min("line_id").alias("first_line_id"),
         F.max_by("operation_date", "line_id").alias("operation_date"),
@@ -108,9 +109,8 @@ def explode_units(pool: DataFrame) -> DataFrame:
     ``pos`` numbers the units of a code by (row_id, unit_no) from 0; the start
     of each case is the running package count of the code's earlier cases.
     """
-    p = pool.where(F.col("pkg") >= 1)
-    w = Window.partitionBy("raw_code").orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("_start", F.coalesce(F.sum("pkg").over(w), F.lit(0)))
+    p = pool.where(F.col("pkg") >= 1).select("raw_code", "sku", "row_id", "pkg", "gw_kg", "cbm")
+    p = running_before(p, "raw_code", [F.asc("row_id"), F.asc("sku")], "pkg", "_start")
     u = p.select("raw_code", "sku", "_start", "pkg", "gw_kg", "cbm",
                  F.explode(F.sequence(F.lit(1), F.col("pkg"))).alias("unit_no"))
     return u.select(
@@ -134,6 +134,7 @@ def pools_per_code(pool: DataFrame) -> DataFrame:
 SEARCH_SCHEMA = StructType([
     StructField("raw_code", StringType()), StructField("units", IntegerType()),
     StructField("method", StringType()), StructField("picked", ArrayType(IntegerType())),
+    StructField("picked_sku", ArrayType(StringType())), StructField("picked_unit", ArrayType(IntegerType())),
     StructField("sum_gw", DoubleType()), StructField("sum_cbm", DoubleType()),
 ])
 
@@ -144,7 +145,7 @@ def _search_batches(cfg: ReconConfig):
             out = []
             for r in pdf.itertuples(index=False):
                 cases = list(r.cases) if r.cases is not None else []
-                gw, cbm, _, _ = S.expand_units(cases)
+                gw, cbm, owner, unit = S.expand_units(cases)
                 n = len(gw)
                 k = int(r.k)
                 res = None
@@ -152,17 +153,25 @@ def _search_batches(cfg: ReconConfig):
                     method = METHOD_NONE
                 elif n <= cfg.exact_max_units:
                     method = METHOD_EXACT
-                    res = S.exact_first(gw, cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps)
+                    res = S.exact_first(gw, cbm, k, r.gw_target, r.cbm_target, r.gw_tol, r.cbm_tol, cfg.tol_eps)
                 else:
                     method = METHOD_GREEDY
-                    res = S.greedy_swap(gw, cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol,
+                    res = S.greedy_swap(gw, cbm, k, r.gw_target, r.cbm_target, r.gw_tol, r.cbm_tol,
                                         cfg.tol_eps, cfg.greedy_max_passes)
                 picks, sg, sc = res if res else (None, None, None)
-                out.append((r.raw_code, n, method, picks, sg, sc))
+                skus = [cases[owner[i]]["sku"] for i in picks] if res else None
+                units = [unit[i] for i in picks] if res else None
+                out.append((r.raw_code, n, method, picks, skus, units, sg, sc))
             yield pd.DataFrame(out, columns=[f.name for f in SEARCH_SCHEMA.fields])
     return run
 
 
+def _tolerances(df: DataFrame, cfg: ReconConfig) -> DataFrame:
+    """The frame with ``gw_tol`` and ``cbm_tol``: its own, or the flat tolerances."""
+    flat = {"gw_tol": F.lit(cfg.gw_tol), "cbm_tol": F.lit(cfg.cbm_tol)}
+    return df.withColumns({c: v for c, v in flat.items() if c not in df.columns})
+
+
 def search_input(targets: DataFrame, pools: DataFrame) -> DataFrame:
     """Targets joined to their pools: one row per raw code."""
     return targets.join(pools, "raw_code", "left").fillna(0, ["pool_cases", "pool_pkgs"])
@@ -182,26 +191,27 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
 
 
 def run_search(search_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
-    cols = ["raw_code", "k", "gw_target", "cbm_target", "pool_pkgs", "cases"]
-    return spread(search_in.select(*cols)).mapInPandas(_search_batches(cfg), SEARCH_SCHEMA)
+    """Picked units per code, within the row's ``gw_tol`` and ``cbm_tol`` where it has them."""
+    cols = ["raw_code", "k", "gw_target", "cbm_target", "gw_tol", "cbm_tol", "pool_pkgs", "cases"]
+    return spread(_tolerances(search_in, cfg).select(*cols)).mapInPandas(_search_batches(cfg), SEARCH_SCHEMA)
 
 
 def verdicts(targets: DataFrame, pools: DataFrame, search: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Per raw code: targets, pool size, method, picked sums, errors, package and match status."""
-    j = targets.join(pools.select("raw_code", "pool_cases", "pool_pkgs"), "raw_code", "left").join(
+    j = _tolerances(targets, cfg).join(pools.select("raw_code", "pool_cases", "pool_pkgs"), "raw_code", "left").join(
         search, "raw_code", "left")
     j = j.fillna(0, ["pool_cases", "pool_pkgs"])
     err_gw = F.col("sum_gw") - F.col("gw_target")
     err_cbm = F.col("sum_cbm") - F.col("cbm_target")
     pkg_ok = F.col("pool_pkgs") >= F.col("k")
-    tol_ok = (F.abs(err_gw) <= cfg.gw_tol + cfg.tol_eps) & (F.abs(err_cbm) <= cfg.cbm_tol + cfg.tol_eps)
+    tol_ok = (F.abs(err_gw) <= F.col("gw_tol") + cfg.tol_eps) & (F.abs(err_cbm) <= F.col("cbm_tol") + cfg.tol_eps)
     return j.select(
         "raw_code", "k", "gw_target", "cbm_target", "rev_list", "rev_count",
         F.col("pool_cases").cast("int"), F.col("pool_pkgs").cast("int"),
         F.when(pkg_ok, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("pkg_status"),
         "method", "sum_gw", "sum_cbm", err_gw.alias("err_gw"), err_cbm.alias("err_cbm"),
         F.when(pkg_ok & F.coalesce(tol_ok, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL)).alias("match_status"),
-        "units", "picked", "first_line_id", "operation_date",
+        "units", "picked", "picked_sku", "picked_unit", "first_line_id", "operation_date",
     )
 
 
@@ -276,45 +286,77 @@ def _alt_batches(cfg: ReconConfig):
     return run
 
 
+def leading_cases(pool: DataFrame, units: int) -> DataFrame:
+    """The cases that hold the first ``units`` packages of each code (a case holds at least one)."""
+    w = Window.partitionBy("raw_code").orderBy("row_id", "sku")
+    p = pool.where(F.col("pkg") >= 1).withColumn("_place", F.row_number().over(w))
+    return p.where(F.col("_place") <= units).drop("_place")
+
+
 def match_alternatives(failed_in: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Closest unit subsets for failed codes (input: search rows of failed codes)."""
     cols = ["raw_code", "k", "gw_target", "cbm_target", "cases"]
     return spread(failed_in.select(*cols)).mapInPandas(_alt_batches(cfg), ALT_SCHEMA)
 
 
-def tolerance_lookup(cases: DataFrame, rules: DataFrame, catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
-    """Weight and volume tolerance per case from the most specific matching rule.
+def with_rule_tolerances(df: DataFrame, rules: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Adds ``gw_tol`` and ``cbm_tol`` of the most specific rule for the row's vendor, location and month.
 
-    The rule table is small and fixed; it is collected (with a bound check)
-    and turned into a literal map keyed by (vendor, location, month).
+    From specific to general: vendor, location and month; vendor and location;
+    vendor and month; vendor; the rule for all. Missing values match no rule
+    but the last, and without any rule the flat tolerances apply. Rules are
+    looked up once per distinct combination.
     """
-    rmap = {}
-    for r in collect_bounded(rules):
-        rmap[(r.vendor_code, r.location, r.month or "")] = (r.gw_tol, r.cbm_tol)
-    m = F.create_map(*[x for (v, loc, mo), (g, c) in sorted(rmap.items())
-                       for x in (F.lit(f"{v}|{loc}|{mo}"), F.struct(F.lit(g).alias("g"), F.lit(c).alias("c")))])
-    vendor = F.when(F.length("vendor_code") <= 3, F.col("vendor_code")).otherwise(F.substring("vendor_code", 1, 3))
-    loc = F.try_element_at(code_of_display_map(catalog), F.lower(F.col("final_location")))
-    month = month_of("receipt_date")
-
-    def key(v, lc, mo):
-        # concat is null when a part is null, so a rule never matches a missing value
-        return F.concat(v, F.lit("|"), lc, F.lit("|"), mo)
-
-    empty = F.lit("")
-    if rmap:
-        hit = F.coalesce(
-            F.try_element_at(m, key(vendor, loc, month)), F.try_element_at(m, key(vendor, loc, empty)),
-            F.try_element_at(m, key(vendor, F.lit("*"), month)), F.try_element_at(m, key(vendor, F.lit("*"), empty)),
-            F.try_element_at(m, F.lit("*|*|")),
-        )
-    else:
-        hit = F.lit(None).cast("struct<g:double,c:double>")
-    return cases.select(
-        "sku", vendor.alias("vendor"), loc.alias("location"), month.alias("month"),
-        F.coalesce(hit.g, F.lit(cfg.gw_tol)).cast("double").alias("gw_tol"),
-        F.coalesce(hit.c, F.lit(cfg.cbm_tol)).cast("double").alias("cbm_tol"),
-    )
+    keys = ["vendor", "location", "month"]
+    every, always = F.lit("*"), F.lit("")
+    wanted = [keys, ["vendor", "location", always], ["vendor", every, "month"], ["vendor", every, always], [every, every, always]]
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), *[(F.col(c) if isinstance(c, str) else c).alias(f"rule_{k}")
+                                                          for k, c in zip(keys, w)]) for i, w in enumerate(wanted)])
+    r = rules.select(F.col("vendor_code").alias("rule_vendor"), F.col("location").alias("rule_location"),
+                     F.coalesce("month", always).alias("rule_month"), F.struct("gw_tol", "cbm_tol").alias("_tol"))
+    combos = df.select(*keys).distinct()
+    found = combos.select(*keys, F.inline(levels)).join(r, ["rule_vendor", "rule_location", "rule_month"]).groupBy(*keys).agg(
+        F.min(F.struct("level", "_tol")).alias("_rule"))
+    same = reduce(lambda a, b: a & b, [F.col(f"d.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys])
+    return df.alias("d").join(found.alias("f"), same, "left").select(
+        "d.*", F.coalesce("_rule._tol.gw_tol", F.lit(cfg.gw_tol)).alias("gw_tol"),
+        F.coalesce("_rule._tol.cbm_tol", F.lit(cfg.cbm_tol)).alias("cbm_tol"))
+
+
+def tolerance_lookup(cases: DataFrame, rules: DataFrame, catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Weight and volume tolerance per case from the most specific matching rule."""
+    c = cases.select(
+        "sku", F.substring("vendor_code", 1, 3).alias("vendor"),
+        F.try_element_at(code_of_display_map(catalog), F.lower(F.col("final_location"))).alias("location"),
+        month_of("receipt_date").alias("month"))
+    return with_rule_tolerances(c, rules, cfg)
+
+
+def code_tolerances(lines: DataFrame, rules: DataFrame, catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Tolerances per raw code, by its vendor and the location and month of its first line."""
+    first = lines.where(F.col("raw_code").isNotNull()).groupBy("raw_code").agg(
+        F.min_by(F.struct("location", "operation_date"), "line_id").alias("_first"))
+    c = vendor_of(first, cfg).join(first, "raw_code").select(
+        "raw_code", F.substring("vendor", 1, 3).alias("vendor"),
+        F.try_element_at(code_of_display_map(catalog), location_key(F.col("_first.location"))).alias("location"),
+        month_of(F.col("_first.operation_date")).alias("month"))
+    return with_rule_tolerances(c, rules, cfg)
+
+
+def verdicts_by_tolerance(flat: DataFrame, tolerances: DataFrame, targets: DataFrame, pools: DataFrame,
+                          cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Verdicts within each code's own tolerances, beside the ``flat`` ones.
+
+    Only codes whose tolerances differ from the flat ones are searched again.
+    """
+    own = (F.col("gw_tol") != cfg.gw_tol) | (F.col("cbm_tol") != cfg.cbm_tol)
+    again = targets.join(tolerances.where(own).select("raw_code", "gw_tol", "cbm_tol"), "raw_code")
+    cols = ["raw_code", "method", "sum_gw", "sum_cbm", "match_status"]
+    new = verdicts(again, pools, run_search(search_input(again, pools), cfg), cfg).select(*cols)
+    kept = flat.join(tolerances.where(~own), "raw_code", "left_semi").select(*cols)
+    return tolerances.join(kept.unionByName(new), "raw_code").join(
+        flat.select("raw_code", F.col("match_status").alias("flat_status")), "raw_code").select(
+        "raw_code", "vendor", "location", "month", "gw_tol", "cbm_tol", *cols[1:], "flat_status")
 
 
 BEST_SCHEMA = StructType([

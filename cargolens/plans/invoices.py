@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
+from ..functions import code_number as number_expr
 from ..functions import code_parts as parts_expr
 from ..functions import expand_short_codes as short_expr
 from ..functions import light_code, strict_code
@@ -82,18 +83,18 @@ def picked_detail(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT
     """Every picked unit with its case, shares, code membership, vendor class and storage type."""
     ws = _ws(spark, data_dir, cfg)
     v = matches(ws)
-    picks = v.where(F.col("picked").isNotNull()).select("raw_code", F.explode("picked").alias("pos"))
-    units = I.explode_units(pool(ws))
-    cases = ws.cases().select("sku", F.col("gw_kg").alias("case_gw"), F.col("cbm").alias("case_cbm"),
-                              F.col("pkg").alias("case_pkg"), "final_location")
+    unit = F.explode(F.arrays_zip("picked", "picked_sku", "picked_unit")).alias("_u")
+    picks = v.where(F.col("picked").isNotNull()).select("raw_code", unit).select(
+        "raw_code", F.col("_u.picked").alias("pos"), F.col("_u.picked_sku").alias("sku"), F.col("_u.picked_unit").alias("unit_no"))
     storage = F.create_map(*[F.lit(x) for loc in ws.catalog.locations for x in (loc.display_name, loc.storage_type)])
     vendor = I.vendor_of(I.raw_codes(ws.table("invoice_lines")), cfg).select("raw_code", "vendor_class")
-    j = (picks.join(units, ["raw_code", "pos"])
-         .join(pool(ws).select("raw_code", "sku", F.col("by_code").alias("in_expanded")), ["raw_code", "sku"])
-         .join(cases, "sku").join(vendor, "raw_code"))
+    j = (picks.join(pool(ws), ["raw_code", "sku"]).join(ws.cases().select("sku", "final_location"), "sku")
+         .join(vendor, "raw_code"))
     return j.select(
-        "raw_code", "pos", "sku", "unit_no", "unit_gw", "unit_cbm", "case_gw", "case_cbm", "case_pkg", "in_expanded",
-        "vendor_class", F.coalesce(F.try_element_at(storage, F.col("final_location")), F.lit("Unknown")).alias("storage_type"),
+        "raw_code", "pos", "sku", "unit_no", (F.col("gw_kg") / F.col("pkg")).alias("unit_gw"),
+        (F.col("cbm") / F.col("pkg")).alias("unit_cbm"), F.col("gw_kg").alias("case_gw"), F.col("cbm").alias("case_cbm"),
+        F.col("pkg").alias("case_pkg"), F.col("by_code").alias("in_expanded"), "vendor_class",
+        F.coalesce(F.try_element_at(storage, F.col("final_location")), F.lit("Unknown")).alias("storage_type"),
     )
 
 
@@ -117,8 +118,9 @@ def match_alternatives(spark: SparkSession, data_dir: str, cfg: ReconConfig = DE
     """Three closest unit subsets for every failed code."""
     ws = _ws(spark, data_dir, cfg)
     failed = matches(ws).where((F.col("match_status") != I.PASS) & (F.col("units") > 0)).select("raw_code")
-    rows = _search_in(ws).join(failed, "raw_code", "left_semi")
-    return I.match_alternatives(rows, cfg)
+    targets = I.invoice_targets(ws.table("invoice_lines")).join(failed, "raw_code", "left_semi")
+    first = I.pools_per_code(I.leading_cases(pool(ws), cfg.alt_max_units))
+    return I.match_alternatives(I.search_input(targets, first), cfg)
 
 
 def tolerance_lookup(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -127,6 +129,14 @@ def tolerance_lookup(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFA
     return I.tolerance_lookup(ws.cases(), ws.table("tolerance_rules"), ws.catalog, cfg)
 
 
+def invoice_validation_by_tolerance(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Verdicts within the tolerance of each code's vendor, warehouse and month, beside the flat ones."""
+    ws = _ws(spark, data_dir, cfg)
+    lines = ws.table("invoice_lines")
+    tolerances = I.code_tolerances(lines, ws.table("tolerance_rules"), ws.catalog, cfg)
+    return I.verdicts_by_tolerance(matches(ws), tolerances, I.invoice_targets(lines), I.pools_per_code(pool(ws)), cfg)
+
+
 # ---- code forms -------------------------------------------------------------------
 
 def _all_codes(ws: Workspace) -> DataFrame:
@@ -148,6 +158,11 @@ def code_parts(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -
     return strict.select("strict", *[p[i].alias(f"part{i + 1}") for i in range(5)])
 
 
+def code_number(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """The number part of every strict code without leading zeros, so 0014 and 14 compare equal."""
+    return code_parts(spark, data_dir, cfg).select("strict", "part4", number_expr("part4").alias("number"))
+
+
 def expand_codes(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Full shipment codes named by every invoice code."""
     return I.expanded_codes(I.raw_codes(_ws(spark, data_dir, cfg).table("invoice_lines")))
