@@ -51,6 +51,11 @@ class ReconConfig:
     reversal_grace_hours: int = 24
     max_pre_arrival_days: int = 30
     future_grace_days: int = 7
+    # Case whose journey is shown when none is named.
+    journey_case: str = "HEXU0001-00000000"
+    # Monthly stock balance: gaps in percent of the book stock up to which it is fine, and from which it alerts.
+    balance_ok_pct: int = 5
+    balance_alert_pct: int = 10
     # Search page defaults.
     search_term: str = "port"
     page: int = 2

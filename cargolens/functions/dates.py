@@ -47,9 +47,9 @@ def parse_stock_date(col, default_year: int = 2024) -> Column:
 
 
 def month_of(col) -> Column:
-    """``yyyy-MM`` of a date or a wall-clock timestamp (independent of the session time zone)."""
+    """``yyyy-MM`` of a date or a wall-clock timestamp (independent of the session time zone); null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def ntz_literal(value) -> Column:

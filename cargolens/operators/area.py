@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
-from ..functions import exact, exact_sum, month_of, ntz_literal, round_half_up
+from ..functions import exact, exact_sum, location_key, month_of, ntz_literal, round_half_up
 from ..functions.dates import EXACT
 from ..sources.rules import Catalog
+from .cases import code_of_display_map
 from .movements import sorted_visits, visits_array
 
 
@@ -232,3 +233,31 @@ def occupancy_by_location(cases: DataFrame, catalog: Catalog, cfg: ReconConfig =
     area = F.col("pkgs") * F.lit(cfg.daily_area_per_pkg)
     return occ.select("location", "day", "pkgs", area.alias("area"), daily_rate.alias("daily_rate"),
                       (area * daily_rate).alias("charge"))
+
+
+def storage_bill_check(lines: DataFrame, charges: DataFrame, catalog: Catalog) -> DataFrame:
+    """Invoiced storage per month and warehouse against the ledger's charge, with lines billed twice.
+
+    A line is repeated when it equals one with a smaller ``line_id`` in every
+    other column. Copies are counted in aggregates that combine map-side, so a
+    line repeated very often is not gathered in one task.
+    """
+    unknown = F.lit("UNKNOWN")
+    content = [c for c in lines.columns if c != "line_id"]
+    storage = lines.where(location_key("category") == "storage")
+    copies = storage.groupBy(*content).agg(F.count(F.lit(1)).alias("lines"))
+    month = F.coalesce(month_of("operation_date"), unknown)
+    place = F.coalesce(F.try_element_at(code_of_display_map(catalog), location_key("location")), unknown)
+    n, again = F.col("lines"), F.col("lines") - 1
+    # Narrow operands keep all decimals in the products.
+    amount = F.coalesce(F.col("amount_aed"), F.lit(0.0)).cast("decimal(24,9)")
+    billed = copies.groupBy(month.alias("month"), place.alias("location")).agg(
+        F.sum(n).alias("lines"), F.sum(again).alias("repeated_lines"),
+        exact_sum(amount * n.cast("decimal(12,0)")).alias("billed"), exact_sum(amount * again.cast("decimal(12,0)")).alias("repeated_amount"))
+    expected = charges.where(F.col("location") != "TOTAL").select("month", "location", exact("charge").alias("expected"))
+    zero = F.lit(0)
+    j = billed.join(expected, ["month", "location"], "full_outer")
+    j = j.select("month", "location", *[F.coalesce(c, zero).cast("long").alias(c) for c in ("lines", "repeated_lines")],
+                 *[exact(F.coalesce(c, zero)).alias(c) for c in ("billed", "repeated_amount", "expected")])
+    return j.select("month", "location", "lines", "repeated_lines", *[F.col(c).cast("double").alias(c) for c in (
+        "billed", "repeated_amount", "expected")], (F.col("billed") - F.col("expected")).cast("double").alias("diff"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import SITE_KIND
+from ..config import DEFAULT, SITE_KIND, STORE_KINDS, ReconConfig
 from ..functions import month_of, round_half_up
 from ..sources.rules import Catalog
+from .movements import visits_array
 
 
 def month_spine(months: DataFrame, col: str = "month") -> DataFrame:
@@ -215,7 +216,6 @@ def status_split(cases: DataFrame, catalog: Catalog) -> DataFrame:
     return top.unionByName(tot.select(F.inline(rows)))
 
 
-
 def balance_by_warehouse(monthly: DataFrame, cases: DataFrame, catalog: Catalog, alert_pct: float = 10.0) -> DataFrame:
     """Per warehouse: packages in and out over all months, book stock, cases' current stock, gap and alert.
 
@@ -234,3 +234,45 @@ def balance_by_warehouse(monthly: DataFrame, cases: DataFrame, catalog: Catalog,
     gap_pct = round_half_up(100.0 * gap / F.greatest(book, F.lit(1)), 2)
     return j.select("location", "qty_in", "qty_out", book.alias("book"), "inventory", gap.alias("gap"),
                     gap_pct.alias("gap_pct"), (gap_pct > alert_pct).alias("alert"))
+
+
+def held_changes(cases: DataFrame, catalog: Catalog) -> DataFrame:
+    """Monthly change in packages held per warehouse, by where each case stands at the end of a month.
+
+    A case counts at its latest visit (any kind of location; ties go to the
+    smallest priority number, then list order). Within the case's row only the
+    last visit of each month is kept: it adds the packages there and takes
+    them away when the next one follows.
+    """
+    order = F.transform(visits_array(catalog), lambda v: F.struct(
+        v.ts.alias("ts"), (-v.priority).alias("_p"), (-v.list_ord).alias("_o"), month_of(v.ts).alias("month"),
+        v.location.alias("location"), v.kind.isin(*STORE_KINDS).alias("store")))
+    c = cases.select("qty", F.array_sort(order).alias("v"))
+    c = c.select("qty", F.filter("v", lambda v, i: F.coalesce(F.get("v", i + 1).month != v.month, F.lit(True))).alias("v"))
+    moves = F.transform("v", lambda v, i: F.array(
+        F.struct(v.month.alias("month"), v.location.alias("location"), v.store.alias("store"), F.lit(1).alias("sign")),
+        F.struct(F.get("v", i + 1).month.alias("month"), v.location.alias("location"), v.store.alias("store"), F.lit(-1).alias("sign"))))
+    m = c.select("qty", F.inline(F.flatten(moves))).where(F.col("store") & F.col("month").isNotNull())
+    return m.groupBy("month", "location").agg(F.sum(F.col("qty") * F.col("sign")).cast("long").alias("moved"))
+
+
+def monthly_stock_balance(monthly: DataFrame, cases: DataFrame, catalog: Catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Per month and warehouse: packages in and out so far, book stock, packages held, gap and status.
+
+    ``monthly`` is the warehouse_monthly table. Running sums are over months of
+    one warehouse, after aggregation.
+    """
+    grid = monthly.where((F.col("month") != "Total") & (F.col("location") != "Total")).withColumn("_grid", F.lit(True))
+    zero = F.lit(0)
+    j = grid.join(held_changes(cases, catalog), ["month", "location"], "full_outer")
+    w = Window.partitionBy("location").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {n: F.sum(F.coalesce(c, zero)).over(w).cast("long") for n, c in
+            (("total_in", "qty_in"), ("total_out", "qty_out"), ("held", "moved"))}
+    j = j.withColumns(sums).where(F.col("_grid")).withColumn("book", F.col("total_in") - F.col("total_out"))
+    j = j.withColumn("gap", F.col("held") - F.col("book"))
+    # Whole numbers on both sides, so the limits are exact.
+    off, base = 100 * F.abs("gap"), F.greatest("book", F.lit(1))
+    return j.select(
+        "month", "location", "qty_in", "qty_out", "total_in", "total_out", "book", "held", "gap",
+        round_half_up(off / base, 2).alias("gap_pct"), (100 * F.col("total_out") <= 105 * F.col("total_in")).alias("in_covers_out"),
+        F.when(off <= cfg.balance_ok_pct * base, "OK").when(off >= cfg.balance_alert_pct * base, "ALERT").otherwise("WARN").alias("status"))

@@ -30,20 +30,24 @@ def case_sheet_rows(rows: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
     return rows.where((F.col("row_no") > 1) & ~F.col("sheet_name").isin(*cfg.summary_sheets))
 
 
+def stock_case_rows(rows: DataFrame, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Data rows that name a case, with its cleaned key ``sku``."""
+    r = case_sheet_rows(rows, cfg).withColumn("sku", normalize_sku("col_b"))
+    return r.where(F.col("sku").isNotNull() & ~F.col("sku").isin(*STOCK_JUNK_KEYS))
+
+
 def observations(rows: DataFrame, catalog: Catalog, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Distinct (case, direction, date, location) observations of the case sheets.
 
     Each observation keeps the smallest ``row_id`` among its copies.
     """
-    r = case_sheet_rows(rows, cfg)
-    sku = normalize_sku("col_b")
-    o = r.select(
-        sku.alias("sku"),
+    o = stock_case_rows(rows, cfg).select(
+        "sku",
         F.when(is_outbound_sheet(F.col("sheet_name")), F.lit("OUT")).otherwise(F.lit("IN")).alias("direction"),
         parse_stock_date("col_h", cfg.default_stock_year).alias("obs_date"),
         F.try_element_at(code_of_display_map(catalog), location_key("col_d")).alias("location"),
         "row_id",
-    ).where(F.col("sku").isNotNull() & ~F.col("sku").isin(*STOCK_JUNK_KEYS))
+    )
     return o.groupBy("sku", "direction", "obs_date", "location").agg(F.min("row_id").alias("row_id"))
 
 

@@ -15,7 +15,9 @@ from ..functions import normalize_sku, trim_ws
 from ..operators import cases as C
 from ..operators import hub as H
 from ..operators.common import one_row
+from ..operators.stock import stock_case_rows
 from ..session import work_root
+from ..streaming.scans import case_timeline
 from . import invoices as INV
 from .stock import stock_summary
 from .workspace import Workspace
@@ -27,14 +29,14 @@ RUN_LOG_SCHEMA = StructType([
 ])
 
 
-def hub(ws: Workspace) -> DataFrame:
-    """The hub table, built and written (sorted by sku) once per session."""
+def hub(ws: Workspace, again: bool = False) -> DataFrame:
+    """The last hub table of the session (sorted by sku), built if there is none or ``again`` is set."""
     def build():
         if ws.table("case_manifest").limit(1).count() == 0:
             raise ValueError("case input is empty; the hub cannot be built")
         status = H.invoice_status_by_case(INV.pool(ws), INV.matches(ws))
         return H.build_hub(ws.cases(), stock_summary(ws), status)
-    df = ws.materialize("hub", build, sort_by="sku")
+    df = ws.materialize("hub", build, sort_by="sku", again=again)
     df.createOrReplaceTempView("hub")
     return df
 
@@ -48,10 +50,11 @@ def run_log_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def reconcile(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> tuple:
-    """Build (or reuse) the hub, count keys kept out of it, and append a run-log row."""
+    """Build the hub from the current input files, count keys kept out of it, and append a run-log row."""
     started = time.time()
     ws = Workspace.of(spark, data_dir, cfg)
-    h = hub(ws)
+    ws.refresh()
+    h = hub(ws, again=True)
     ws.materialize("hub_null_keys", lambda: ws.conformed().agg(
         F.count_if(F.col("quarantine_reason").isNotNull()).cast("long").alias("rows_kept_out")))
     records = h.count()
@@ -105,13 +108,13 @@ def hub_incremental_merge(spark: SparkSession, data_dir: str, cfg: ReconConfig =
                           state_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Apply the case-list batches (one per load date) in order to a persistent hub.
 
-    Each batch's result is written as a new snapshot and the applied batch is
-    recorded; a restarted job resumes with the first unapplied batch, and a
+    Each batch's result is written as a new snapshot, its changes are added to
+    the change log (see ``hub_changeset``) and the applied batch is recorded; a restarted job resumes with the first unapplied batch, and a
     re-applied batch leaves the hub unchanged. ``stop_after`` stops after that
     many batches (to exercise resuming).
     """
     ws = Workspace.of(spark, data_dir, cfg)
-    state = state_dir or f"{work_root(spark)}/hub_merge/{_digest(data_dir)}"
+    state = state_dir or merge_state(spark, data_dir)
     conformed = ws.conformed().withColumn("_batch", F.to_date("loaded_at"))
     # Load dates are few (one per delivery day); the list is read back to drive the loop.
     dates = [r[0] for r in conformed.select("_batch").distinct().orderBy("_batch").collect()]
@@ -131,8 +134,10 @@ def hub_incremental_merge(spark: SparkSession, data_dir: str, cfg: ReconConfig =
         merged = H.merge_batch(current, batch, d, content)
         path = f"{state}/snapshots/batch={d.isoformat()}"
         merged.write.mode("overwrite").parquet(path)
+        merged = spark.read.parquet(path)
+        H.batch_changes(current, merged, d, content).write.mode("overwrite").parquet(f"{state}/changes/batch={d.isoformat()}")
         spark.createDataFrame([(d,)], "batch date").write.mode("append").parquet(f"{state}/applied")
-        current = spark.read.parquet(path)
+        current = merged
         done += 1
     if current is None:
         current = H.merge_batch(None, C.load_cases(conformed, ws.catalog).select(*cols).limit(0), None, content)
@@ -140,6 +145,24 @@ def hub_incremental_merge(spark: SparkSession, data_dir: str, cfg: ReconConfig =
                           "sqm", "status_location", "visit_count", "version", "first_loaded", "last_changed")
 
 
+def merge_state(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the incremental hub: snapshots, change log and applied batches."""
+    return f"{work_root(spark)}/incremental_hub/{_digest(data_dir)}"
+
+
+def hub_changeset(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None) -> DataFrame:
+    """What each case-list batch inserted or replaced in the incremental hub, with the changed columns.
+
+    Applies batches that are still open first. A batch's changes lie in its own
+    folder, so a batch that runs again after a failure adds nothing twice.
+    """
+    state = state_dir or merge_state(spark, data_dir)
+    hub_incremental_merge(spark, data_dir, cfg, state_dir=state)
+    if not _applied_batches(spark, state):
+        return spark.createDataFrame([], H.CHANGES)
+    return spark.read.schema(H.CHANGES).parquet(f"{state}/changes").select(*[c.split()[0] for c in H.CHANGES.split(", ")])
+
+
 def _applied_batches(spark: SparkSession, state: str) -> list:
     try:
         return [r[0] for r in spark.read.parquet(f"{state}/applied").collect()]
@@ -162,8 +185,7 @@ def case_export_by_vendor(spark: SparkSession, data_dir: str, cfg: ReconConfig =
     h.drop("vendor").write.mode("overwrite").option("header", True).csv(f"{out}/combined")
     h.drop("vendor").orderBy("row_id").limit(1000).coalesce(1).write.mode("overwrite").option("header", True).csv(
         f"{out}/sample")
-    return spark.read.option("header", True).csv(f"{out}/by_vendor").groupBy(
-        F.col("vendor").cast("string").alias("vendor_code")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    return h.groupBy(F.col("vendor").alias("vendor_code")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 def guarded_join(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
@@ -171,13 +193,15 @@ def guarded_join(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT)
     ws = Workspace.of(spark, data_dir, cfg)
     left = ws.table("case_manifest").select("row_id", normalize_sku("case_no").alias("sku"))
     right = stock_summary(ws).select("sku", F.col("status").alias("stock_status"), "last_seen")
-    usable = F.col("sku").isNotNull() & (F.col("sku") != "")
+    usable = F.coalesce(F.col("sku") != "", F.lit(False))
     # Two numbers, read back once and repeated on every row.
     counts = one_row(
         left.where(usable).agg((F.count(F.lit(1)) - F.countDistinct("sku")).alias("left_dups")),
         right.agg((F.count(F.lit(1)) - F.countDistinct("sku")).alias("right_dups")),
     ).first()
-    j = left.join(right.where(usable), "sku", "left")
+    j = left.where(usable).join(right.where(usable), "sku", "left")
+    # Rows without a key match nothing; in the join they would all go to one task.
+    j = j.unionByName(left.where(~usable), allowMissingColumns=True)
     return j.select("row_id", "sku", "stock_status", "last_seen", F.lit(counts["left_dups"]).cast("long").alias("left_dups"),
                     F.lit(counts["right_dups"]).cast("long").alias("right_dups"))
 
@@ -200,6 +224,33 @@ def source_profile(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAUL
     return cm.select(*cols).unionByName(sp.select(*cols))
 
 
+def case_provenance(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Every case-list and stock-sheet row that names a case, marking the row its values come from."""
+    ws = Workspace.of(spark, data_dir, cfg)
+    return H.case_provenance(ws.conformed(), ws.cases(), stock_case_rows(ws.table("stock_sheet_rows"), cfg))
+
+
+def location_reconciliation(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Where case lists, stock workbooks and scans place each case, and whether they agree."""
+    from .scans import live_case_status
+
+    ws = Workspace.of(spark, data_dir, cfg)
+    return H.location_reconciliation(ws.cases(), stock_summary(ws), live_case_status(spark, data_dir, cfg), ws.catalog)
+
+
+def case_journey(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, sku: str | None = None) -> DataFrame:
+    """The history of one case in time order: its scans, or else its first and last day in stock."""
+    from .scans import events
+
+    ws = Workspace.of(spark, data_dir, cfg)
+    key = spark.range(1).select(normalize_sku(F.lit(sku or cfg.journey_case))).first()[0]
+    scans = events(ws).where(F.col("sku") == key)
+    if not scans.isEmpty():
+        return case_timeline(scans).select("sku", "seq", F.lit("event").alias("source_type"), F.col("scan_ts").alias("ts"),
+                                           "scan_id", "location", "stage")
+    return H.days_in_stock(ws.cases().where(F.col("sku") == key), stock_summary(ws).where(F.col("sku") == key))
+
+
 def register_views(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> list:
     """Register the published tables for ad hoc SQL: ``hub``, ``exceptions_by_sku`` and ``events``."""
     from .analytics import bridge

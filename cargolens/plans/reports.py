@@ -200,3 +200,15 @@ def balance_by_warehouse(spark: SparkSession, data_dir: str, cfg: ReconConfig =
     """Per-warehouse balance of movements against current stock, alerting above a 10% gap."""
     ws = _ws(spark, data_dir, cfg)
     return R.balance_by_warehouse(warehouse_monthly(spark, data_dir, cfg), ws.cases(), ws.catalog)
+
+
+def monthly_stock_balance(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Per month and warehouse: whether packages in, out and held agree, with an alert at ten percent."""
+    ws = _ws(spark, data_dir, cfg)
+    return R.monthly_stock_balance(warehouse_monthly(spark, data_dir, cfg), ws.cases(), ws.catalog, cfg)
+
+
+def storage_bill_check(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
+    """Invoiced storage per month and warehouse against the floor-area ledger, with lines billed twice."""
+    ws = _ws(spark, data_dir, cfg)
+    return A.storage_bill_check(ws.table("invoice_lines"), area_charges(spark, data_dir, cfg), ws.catalog)

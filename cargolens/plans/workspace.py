@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReconConfig
 from ..operators import cases as C
@@ -29,6 +31,7 @@ class Workspace:
         self.data_dir = data_dir.rstrip("/")
         self.cfg = cfg
         self._written: dict = {}
+        self._inputs = None
         ship_package(spark)
 
     @classmethod
@@ -57,6 +60,22 @@ class Workspace:
         params = hashlib.sha1(repr(self.cfg).encode()).hexdigest()[:8]
         return f"{run_folder(self.spark, self.data_dir)}/{params}"
 
+    def input_files(self):
+        """Number and digest of the input files' names, sizes and times. The files are listed, not read."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.parquet").load(self.data_dir))
+        return files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+
+    def refresh(self) -> None:
+        """Forget what was written or read from the inputs if any input file has changed since."""
+        with _LOCK:
+            now = self.input_files()
+            if now != self._inputs:
+                self._written.clear()
+                self.__dict__.pop("catalog", None)
+                self.__dict__.pop("lanes", None)
+            self._inputs = now
+
     # ---- conformed cases ----------------------------------------------------
     def conformed(self) -> DataFrame:
         return C.conform_manifest(self.table("case_manifest"), self.catalog)
@@ -82,18 +101,20 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def materialize(self, name: str, build, sort_by: str | None = None) -> DataFrame:
-        """Write ``build()`` once per session under the work folder and read it back."""
-        path = self.path(name)
+    def materialize(self, name: str, build, sort_by: str | None = None, again: bool = False) -> DataFrame:
+        """Write ``build()`` once per session under the work folder and read it back.
+
+        ``again`` writes it anew. Each writing has its own folder, so results
+        that still read an earlier one stay valid.
+        """
         with _LOCK:
-            if path not in self._written:
+            if self._inputs is None:
+                self._inputs = self.input_files()
+            if again or name not in self._written:
                 df = build()
                 if sort_by:
                     df = df.orderBy(sort_by)
-                df.write.mode("overwrite").parquet(path)
-                self._written[path] = True
-        return self.spark.read.parquet(path)
-
-    def forget(self, name: str) -> None:
-        with _LOCK:
-            self._written.pop(self.path(name), None)
+                path = f"{self.path(name)}/{uuid.uuid4().hex}"
+                df.write.parquet(path)
+                self._written[name] = path
+            return self.spark.read.parquet(self._written[name])
