@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders ("Anna buys 12 kg" and
 "Omar buys 7 lb" share a template). Windows of eight template words are joined
 by hash with those of the benchmark. A benchmark item is found in a document
 if enough of its windows are there and the slots agree: where the item repeats
-a value, the document must repeat its own.
+a value, the document must repeat its own. A document may hold several versions
+of an item, so each place where it occurs is judged on its own.
 
 A name is a capitalised word inside a sentence. Runs like "1,250.5" are one
 number. Windows need four plain words. Items or documents shorter than a
@@ -13,6 +14,7 @@ window match only as a whole. Null and empty texts match nothing.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,6 +30,8 @@ from .shingles import utf8_view, window_hashes, words_of
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
 # Share of an item's windows that must be found, and share of its slots that must agree.
 MIN_COVERAGE, MIN_AGREEMENT = 0.5, 0.75
+# Words added to or missing from one occurrence, as a share of the item's windows; copies of an item lie further apart.
+SHIFT = 0.25
 # Bits of the filter that document windows pass before the join; its size does not grow with the benchmark.
 FILTER_BITS = 24
 
@@ -71,7 +75,8 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return hashes[keep], starts[keep], (number | name | unit)[keep], kept[at]
 
 
-WINDOWS = "id long, window long, at int, in_all int, slots array<string>"
+# "version" tells apart texts that share an id or have none.
+WINDOWS = "id long, version long, window long, at int, in_all int, slots array<string>"
 
 
 def _windows(batches: Iterator[pa.RecordBatch], passing: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -93,10 +98,12 @@ def _windows(batches: Iterator[pa.RecordBatch], passing: np.ndarray | None) -> I
             found = np.flatnonzero(good)
             data, _ = utf8_view(texts)
             values = [[_value(data, int(starts[k])) for k in range(first[i], last[i]) if slot[k]] for i in found]
+            version = {i: zlib.crc32(texts[i].as_buffer()) for i in np.unique(which[found]).tolist()}
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id").take(pa.array(which[found], pa.int64())), pa.array(windows[found].view(np.int64)),
+                part.column("doc_id").take(pa.array(which[found], pa.int64())),
+                pa.array([version[i] for i in which[found].tolist()], pa.int64()), pa.array(windows[found].view(np.int64)),
                 pa.array(place[found].astype(np.int32)), pa.array(np.diff(at)[which[found]].astype(np.int32)),
-                pa.array(values, pa.list_(pa.string()))], names=["id", "window", "at", "in_all", "slots"])
+                pa.array(values, pa.list_(pa.string()))], names=["id", "version", "window", "at", "in_all", "slots"])
 
 
 def _value(data: np.ndarray, start: int) -> str:
@@ -114,13 +121,51 @@ def _filter_of(windows: DataFrame) -> np.ndarray:
     return out
 
 
+def _judged(matches: list[dict], in_all: int) -> tuple[float, float]:
+    """Coverage and agreement of matches that belong together."""
+    pairs = {(s["slots"], s["own"]) for m in matches for s in m["slot"]}
+    return len({m["at"] for m in matches}) / in_all, len({p[0] for p in pairs}) / len(pairs) if pairs else 1.0
+
+
+def best_occurrence(matches: list[dict], in_all: int, min_coverage: float, min_agreement: float) -> tuple[float, float] | None:
+    """Coverage and agreement of the best occurrence of an item in a document, None if there is none.
+
+    Windows of one occurrence lie equally far behind their places in the item,
+    but for a few added or missing words. Parts of an item that other text
+    separates count together if they agree throughout the document.
+    """
+    matches = sorted(matches, key=lambda m: (m["place"] - m["at"], m["at"]))
+    behind = np.array([m["place"] - m["at"] for m in matches])
+    first = np.unique(behind, return_index=True)[1]
+    last = np.searchsorted(behind, behind[first] + int(SHIFT * in_all), "right")
+    best = None
+    for a, b in [(0, len(matches)), *zip(first.tolist(), last.tolist())]:
+        if b - a >= min_coverage * in_all:
+            found = _judged(matches[a:b], in_all)
+            if found[0] >= min_coverage and found[1] >= min_agreement and (best is None or found > best):
+                best = found
+                if best == (1.0, 1.0):
+                    break
+    return best
+
+
+def _judge(batches: Iterator[pa.RecordBatch], min_coverage: float, min_agreement: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [best_occurrence(m.as_py(), n.as_py(), min_coverage, min_agreement)
+                 for m, n in zip(batch.column("matches"), batch.column("in_all"))]
+        kept = batch.select(["doc_id", "item_id"]).filter(pa.array([f is not None for f in found], pa.bool_()))
+        scores = [pa.array([f[i] for f in found if f], pa.float64()) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*kept.columns, *scores], names=["doc_id", "item_id", "coverage", "agreement"])
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", min_coverage: float = MIN_COVERAGE,
                          min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """Pairs of document and benchmark item found in it: ``doc_id, item_id, coverage, agreement``.
 
-    ``agreement`` is 1.0 if every slot value of the item has one counterpart in
-    the document throughout, lower if values were put together at random.
+    Both figures are those of the best occurrence. ``agreement`` is 1.0 if every
+    slot value of the item has one counterpart throughout the occurrence, lower
+    if values were put together at random.
     """
     schema = WINDOWS
     items = texts_of(benchmark, item_col, item_text_col).mapInArrow(partial(_windows, passing=None), schema)
@@ -129,15 +174,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _windows(batches, passing.value)
 
-    found = texts_of(docs, id_col, text_col).mapInArrow(run, schema).select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("own"))
-    items = items.select(F.col("id").alias("item_id"), "window", "at", "in_all", "slots").dropDuplicates(["item_id", "window"])
-    pairs = found.join(items, "window").select("doc_id", "item_id", "at", "in_all", F.arrays_zip("slots", "own").alias("slot"))
-    seen = pairs.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("at").alias("n"), F.first("in_all").alias("in_all"), F.array_distinct(F.flatten(F.collect_set("slot"))).alias("slot"))
-    values = F.size(F.array_distinct(F.transform("slot", lambda s: s["slots"])))
-    agreement = F.when(F.size("slot") > 0, values / F.size("slot")).otherwise(F.lit(1.0))
-    return (seen.select("doc_id", "item_id", (F.col("n") / F.col("in_all")).alias("coverage"), agreement.alias("agreement"))
-            .where((F.col("coverage") >= min_coverage) & (F.col("agreement") >= min_agreement)))
+    found = texts_of(docs, id_col, text_col).mapInArrow(run, schema).select(
+        F.col("id").alias("doc_id"), F.col("version").alias("doc_version"), "window", F.col("at").alias("place"), F.col("slots").alias("own"))
+    items = items.withColumnRenamed("id", "item_id").dropDuplicates(["item_id", "version", "window"])
+    match = F.struct("place", "at", F.arrays_zip("slots", "own").alias("slot"))
+    seen = (found.join(items, "window").groupBy("doc_id", "doc_version", "item_id", "version", "in_all")
+            .agg(F.collect_list(match).alias("matches")).where(F.size("matches") >= min_coverage * F.col("in_all")))
+    judge = partial(_judge, min_coverage=min_coverage, min_agreement=min_agreement)
+    return (seen.select("doc_id", "item_id", "in_all", "matches")
+            .mapInArrow(judge, "doc_id long, item_id long, coverage double, agreement double")
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "agreement")).alias("best")).select("doc_id", "item_id", "best.*"))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -86,6 +86,20 @@ def test_questions_with_other_numbers_and_names(spark):
     assert dc.find_benchmark_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def items_found(spark, texts, items):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in dc.find_benchmark_items(documents(spark, texts), benchmark).collect()}
+
+
+def test_several_versions_of_a_question_in_one_text(spark):
+    filler = words(random.Random(4), 60)
+    changed = QUESTION.replace("12", "250").replace("Anna", "Omar").replace(" 3 ", " 4.5 ")
+    longer = [q.replace("by noon", "in all by noon") for q in (changed, changed.replace("250", "70").replace("Omar", "Lena"))]
+    split = QUESTION.replace("each and", f"each {filler} and")
+    texts = [f"{QUESTION} {filler}. {changed}", f"{QUESTION} {changed}", f"{filler}. {longer[0]} {longer[1]}", split]
+    assert items_found(spark, texts, [QUESTION]) == {(0, 0), (1, 0), (2, 0), (3, 0)}
+
+
 @pytest.mark.parametrize("line, name", [
     ("Released under the MIT License.", "MIT"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
     ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
