@@ -7,7 +7,9 @@ if enough of its windows are there and the slots agree: where the item repeats
 a value, the document must repeat its own. A document may hold several versions
 of an item, so each place where it occurs is judged on its own.
 
-A name is a capitalised word inside a sentence. Runs like "1,250.5" are one
+Whether the capitalised word that opens a sentence is a name cannot be seen, so
+every text is read twice: once names are the capitalised words inside sentences,
+once all capitalised words but common ones. Either may find an item. Runs like "1,250.5" are one
 number. Windows need four plain words. Items or documents shorter than a
 window match only as a whole. Null and empty texts match nothing.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_corpus_table, texts_of
-from .shingles import utf8_view, window_hashes, words_of
+from .shingles import mixed, utf8_view, window_hashes, words_of
 
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
 # Share of an item's windows that must be found, and share of its slots that must agree.
@@ -37,8 +40,21 @@ FILTER_BITS = 24
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l gal s sec min h hr hrs hours minutes seconds days weeks months "
          "years percent pct usd eur gbp dollars euros cents km2 m2 m3 kmh mph kw kwh w v mb gb tb").split()
-_UNITS = np.sort(words_of(np.frombuffer(" ".join(UNITS).encode(), np.uint8), np.array([0, len(" ".join(UNITS))]))[0])
+COMMON = ("a an the this that these those he she it we you they his her its our your their there here what which who whose whom "
+          "when where why how if in on at by for from of to with without after before during between as and or but so then than "
+          "is are was were do does did has have had can could should would not no each every all some any both one two three "
+          "find compute calculate given suppose let solve show prove explain").split()
+
+
+def _hashes_of(words: list[str]) -> np.ndarray:
+    text = " ".join(words).encode()
+    return np.sort(words_of(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0])
+
+
+_UNITS, _COMMON = _hashes_of(UNITS), _hashes_of(COMMON)
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 13, 17))
+# Windows of different readings never match.
+_SALTS = mixed(np.arange(WINDOW_WORDS + 2, dtype=np.uint64))
 _DIGIT = np.array([48 <= b < 58 for b in range(256)])
 _UPPER = np.array([65 <= b < 91 for b in range(256)])
 _LOWER = np.array([97 <= b < 123 or b >= 128 for b in range(256)])
@@ -50,13 +66,23 @@ def _previous(values: np.ndarray, fill: bool) -> np.ndarray:
     return np.concatenate([[fill], values[:-1]]) if len(values) else values
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template word hashes, first byte of each, whether it is a slot, and each text's offset into them."""
+class Reading(NamedTuple):
+    """Words of a column of texts with placeholders for slots."""
+
+    hashes: np.ndarray
+    starts: np.ndarray  # first byte of each word
+    slot: np.ndarray
+    lone: np.ndarray  # names that open a sentence and occur once in their text: nothing to agree with
+    rows: np.ndarray  # each text's offset into the words
+
+
+def readings(texts: pa.Array) -> list[Reading]:
+    """The texts with names inside sentences only, and with all capitalised words but common ones as names."""
     data, rows = utf8_view(texts)
     lower, _ = utf8_view(pc.ascii_lower(pc.fill_null(texts, "")))
     hashes, starts, at = words_of(lower, rows)
     if not len(hashes):
-        return hashes, starts, np.zeros(0, bool), at
+        return [Reading(hashes, starts, np.zeros(0, bool), np.zeros(0, bool), at)] * 2
     opens = np.zeros(len(hashes) + 1, bool)
     opens[at[:-1]] = True
     opens = opens[:-1]
@@ -65,45 +91,63 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     # The last byte before a word that is no space tells whether a sentence begins.
     solid = np.maximum.accumulate(np.where(_SPACE[data], 0, np.arange(len(data))))
     begins = opens | _SENTENCE_END[data[solid[np.maximum(starts - 1, 0)]]]
-    name = _UPPER[data[starts]] & _LOWER[padded[starts + 1]] & ~begins
+    capital = _UPPER[data[starts]] & _LOWER[padded[starts + 1]]
+    rare = capital.copy()
+    rare[capital] = ~np.isin(hashes[capital], _COMMON)
     unit = _previous(number, False) & ~opens & np.isin(hashes, _UNITS)
-    hashes = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, hashes)))
     # "1,250.5" is one number: later groups of digits right behind a dot or comma are left out.
     joined = number & _previous(number, False) & ~opens & np.isin(data[np.maximum(starts - 1, 0)], [44, 46]) & _DIGIT[data[np.maximum(starts - 2, 0)]]
     keep = ~joined
-    kept = np.concatenate([[0], np.cumsum(keep)])
-    return hashes[keep], starts[keep], (number | name | unit)[keep], kept[at]
+    kept = np.concatenate([[0], np.cumsum(keep)])[at]
+    names = np.flatnonzero(rare)
+    text = np.searchsorted(at, names, "right").astype(np.uint64)
+    _, which, uses = np.unique(hashes[names] ^ mixed(text), return_inverse=True, return_counts=True)
+    lone = np.zeros(len(hashes), bool)
+    lone[names] = begins[names] & (uses[which] == 1)
+    out = []
+    for name, free in ((capital & ~begins, np.zeros(len(hashes), bool)), (rare, lone)):
+        words = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, hashes)))
+        out.append(Reading(words[keep], starts[keep], (number | name | unit)[keep], free[keep], kept))
+    return out
 
 
 # "version" tells apart texts that share an id or have none.
-WINDOWS = "id long, version long, window long, at int, in_all int, slots array<string>"
+WINDOWS = "id long, version long, reading int, window long, at int, in_all int, slots array<string>"
 
 
 def _windows(batches: Iterator[pa.RecordBatch], passing: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for b in range(0, batch.num_rows, 2000):
             part = batch.slice(b, 2000)
-            texts = pc.fill_null(part.column("text"), "")
-            hashes, starts, slot, rows = templates(texts)
-            windows, at = window_hashes(hashes, rows, WINDOW_WORDS)
-            which = np.repeat(np.arange(len(texts)), np.diff(at))
-            place = np.arange(len(windows)) - at[which]
-            first = rows[which] + place
-            last = np.minimum(first + WINDOW_WORDS, rows[which + 1]) if len(which) else first
-            slots = np.concatenate([[0], np.cumsum(slot)])
-            plain = (last - first) - (slots[last] - slots[first])
-            good = plain >= np.minimum(PLAIN_WORDS, last - first)
-            if passing is not None:
-                good &= passing[(windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-            found = np.flatnonzero(good)
-            data, _ = utf8_view(texts)
-            values = [[_value(data, int(starts[k])) for k in range(first[i], last[i]) if slot[k]] for i in found]
-            version = {i: zlib.crc32(texts[i].as_buffer()) for i in np.unique(which[found]).tolist()}
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id").take(pa.array(which[found], pa.int64())),
-                pa.array([version[i] for i in which[found].tolist()], pa.int64()), pa.array(windows[found].view(np.int64)),
-                pa.array(place[found].astype(np.int32)), pa.array(np.diff(at)[which[found]].astype(np.int32)),
-                pa.array(values, pa.list_(pa.string()))], names=["id", "version", "window", "at", "in_all", "slots"])
+            for kind, reading in enumerate(readings(part.column("text"))):
+                yield _windows_of(part, kind, reading, passing)
+
+
+def _windows_of(part: pa.RecordBatch, kind: int, reading: Reading, passing: np.ndarray | None) -> pa.RecordBatch:
+    texts = pc.fill_null(part.column("text"), "")
+    hashes, starts, slot, lone, rows = reading
+    windows, at = window_hashes(hashes, rows, WINDOW_WORDS)
+    windows ^= _SALTS[kind]
+    which = np.repeat(np.arange(len(texts)), np.diff(at))
+    place = np.arange(len(windows)) - at[which]
+    first = rows[which] + place
+    last = np.minimum(first + WINDOW_WORDS, rows[which + 1]) if len(which) else first
+    slots = np.concatenate([[0], np.cumsum(slot)])
+    plain = (last - first) - (slots[last] - slots[first])
+    good = plain >= np.minimum(PLAIN_WORDS, last - first)
+    if passing is not None:
+        good &= passing[(windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+    found = np.flatnonzero(good)
+    data, _ = utf8_view(texts)
+    free = lone if passing is None else np.zeros(len(lone), bool)
+    values = [[None if free[k] else _value(data, int(starts[k])) for k in range(first[i], last[i]) if slot[k]] for i in found]
+    version = {i: zlib.crc32(texts[i].as_buffer()) for i in np.unique(which[found]).tolist()}
+    return pa.RecordBatch.from_arrays([
+        part.column("doc_id").take(pa.array(which[found], pa.int64())),
+        pa.array([version[i] for i in which[found].tolist()], pa.int64()), pa.array(np.full(len(found), kind, np.int32)),
+        pa.array(windows[found].view(np.int64)), pa.array(place[found].astype(np.int32)),
+        pa.array(np.diff(at)[which[found]].astype(np.int32)), pa.array(values, pa.list_(pa.string()))],
+        names=["id", "version", "reading", "window", "at", "in_all", "slots"])
 
 
 def _value(data: np.ndarray, start: int) -> str:
@@ -123,7 +167,7 @@ def _filter_of(windows: DataFrame) -> np.ndarray:
 
 def _judged(matches: list[dict], in_all: int) -> tuple[float, float]:
     """Coverage and agreement of matches that belong together."""
-    pairs = {(s["slots"], s["own"]) for m in matches for s in m["slot"]}
+    pairs = {(s["slots"], s["own"]) for m in matches for s in m["slot"] if s["slots"] is not None}
     return len({m["at"] for m in matches}) / in_all, len({p[0] for p in pairs}) / len(pairs) if pairs else 1.0
 
 
@@ -178,7 +222,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         F.col("id").alias("doc_id"), F.col("version").alias("doc_version"), "window", F.col("at").alias("place"), F.col("slots").alias("own"))
     items = items.withColumnRenamed("id", "item_id").dropDuplicates(["item_id", "version", "window"])
     match = F.struct("place", "at", F.arrays_zip("slots", "own").alias("slot"))
-    seen = (found.join(items, "window").groupBy("doc_id", "doc_version", "item_id", "version", "in_all")
+    seen = (found.join(items, "window").groupBy("doc_id", "doc_version", "item_id", "version", "reading", "in_all")
             .agg(F.collect_list(match).alias("matches")).where(F.size("matches") >= min_coverage * F.col("in_all")))
     judge = partial(_judge, min_coverage=min_coverage, min_agreement=min_agreement)
     return (seen.select("doc_id", "item_id", "in_all", "matches")

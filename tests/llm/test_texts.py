@@ -100,6 +100,16 @@ def test_several_versions_of_a_question_in_one_text(spark):
     assert items_found(spark, texts, [QUESTION]) == {(0, 0), (1, 0), (2, 0), (3, 0)}
 
 
+def test_names_that_open_sentences(spark):
+    question = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    filler = words(random.Random(4), 60)
+    texts = [f"{filler}. {question.replace('Tom', 'Lena')} {filler}", f"{filler} {question.replace('Tom', 'Omar').replace('5', '8')}",
+             "Lena has 5 apples. Omar buys 3 more. How many apples does Anna have?"]
+    assert items_found(spark, texts, [question]) == {(0, 0), (1, 0)}
+    opener = "Apples cost 3 dollars at the market near the old town hall today"
+    assert items_found(spark, [f"{filler} {opener.lower()} {filler}"], [opener]) == {(0, 0)}
+
+
 @pytest.mark.parametrize("line, name", [
     ("Released under the MIT License.", "MIT"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
     ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
