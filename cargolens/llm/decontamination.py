@@ -9,9 +9,13 @@ of an item, so each place where it occurs is judged on its own.
 
 Whether the capitalised word that opens a sentence is a name cannot be seen, so
 every text is read twice: once names are the capitalised words inside sentences,
-once all capitalised words but common ones. Either may find an item. Runs like "1,250.5" are one
-number. Windows need four plain words. Items or documents shorter than a
-window match only as a whole. Null and empty texts match nothing.
+once all capitalised words but common ones. Either may find an item. Runs like
+"1,250.5" are one number. Windows need four plain words.
+
+Items that are shorter than a window, or hold too few plain words for it, are
+searched word for word with their own numbers and names. Items of one or two
+words say too little to be found inside a text: they match only as a whole.
+Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -27,10 +31,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_corpus_table, texts_of
+from .common import read_corpus_table, texts_of, written
 from .shingles import mixed, utf8_view, window_hashes, words_of
 
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
+# Items with a smaller share of windows that have enough plain words are searched word for word.
+MIN_SEARCHABLE = 0.25
+# Fewest words of an item that are looked for inside longer texts.
+SHORTEST = 3
 # Share of an item's windows that must be found, and share of its slots that must agree.
 MIN_COVERAGE, MIN_AGREEMENT = 0.5, 0.75
 # Words added to or missing from one occurrence, as a share of the item's windows; copies of an item lie further apart.
@@ -53,7 +61,8 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 
 _UNITS, _COMMON = _hashes_of(UNITS), _hashes_of(COMMON)
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 13, 17))
-# Windows of different readings never match.
+# Kinds of windows: 0 and 1 are those of the two readings with placeholders, n + 1 those of n words as written.
+# Windows of different kinds never match.
 _SALTS = mixed(np.arange(WINDOW_WORDS + 2, dtype=np.uint64))
 _DIGIT = np.array([48 <= b < 58 for b in range(256)])
 _UPPER = np.array([65 <= b < 91 for b in range(256)])
@@ -77,12 +86,12 @@ class Reading(NamedTuple):
 
 
 def readings(texts: pa.Array) -> list[Reading]:
-    """The texts with names inside sentences only, and with all capitalised words but common ones as names."""
+    """The texts with names inside sentences only, with all capitalised words but common ones as names, and as written."""
     data, rows = utf8_view(texts)
     lower, _ = utf8_view(pc.ascii_lower(pc.fill_null(texts, "")))
     hashes, starts, at = words_of(lower, rows)
     if not len(hashes):
-        return [Reading(hashes, starts, np.zeros(0, bool), np.zeros(0, bool), at)] * 2
+        return [Reading(hashes, starts, np.zeros(0, bool), np.zeros(0, bool), at)] * 3
     opens = np.zeros(len(hashes) + 1, bool)
     opens[at[:-1]] = True
     opens = opens[:-1]
@@ -108,46 +117,92 @@ def readings(texts: pa.Array) -> list[Reading]:
     for name, free in ((capital & ~begins, np.zeros(len(hashes), bool)), (rare, lone)):
         words = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, hashes)))
         out.append(Reading(words[keep], starts[keep], (number | name | unit)[keep], free[keep], kept))
-    return out
+    none = np.zeros(len(hashes), bool)
+    return [*out, Reading(hashes, starts, none, none, at)]
 
 
 # "version" tells apart texts that share an id or have none.
-WINDOWS = "id long, version long, reading int, window long, at int, in_all int, slots array<string>"
+WINDOWS = "id long, version long, kind int, window long, at int, in_all int, slots array<string>"
 
 
-def _windows(batches: Iterator[pa.RecordBatch], passing: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for b in range(0, batch.num_rows, 2000):
-            part = batch.slice(b, 2000)
-            for kind, reading in enumerate(readings(part.column("text"))):
-                yield _windows_of(part, kind, reading, passing)
+class Windows(NamedTuple):
+    """Windows of one kind of a column of texts."""
+
+    kind: int
+    reading: Reading
+    hashes: np.ndarray
+    text: np.ndarray
+    place: np.ndarray
+    first: np.ndarray  # first word of each window, and the word behind its last one
+    last: np.ndarray
+    searchable: np.ndarray
+
+
+def _windows_of(by_reading: list[Reading], kind: int) -> Windows:
+    reading, words = by_reading[min(kind, 2)], WINDOW_WORDS if kind < 2 else kind - 1
+    hashes, at = window_hashes(reading.hashes, reading.rows, words)
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    place = np.arange(len(hashes)) - at[text]
+    first = reading.rows[text] + place
+    last = np.minimum(first + words, reading.rows[text + 1])
+    slots = np.concatenate([[0], np.cumsum(reading.slot)])
+    plain = (last - first) - (slots[last] - slots[first])
+    return Windows(kind, reading, hashes ^ _SALTS[kind], text, place, first, last, plain >= np.minimum(PLAIN_WORDS, last - first))
 
 
-def _windows_of(part: pa.RecordBatch, kind: int, reading: Reading, passing: np.ndarray | None) -> pa.RecordBatch:
+def _rows(part: pa.RecordBatch, w: Windows, found: np.ndarray, lone: np.ndarray, in_all: np.ndarray) -> pa.RecordBatch:
+    """The windows numbered ``found``; values of ``lone`` slots are null."""
     texts = pc.fill_null(part.column("text"), "")
-    hashes, starts, slot, lone, rows = reading
-    windows, at = window_hashes(hashes, rows, WINDOW_WORDS)
-    windows ^= _SALTS[kind]
-    which = np.repeat(np.arange(len(texts)), np.diff(at))
-    place = np.arange(len(windows)) - at[which]
-    first = rows[which] + place
-    last = np.minimum(first + WINDOW_WORDS, rows[which + 1]) if len(which) else first
-    slots = np.concatenate([[0], np.cumsum(slot)])
-    plain = (last - first) - (slots[last] - slots[first])
-    good = plain >= np.minimum(PLAIN_WORDS, last - first)
-    if passing is not None:
-        good &= passing[(windows >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-    found = np.flatnonzero(good)
     data, _ = utf8_view(texts)
-    free = lone if passing is None else np.zeros(len(lone), bool)
-    values = [[None if free[k] else _value(data, int(starts[k])) for k in range(first[i], last[i]) if slot[k]] for i in found]
-    version = {i: zlib.crc32(texts[i].as_buffer()) for i in np.unique(which[found]).tolist()}
+    _, starts, slot, _, _ = w.reading
+    values = [[None if lone[k] else _value(data, int(starts[k])) for k in range(w.first[i], w.last[i]) if slot[k]] for i in found]
+    text = w.text[found]
+    version = {i: zlib.crc32(texts[i].as_buffer()) for i in np.unique(text).tolist()}
     return pa.RecordBatch.from_arrays([
-        part.column("doc_id").take(pa.array(which[found], pa.int64())),
-        pa.array([version[i] for i in which[found].tolist()], pa.int64()), pa.array(np.full(len(found), kind, np.int32)),
-        pa.array(windows[found].view(np.int64)), pa.array(place[found].astype(np.int32)),
-        pa.array(np.diff(at)[which[found]].astype(np.int32)), pa.array(values, pa.list_(pa.string()))],
-        names=["id", "version", "reading", "window", "at", "in_all", "slots"])
+        part.column("doc_id").take(pa.array(text, pa.int64())), pa.array([version[i] for i in text.tolist()], pa.int64()),
+        pa.array(np.full(len(found), w.kind, np.int32)), pa.array(w.hashes[found].view(np.int64)),
+        pa.array(w.place[found].astype(np.int32)), pa.array(in_all[text].astype(np.int32)), pa.array(values, pa.list_(pa.string()))],
+        names=["id", "version", "kind", "window", "at", "in_all", "slots"])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for b in range(0, batch.num_rows, 2000):
+            yield batch.slice(b, 2000)
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows by which each item is searched, each once, with their number in the item."""
+    for part in _parts(batches):
+        by_reading = readings(part.column("text"))
+        n = part.num_rows
+        words = np.diff(by_reading[2].rows)
+        as_written = np.diff(by_reading[0].rows) < WINDOW_WORDS
+        for kind in (0, 1, *range(SHORTEST + 1, WINDOW_WORDS + 2)):
+            w = _windows_of(by_reading, kind)
+            order = np.lexsort((w.place, w.hashes, w.text))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(w.text[order]) != 0) | (w.hashes[order][1:] != w.hashes[order][:-1])
+            distinct = order[new]
+            found = distinct[w.searchable[distinct]]
+            in_all = np.bincount(w.text[found], minlength=n)
+            if kind < 2:
+                wanted = in_all >= MIN_SEARCHABLE * np.bincount(w.text[distinct], minlength=n)
+                if kind == 0:
+                    as_written |= ~wanted
+            else:
+                wanted = as_written & (np.minimum(words, WINDOW_WORDS) == kind - 1)
+            yield _rows(part, w, found[wanted[w.text[found]]], w.reading.lone, in_all)
+
+
+def _document_windows(batches: Iterator[pa.RecordBatch], kinds: list[int], passing: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows of documents that may be among those of the items."""
+    for part in _parts(batches):
+        by_reading = readings(part.column("text"))
+        for kind in kinds:
+            w = _windows_of(by_reading, kind)
+            found = np.flatnonzero(w.searchable & passing[(w.hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            yield _rows(part, w, found, np.zeros(len(w.reading.slot), bool), np.zeros(part.num_rows, np.int32))
 
 
 def _value(data: np.ndarray, start: int) -> str:
@@ -211,18 +266,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     slot value of the item has one counterpart throughout the occurrence, lower
     if values were put together at random.
     """
-    schema = WINDOWS
-    items = texts_of(benchmark, item_col, item_text_col).mapInArrow(partial(_windows, passing=None), schema)
+    items = written(texts_of(benchmark, item_col, item_text_col).mapInArrow(_item_windows, WINDOWS), "benchmark-windows")
+    kinds = sorted(r.kind for r in items.select("kind").distinct().collect())
     passing = docs.sparkSession.sparkContext.broadcast(_filter_of(items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _windows(batches, passing.value)
+        return _document_windows(batches, kinds, passing.value)
 
-    found = texts_of(docs, id_col, text_col).mapInArrow(run, schema).select(
+    found = texts_of(docs, id_col, text_col).mapInArrow(run, WINDOWS).select(
         F.col("id").alias("doc_id"), F.col("version").alias("doc_version"), "window", F.col("at").alias("place"), F.col("slots").alias("own"))
     items = items.withColumnRenamed("id", "item_id").dropDuplicates(["item_id", "version", "window"])
     match = F.struct("place", "at", F.arrays_zip("slots", "own").alias("slot"))
-    seen = (found.join(items, "window").groupBy("doc_id", "doc_version", "item_id", "version", "reading", "in_all")
+    seen = (found.join(items, "window").groupBy("doc_id", "doc_version", "item_id", "version", "kind", "in_all")
             .agg(F.collect_list(match).alias("matches")).where(F.size("matches") >= min_coverage * F.col("in_all")))
     judge = partial(_judge, min_coverage=min_coverage, min_agreement=min_agreement)
     return (seen.select("doc_id", "item_id", "in_all", "matches")

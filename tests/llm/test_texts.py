@@ -110,6 +110,15 @@ def test_names_that_open_sentences(spark):
     assert items_found(spark, [f"{filler} {opener.lower()} {filler}"], [opener]) == {(0, 0)}
 
 
+def test_short_questions_and_questions_full_of_numbers(spark):
+    filler = words(random.Random(4), 60)
+    sums = "Compute 12 + 7 - 3 * 4 + 18 / 6 - 5 * 2 + 44 - 9 and then 31 - 8 + 6 * 3"
+    short = "What is 7 times 8?"
+    repeated = "Say 1 2 3 4 5 6 7 8 and clap your hands now. " * 3
+    texts = [f"{filler} {q} {filler}" for q in (sums, short, repeated, sums.replace("1", "2"), short.replace("8", "9"), "word")]
+    assert items_found(spark, texts, [sums, short, repeated, "word"]) == {(0, 0), (1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("line, name", [
     ("Released under the MIT License.", "MIT"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
     ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
