@@ -1,41 +1,74 @@
 """License notices in texts, by conditional compression.
 
-A block of lines that speaks of licensing is compressed on its own and again
-with each license template as a raw dictionary. The template that saves the
-most knows the wording best. The best few are then compared word by word, and
-the winner counts if hardly any word of the block differs.
-
-Null and empty texts hold no block. A document gives one row per block found.
+The words around each mention of licensing, across line ends, are compressed on
+their own and again with each license template as a raw dictionary. The
+templates that save the most, and those of licenses named there, are compared
+word by word. A notice is the stretch of words that agrees best with a template.
+It may stand inside other text, but must name its license or be long enough to
+be the license's own wording.
+
+Null and empty texts hold no notice. A document gives one row per notice found.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from .common import read_corpus_table, texts_of
-from .license_templates import TEMPLATES
+from .license_templates import NAMES, TEMPLATES
 
-# Templates compared word by word, and the largest share of a block's words that may differ.
+# Templates compared word by word, and the largest share of a notice's words that may differ.
 COMPARED, MAX_DIFFERENCE = 3, 0.15
-# Longest run of lines taken as one block, in characters; longer runs are cut at line ends into several.
-BLOCK_CHARS = 4_000
+# Words of a notice that does not name its license, at least.
+WORDING = 10
+# Words looked at on either side of a mention, and words of a stretch from which it is cut between two mentions.
+AROUND, STRETCH = 120, 700
 
-TRIGGERS = r"(?i)licen[sc]|copyright|permission is hereby|redistribution and use|public domain|without warrant|spdx"
+TRIGGERS = (r"(?i)licen[sc]|copyright|permission is hereby|permission to use|redistribution and use|public domain|without\s+(any\s+)?warrant|spdx"
+            r"|\b[al]?gpl|creative commons|\bcc0\b|\bcc[ -]by\b")
 _TRIGGERS = re.compile(TRIGGERS)
 _WORDS = re.compile(r"[\w.+-]*\w")
+_CLOSING = re.compile(r"[^\w\s]*")
 
 BLOCKS = "doc_id long, block int, license string, saved double, differing_words int, words int, text string"
 
 
+class Notice(NamedTuple):
+    license: str
+    saved: float
+    differing_words: int
+    words: int
+    start: int
+    end: int
+
+
+def _agreeing(same: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Disjoint stretches in which at most MAX_DIFFERENCE of the words differ, those with most agreement first in their part."""
+    parts = [(0, len(same))]
+    gain = np.concatenate([[0], np.cumsum(np.where(same, 1.0, 1 - 1 / MAX_DIFFERENCE))])
+    while parts:
+        a, b = parts.pop()
+        if not same[a:b].any():
+            continue
+        here = gain[a:b + 1]
+        end = int((here - np.minimum.accumulate(here)).argmax())
+        start = end - int(here[:end + 1][::-1].argmin())
+        yield a + start, a + end
+        parts += [(a, a + start), (a + end, b)]
+
+
 class LicenseMatcher:
-    """Compares blocks with templates; one per worker process and set of templates."""
+    """Compares texts with templates; one per worker process and set of templates."""
 
     def __init__(self, templates: dict[str, str]):
         import zstandard as zstd
@@ -54,38 +87,73 @@ class LicenseMatcher:
     def _bytes(text: str) -> bytes:
         return " ".join(text.lower().split()).encode()
 
-    def best(self, block: str) -> tuple[str, float, int, int] | None:
-        """License, share of bytes saved, differing words and words of a block, or None without a close template."""
-        data = self._bytes(block)
-        alone = len(self.plain.compress(data))
-        saved = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.known.items()), reverse=True)
-        words = _WORDS.findall(block.lower())
+    def _saved(self, text: str, name: str) -> float:
+        data = self._bytes(text)
+        return 1 - len(self.known[name].compress(data)) / len(self.plain.compress(data))
+
+    def best(self, text: str) -> Notice | None:
+        """The notice in ``text`` that agrees with a template in most words, None without one."""
+        spans = [m.span() for m in _WORDS.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        saved = sorted(self.known, key=lambda name: (-self._saved(text, name), name))
+        flat = " ".join(words)
+        named = [name for name in saved[COMPARED:] if name in NAMES and re.search(NAMES[name], flat)]
         ranked = []
-        for share, name in saved[:COMPARED]:
-            same = sum(m.size for m in SequenceMatcher(None, self.words[name], words, autojunk=False).get_matching_blocks())
-            ranked.append((len(words) - same, -share, name))
-        differing, share, name = min(ranked)
-        return (name, -share, differing, len(words)) if words and differing <= MAX_DIFFERENCE * len(words) else None
+        for name in saved[:COMPARED] + named:
+            place = np.full(len(words), -1)  # of each word in the template
+            for m in SequenceMatcher(None, self.words[name], words, autojunk=False).get_matching_blocks():
+                place[m.b:m.b + m.size] = np.arange(m.a, m.a + m.size)
+            same = place >= 0
+            for a, b in _agreeing(same):
+                stretch = " ".join(words[a:b])
+                if b - a >= WORDING or (b - a > 1 and name in NAMES and re.search(NAMES[name], stretch) and _TRIGGERS.search(stretch)):
+                    differing = int((~same[a:b]).sum())
+                    # Of licenses that hold the same words, the one with the fewest others in between.
+                    others = int(place[b - 1] - place[a]) - (b - a)
+                    ranked.append((differing / MAX_DIFFERENCE - (b - a), others, name, differing, a, b))
+        if not ranked:
+            return None
+        _, _, name, differing, a, b = min(ranked)
+        start = spans[a][0]
+        end = _CLOSING.match(text, spans[b - 1][1]).end()
+        return Notice(name, self._saved(text[start:end], name), differing, b - a, start, end)
+
+    def notices(self, text: str) -> list[Notice]:
+        """All notices of a text in their order."""
+        found = []
+        parts = stretches(text)
+        while parts:
+            a, b = parts.pop()
+            one = self.best(text[a:b]) if _TRIGGERS.search(text, a, b) else None
+            if one:
+                found.append(one._replace(start=a + one.start, end=a + one.end))
+                parts += [(a, a + one.start), (a + one.end, b)]
+        return sorted(found, key=lambda n: n.start)
+
+
+def stretches(text: str) -> list[tuple[int, int]]:
+    """Parts of a text around its mentions of licensing; long ones are cut halfway between two mentions."""
+    spans = [m.span() for m in _WORDS.finditer(text)]
+    starts = [a for a, _ in spans]
+    out: list[list[int]] = []
+    last = 0
+    for m in _TRIGGERS.finditer(text):
+        at = max(0, bisect_right(starts, m.start()) - 1)
+        low, high = max(0, at - AROUND), min(len(spans), at + AROUND)
+        if out and low <= out[-1][1]:
+            if high - out[-1][0] <= STRETCH:
+                out[-1][1] = high
+                last = at
+                continue
+            low = out[-1][1] = (last + at + 1) // 2
+        out.append([low, high])
+        last = at
+    return [(starts[a], starts[b] if b < len(starts) else len(text)) for a, b in out if a < b]
 
 
 _MATCHERS: dict = {}
 
 
-def license_blocks(text: str) -> list[str]:
-    """Runs of neighbouring lines that each mention licensing, cut at line ends if long."""
-    blocks: list[str] = []
-    open_block = False
-    for line in text.split("\n"):
-        if not _TRIGGERS.search(line):
-            open_block = False
-        elif open_block and len(blocks[-1]) + len(line) < BLOCK_CHARS:
-            blocks[-1] += "\n" + line
-        else:
-            blocks.append(line)
-            open_block = True
-    return blocks
-
-
 def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str]) -> Iterator[pa.RecordBatch]:
     key = tuple(templates.items())
     if key not in _MATCHERS:
@@ -96,10 +164,8 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str]) -> Itera
         hits = batch.filter(pc.match_substring_regex(pc.fill_null(batch.column("text"), ""), TRIGGERS))
         rows = []
         for doc, text in zip(hits.column("doc_id").to_pylist(), hits.column("text").to_pylist()):
-            for i, block in enumerate(license_blocks(text)):
-                found = matcher.best(block)
-                if found:
-                    rows.append((doc, i, *found, block))
+            for i, n in enumerate(matcher.notices(text)):
+                rows.append((doc, i, n.license, n.saved, n.differing_words, n.words, text[n.start:n.end]))
         if rows:
             kinds = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.string()]
             names = ["doc_id", "block", "license", "saved", "differing_words", "words", "text"]
@@ -107,7 +173,7 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str]) -> Itera
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """License blocks of all documents: ``doc_id, block, license, saved, differing_words, words, text``."""
+    """License notices of all documents: ``doc_id, block, license, saved, differing_words, words, text``."""
     return texts_of(docs, id_col, text_col).mapInArrow(partial(_scan, templates=templates or TEMPLATES), BLOCKS)
 
 

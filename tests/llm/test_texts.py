@@ -1,5 +1,6 @@
 import math
 import random
+import textwrap
 
 import pytest
 
@@ -135,3 +136,18 @@ def test_license_blocks_of_documents(spark):
     rows = licenses.find_licenses(documents(spark, texts)).collect()
     assert [(r.doc_id, r.license, r.differing_words) for r in rows] == [(0, "MIT", 1)]
     assert rows[0].saved > 0.5
+
+
+def test_notices_inside_text_and_wrapped():
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES)
+    prose = words(random.Random(8), 150)
+    names = lambda text: [n.license for n in matcher.notices(text)]
+    assert names(f"{prose} our tool is released under the MIT License and {prose}") == ["MIT"]
+    assert names(f"{prose} code is licensed under the Apache License, Version 2.0, {prose} texts are licensed under CC BY 4.0 {prose}") == ["Apache-2.0", "CC-BY-4.0"]
+    assert names("The bar is licensed under the terms of the city council, and a driving license is needed.") == []
+    for name in ("MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC"):
+        notice = licenses.TEMPLATES[name].split("\n", 1 if name == "ISC" else 2)[-1]
+        wrapped = "\n\n".join(textwrap.fill(part, 70) for part in notice.split("\n"))
+        found = matcher.notices(f"{prose}\n{wrapped}\n{prose}")
+        assert [(n.license, n.differing_words) for n in found] == [(name, 0)]
+        assert found[0].words == len(licenses._WORDS.findall(notice))
