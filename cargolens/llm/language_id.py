@@ -26,6 +26,8 @@ UNKNOWN = "und"
 DIMENSIONS = 1024
 # The profiles are learned from about this many labelled texts, picked by a hash of the text.
 TRAINING_TEXTS = 20_000
+# Of each language at least about so many are taken, or all it has, however rare it is.
+TEXTS_OF_EACH = 1_000
 HELD_OUT_FOLD, FOLDS = 2, 4
 # Texts less similar than this to every known language are rejected by filters; short texts in a known one are above it.
 REJECTED_BELOW = 0.05
@@ -96,11 +98,14 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
                    training_texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """Unit vector of each language in ``labelled``, from about ``training_texts`` of its rows.
 
-    One vector per language reaches the driver. Rows without a language or text are left out.
+    Rare languages have a larger share of their rows taken. One count and one vector per language reach the driver. Rows without a language or text are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, training_texts / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    share = training_texts / max(1, sum(counts.values()))
+    below = [(lang, int(min(1.0, max(share, TEXTS_OF_EACH / n)) * 1_000_000) + 1) for lang, n in counts.items()]
+    below = F.broadcast(labelled.sparkSession.createDataFrame(below, "lang string, below int"))
+    picked = rows.join(below, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("below")).select("text", "lang")
     sums = (picked.mapInArrow(_sum_by_language, "lang string, total array<double>")
             .select("lang", F.posexplode("total").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))
             .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("i", "x"))).alias("total")))
@@ -134,12 +139,12 @@ def _keep(batches: Iterator[pa.RecordBatch], text_col: str, profiles: np.ndarray
         keep = []
         for text in text_list(batch.column(text_col)):
             v = vectors.of(text)
-            keep.append(v is not None and float((profiles @ v).max(initial=0)) >= least)
+            keep.append(v is not None and (not len(profiles) or float((profiles @ v).max(initial=0)) >= least))
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
 def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", least: float = REJECTED_BELOW) -> DataFrame:
-    """Rows of ``docs`` whose text resembles a known language; texts without letters go, too."""
+    """Rows of ``docs`` whose text resembles a known language; texts without letters go, too. Without profiles only those go."""
     run = partial(_keep, text_col=text_col, profiles=np.array(list(profiles.values()), np.float32).reshape(-1, DIMENSIONS), least=least)
     return docs.mapInArrow(run, docs.schema)
 

@@ -151,3 +151,12 @@ def test_notices_inside_text_and_wrapped():
         found = matcher.notices(f"{prose}\n{wrapped}\n{prose}")
         assert [(n.license, n.differing_words) for n in found] == [(name, 0)]
         assert found[0].words == len(licenses._WORDS.findall(notice))
+
+
+def test_rare_languages_and_no_labels(spark):
+    rng = random.Random(12)
+    langs = ["xa"] * 300 + ["xb"] * 3
+    docs = documents(spark, [sentence(rng, x) for x in langs], langs=langs)
+    assert set(language_id.learn_profiles(docs, training_texts=1)) == {"xa", "xb"}
+    kept = language_id.keep_known_languages(documents(spark, ["some words", "12 !!", None]), {})
+    assert [r.doc_id for r in kept.collect()] == [0]
