@@ -167,7 +167,8 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: flo
         sets = distinct_per_row(*shingle_hashes(rows.column("text").combine_chunks().take(pa.array(order))))
         signs = np.array([signature(s) for s in sets], np.uint32)
         both = np.arange(len(nodes))
-        if side.max() == 0:  # a block against itself
+        first, second = rows.column("pair")[0].as_py().split("-")[-2:]
+        if first == second:  # a block against itself
             i, j = _links(sets, signs, both, both, threshold, tolerance)
         else:
             zero, one = both[side == 0], both[side == 1]

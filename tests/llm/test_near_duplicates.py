@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
+
 from cargolens.llm import near_duplicates as nd
 
 from .data import documents, odd_texts, words
@@ -59,3 +61,11 @@ def test_odd_rows(spark):
 def test_pruning_keeps_pairs_at_the_threshold():
     least = nd.least_matches(0.8, 1e-6)
     assert least == sorted(least) and least[0] <= 5 and 45 <= least[-1] <= 62
+
+
+def test_links_are_counted_once_if_a_block_is_empty():
+    text = words(random.Random(1), 200)
+    def links(pair):
+        rows = {"pair": [pair] * 2, "side": [0, 0], "node": [b"a", b"b"], "copies": [1, 1], "text": [text, text + " more"]}
+        return [n for b in nd._compare(iter([pa.RecordBatch.from_pydict(rows)]), nd.THRESHOLD, nd.TOLERANCE) for n in b.column("links").to_pylist()]
+    assert links("AB-0-0") == [1, 1] and links("AB-0-1") == []
