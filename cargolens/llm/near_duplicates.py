@@ -185,7 +185,10 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: flo
 
 def _classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """``near_duplicate_classes`` with the ``text_hash`` (xxhash64) of each document."""
+    """``near_duplicate_classes`` with the ``text_hash`` (xxhash64) and the ``component`` of each document.
+
+    Documents share a component if links join them; texts without words have none.
+    """
     rows = texts_of(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     signed = written(rows.mapInArrow(_sign, "doc_id long, text_hash long, node binary, bands array<long>"), "signatures")
     one = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
@@ -218,9 +221,9 @@ def _classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .withColumn("component", F.coalesce("component", "node")))
     least = known.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     final = known.join(least, "component").select(
-        "node", "class_id", F.col("doc_id").alias("copy_of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "node", "component", "class_id", F.col("doc_id").alias("copy_of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return (signed.select("doc_id", "text_hash", "node").join(final, "node", "left")
-            .select("doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .select("doc_id", "text_hash", "component", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("copy_of", "doc_id").alias("copy_of")))
 
 
@@ -234,24 +237,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     with the same set of shingles. Rows with a null id keep a null ``class_id``
     unless a similar document has an id.
     """
-    return _classes(docs, id_col, text_col, threshold, tolerance).drop("text_hash")
+    return _classes(docs, id_col, text_col, threshold, tolerance).drop("text_hash", "component")
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` without near duplicates: of each class the document with the smallest id stays.
 
-    Texts without words have no duplicates and stay. Of rows that repeat both an id and a text, one stays.
+    Texts without words have no duplicates and all stay. Of other rows that repeat both an id and a text, one stays.
     """
     found = written(_classes(docs, id_col, text_col, THRESHOLD, TOLERANCE), "classes-of-documents")
-    none = F.col("text_hash").isNull()
-    first = (found.where(~none).groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("one"))
+    first = (found.where("component is not null").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("one"))
              .select(F.col("one.doc_id").alias("_id"), F.col("one.text_hash").alias("_hash")))
     rows = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count("*").alias("_n"))
     same = lambda a, b: a["_id"].eqNullSafe(b["_id"]) & (a["_hash"] == b["_hash"])
     chosen = rows.join(first, same(rows, first), "left_semi")
     here = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).cast("long").alias("_id"),
                        F.xxhash64(F.col(text_col).cast("string")).alias("_hash"))
-    single, repeated = chosen.where("_n = 1"), chosen.where("_n > 1")
+    wordless = found.where("component is null").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    single, repeated = chosen.where("_n = 1").drop("_n").unionByName(wordless), chosen.where("_n > 1")
     once = here.join(single, same(here, single), "left_semi")
     again = here.join(repeated, same(here, repeated), "left_semi").dropDuplicates(["_id", "_hash"])
     return once.unionByName(again).select("doc.*")

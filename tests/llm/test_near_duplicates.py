@@ -69,3 +69,11 @@ def test_links_are_counted_once_if_a_block_is_empty():
         rows = {"pair": [pair] * 2, "side": [0, 0], "node": [b"a", b"b"], "copies": [1, 1], "text": [text, text + " more"]}
         return [n for b in nd._compare(iter([pa.RecordBatch.from_pydict(rows)]), nd.THRESHOLD, nd.TOLERANCE) for n in b.column("links").to_pylist()]
     assert links("AB-0-0") == [1, 1] and links("AB-0-1") == []
+
+
+def test_different_texts_with_null_or_repeated_ids_stay(spark):
+    rng = random.Random(3)
+    texts = [words(rng, 80) for _ in range(4)]
+    docs = documents(spark, [*texts, texts[0] + " more", "!!", "??"], [None, None, 7, 7, None, None, None])
+    kept = sorted(r.text for r in nd.one_of_each_class(docs).collect())
+    assert len(kept) == 6 and {"!!", "??", *texts[1:]} <= set(kept)
