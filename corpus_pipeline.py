@@ -3,7 +3,7 @@
 Each stage is a function of (spark, docs, data_dir). It gets what the stage
 before it kept, read back from a written table, and returns the columns of
 ``documents``; the last one returns the pieces of all documents with their
-place in the training sequences.
+token ids and their place in the training sequences.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into sequences of 2048 tokens."""
-    return packing.pack_pieces(packing.tokenized_pieces(docs))
+    return packing.pack_pieces(packing.tokenized_pieces(docs, keep_ids=True))
 
 
 STAGES = [

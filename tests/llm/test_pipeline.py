@@ -27,6 +27,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(kept["decontamination"]) == set(kept["repeated_text"]) - {42}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept["decontamination"])
+    assert all(len(r.ids) == 4 * r.length > 0 for r in packed)
 
 
 def test_no_documents_and_repeated_rows(spark, tmp_path):
