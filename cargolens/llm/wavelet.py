@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_root
-from .common import id_bounds, range_of, read_corpus_table, text_partitions, texts_of
+from .common import id_bounds, range_of, read_corpus_table, text_partitions, text_slices, texts_of
 from .token_ids import encoder, read_tokenizer
 
 SHARD_TOKENS = 1 << 18
@@ -138,8 +138,8 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, sha
 
     held = 0
     for batch in batches:
-        for b in range(0, batch.num_rows, 500):
-            part = batch.slice(b, 500)
+        # Words that occur twice in a slice are encoded once, so larger slices save work.
+        for part in text_slices(batch, 8_000_000):
             for where, doc, own in zip(part.column("span").to_pylist(), part.column("doc_id").to_pylist(),
                                        tokens.encode(part.column("text"))):
                 if docs and (where != span or held >= shard_tokens):
