@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,20 @@ def range_of(col: str, bounds: list[int]) -> Column:
     return F.coalesce(F.size(F.filter(after, lambda b: b <= F.col(col))), F.lit(0))
 
 
+def text_slices(batch: pa.RecordBatch, size: int = 1_000_000, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows in slices with about ``size`` bytes of text, so that memory does not depend on their length.
+
+    A longer text is a slice of its own.
+    """
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    # Rows count as well: there may be very many short ones.
+    total += np.arange(len(total)) * 64
+    cuts = [0, *(np.flatnonzero(np.diff(total // size)) + 1).tolist(), len(total)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def text_list(column: pa.Array) -> list[str]:
     """Texts of an Arrow column, nulls as empty texts."""
     return [t or "" for t in column.to_pylist()]

@@ -20,6 +20,7 @@ Null and empty texts match nothing.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -31,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_corpus_table, texts_of, written
+from .common import read_corpus_table, text_slices, texts_of, written
 from .shingles import mixed, utf8_view, window_hashes, words_of
 
 WINDOW_WORDS, PLAIN_WORDS = 8, 4
@@ -45,6 +46,8 @@ MIN_COVERAGE, MIN_AGREEMENT = 0.5, 0.75
 SHIFT = 0.25
 # Bits of the filter that document windows pass before the join; its size does not grow with the benchmark.
 FILTER_BITS = 24
+# A text of more than twice this size is read in blocks, which overlap by more than a window of usual words.
+BLOCK_BYTES, OVERLAP_BYTES = 1_000_000, 4096
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l gal s sec min h hr hrs hours minutes seconds days weeks months "
          "years percent pct usd eur gbp dollars euros cents km2 m2 m3 kmh mph kw kwh w v mb gb tb").split()
@@ -69,6 +72,7 @@ _UPPER = np.array([65 <= b < 91 for b in range(256)])
 _LOWER = np.array([97 <= b < 123 or b >= 128 for b in range(256)])
 _SENTENCE_END = np.array([chr(b) in ".!?:;\n\"|" for b in range(256)])
 _SPACE = np.array([b <= 32 and b != 10 for b in range(256)])
+_BORDER = re.compile(rb"[\x00-/:-@\[-`{-\x7f]")  # a byte between words
 
 
 def _previous(values: np.ndarray, fill: bool) -> np.ndarray:
@@ -150,31 +154,45 @@ def _windows_of(by_reading: list[Reading], kind: int) -> Windows:
     return Windows(kind, reading, hashes ^ _SALTS[kind], text, place, first, last, plain >= np.minimum(PLAIN_WORDS, last - first))
 
 
-def _rows(part: pa.RecordBatch, w: Windows, found: np.ndarray, lone: np.ndarray, in_all: np.ndarray) -> pa.RecordBatch:
+def _rows(ids: pa.Array, versions: np.ndarray, texts: pa.Array, w: Windows, found: np.ndarray, place: np.ndarray,
+          lone: np.ndarray, in_all: np.ndarray) -> pa.RecordBatch:
     """The windows numbered ``found``; values of ``lone`` slots are null."""
-    texts = pc.fill_null(part.column("text"), "")
     data, _ = utf8_view(texts)
     _, starts, slot, _, _ = w.reading
     values = [[None if lone[k] else _value(data, int(starts[k])) for k in range(w.first[i], w.last[i]) if slot[k]] for i in found]
     text = w.text[found]
-    version = {i: zlib.crc32(texts[i].as_buffer()) for i in np.unique(text).tolist()}
     return pa.RecordBatch.from_arrays([
-        part.column("doc_id").take(pa.array(text, pa.int64())), pa.array([version[i] for i in text.tolist()], pa.int64()),
+        ids.take(pa.array(text, pa.int64())), pa.array(versions[text]),
         pa.array(np.full(len(found), w.kind, np.int32)), pa.array(w.hashes[found].view(np.int64)),
-        pa.array(w.place[found].astype(np.int32)), pa.array(in_all[text].astype(np.int32)), pa.array(values, pa.list_(pa.string()))],
+        pa.array(place[found].astype(np.int32)), pa.array(in_all[text].astype(np.int32)), pa.array(values, pa.list_(pa.string()))],
         names=["id", "version", "kind", "window", "at", "in_all", "slots"])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for b in range(0, batch.num_rows, 2000):
-            yield batch.slice(b, 2000)
+def _versions(texts: pa.Array) -> np.ndarray:
+    return np.array([zlib.crc32(t.as_buffer()) if t.is_valid else 0 for t in texts], np.int64)
+
+
+def _blocks(texts: pa.Array) -> Iterator[tuple[pa.Array, int, int]]:
+    """The texts, or overlapping blocks of a single long one; then where in its bytes a block's own words begin and end."""
+    if len(texts) > 1 or not texts[0].is_valid or len(texts[0].as_buffer()) <= 2 * BLOCK_BYTES:
+        yield texts, 0, 2**62
+        return
+    text = texts[0].as_buffer().to_pybytes()
+    begin = 0
+    while begin < len(text):
+        border = _BORDER.search(text, begin + BLOCK_BYTES)
+        end = border.start() if border else len(text)
+        # Some words before and after belong to the block's first and last windows.
+        a = max(0, begin - OVERLAP_BYTES)
+        yield pa.array([text[a:end + OVERLAP_BYTES].decode("utf-8", "replace")]), begin - a, end - a
+        begin = end
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows by which each item is searched, each once, with their number in the item."""
-    for part in _parts(batches):
-        by_reading = readings(part.column("text"))
+    for part in (part for batch in batches for part in text_slices(batch)):
+        texts = part.column("text")
+        versions, by_reading = _versions(texts), readings(texts)
         n = part.num_rows
         words = np.diff(by_reading[2].rows)
         as_written = np.diff(by_reading[0].rows) < WINDOW_WORDS
@@ -192,21 +210,32 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     as_written |= ~wanted
             else:
                 wanted = as_written & (np.minimum(words, WINDOW_WORDS) == kind - 1)
-            yield _rows(part, w, found[wanted[w.text[found]]], w.reading.lone, in_all)
+            yield _rows(part.column("doc_id"), versions, texts, w, found[wanted[w.text[found]]], w.place, w.reading.lone, in_all)
 
 
 def _document_windows(batches: Iterator[pa.RecordBatch], kinds: list[int], passing: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Windows of documents that may be among those of the items."""
-    for part in _parts(batches):
-        by_reading = readings(part.column("text"))
-        for kind in kinds:
-            w = _windows_of(by_reading, kind)
-            found = np.flatnonzero(w.searchable & passing[(w.hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-            yield _rows(part, w, found, np.zeros(len(w.reading.slot), bool), np.zeros(part.num_rows, np.int32))
+    for part in (part for batch in batches for part in text_slices(batch)):
+        versions, none = _versions(part.column("text")), np.zeros(part.num_rows, np.int32)
+        before = [0, 0, 0]  # words of each reading in earlier blocks
+        for texts, begin, end in _blocks(part.column("text")):
+            by_reading = readings(texts)
+            own = [np.searchsorted(r.starts, [begin, end]) for r in by_reading]
+            for kind in kinds:
+                w = _windows_of(by_reading, kind)
+                a, b = own[min(kind, 2)]
+                found = np.flatnonzero(w.searchable & passing[(w.hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                                       & (w.first >= a) & (w.first < b))
+                yield _rows(part.column("doc_id"), versions, texts, w, found, w.place + (before[min(kind, 2)] - a),
+                            np.zeros(len(w.reading.slot), bool), none)
+            before = [n + int(b - a) for n, (a, b) in zip(before, own)]
 
 
 def _value(data: np.ndarray, start: int) -> str:
-    return data[start:start + 64].tobytes().decode("utf-8", "ignore").split()[0].strip(".,;:!?()\"'")
+    size = 64
+    while len(word := data[start:start + size].tobytes().split(None, 1)[0]) == size:
+        size *= 8
+    return word.decode("utf-8", "ignore").strip(".,;:!?()\"'")
 
 
 def _filter_of(windows: DataFrame) -> np.ndarray:

@@ -11,12 +11,12 @@ Texts that are null or hold no letter get ``und`` and the score 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ HELD_OUT_FOLD, FOLDS = 2, 4
 # Texts less similar than this to every known language are rejected by filters; short texts in a known one are above it.
 REJECTED_BELOW = 0.05
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 _KEPT_SEQUENCES = 20_000
 
 

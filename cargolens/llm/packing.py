@@ -8,7 +8,8 @@ a piece fits no other.
 
 Pieces are dealt evenly over shards of ``SHARD_PIECES``, each packed in one
 task, so the memory of a task and the loss (under two sequences a shard) do
-not depend on the size of the corpus, and no key can make a shard large.
+not depend on the size of the corpus, and no key can make a shard large. If the
+pieces hold their token ids, a shard has at most about ``SHARD_TOKENS`` of them.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .common import read_corpus_table, texts_of, written
+from .common import read_corpus_table, text_slices, texts_of, written
 from .token_ids import encoder, read_tokenizer
 
 CAPACITY = 2048
 END_ID = 0
 SHARD_PIECES = 50_000
+SHARD_TOKENS = 8_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -70,8 +73,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capaci
     end = np.array([end_id], "<u4").tobytes()
     tokens = encoder(definition)
     for batch in batches:
-        for b in range(0, batch.num_rows, 1000):
-            part = batch.slice(b, 1000)
+        for part in text_slices(batch):
             rows = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text"))):
                 ids += end
@@ -111,7 +113,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, id_col: str
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``pieces`` (with a ``length`` each) with their ``sequence_id`` and their ``offset`` in it."""
     pieces = written(pieces, "pieces")
-    shards = max(1, -(-pieces.count() // shard_pieces))
+    count, tokens = pieces.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    shards = max(1, -(-count // shard_pieces), -(-tokens // SHARD_TOKENS) if "ids" in pieces.columns else 1)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
     return pieces.repartition(shards).mapInArrow(partial(_pack, capacity=capacity), schema)
 

@@ -20,19 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import texts_of
+from .common import text_list, text_slices, texts_of
 from .shingles import mixed
 from .suffix_automaton import runs
 
 # A run repeats its first period at least three more times, over six words or more.
 REPEATS, LEAST_WORDS = 4, 6
 _GROUP = 5
-# Texts are handled in slices of about this size; a longer text is a slice of its own.
-_SLICE_BYTES = 1_000_000
 
 FOUND = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, kept string"
 
@@ -103,14 +100,10 @@ def find_word_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
         for batch in batches:
-            texts = batch.column("text")
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-            cuts = [0, *(np.flatnonzero(np.diff(sizes // _SLICE_BYTES)) + 1).tolist(), len(texts)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                counts, spans, kept = _found([t or "" for t in texts.slice(a, b - a).to_pylist()], repeats, least)
+            for part in text_slices(batch):
+                counts, spans, kept = _found(text_list(part.column("text")), repeats, least)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(counts, pa.int64()),
-                     pa.array(spans, kind), pa.array(kept, pa.string())],
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.string())],
                     names=["doc_id", "n_words", "runs", "kept"])
 
     return texts_of(docs, id_col, text_col).mapInArrow(run, FOUND)

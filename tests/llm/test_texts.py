@@ -34,6 +34,12 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify_languages(documents(spark, ["abc"]), {}).first().lang_pred == "und"
 
 
+def test_numerals_are_no_letters(spark):
+    profiles = {"xa": language_id.SequenceVectors().of("kalomi")}
+    got = language_id.identify_languages(documents(spark, ["½ ² Ⅷ", "٣", "kalo Ⅷ"]), profiles).collect()
+    assert [r.lang_pred for r in sorted(got)] == ["und", "und", "xa"]
+
+
 def test_letter_order_matters():
     v = language_id.SequenceVectors()
     assert float(v.of("abcabcabc") @ v.of("cbacbacba")) < 0.5 < float(v.of("abcabcabc") @ v.of("abc abc"))
@@ -101,6 +107,23 @@ def test_several_versions_of_a_question_in_one_text(spark):
     assert items_found(spark, texts, [QUESTION]) == {(0, 0), (1, 0), (2, 0), (3, 0)}
 
 
+def test_windows_of_long_texts_do_not_depend_on_blocks(monkeypatch):
+    rng = random.Random(5)
+    filler = words(rng, 900)
+    texts = [" ".join(filler.split()[:n]) + f" {QUESTION} {filler}" for n in range(0, 900, 60)]
+    passing = dc.np.ones(1 << dc.FILTER_BITS, bool)
+
+    def windows(text, block):
+        monkeypatch.setattr(dc, "BLOCK_BYTES", block)
+        batch = dc.pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+        rows = [r for b in dc._document_windows([batch], [0, 1, 5], passing) for r in b.to_pylist()]
+        return sorted(rows, key=lambda r: (r["kind"], r["at"]))
+
+    monkeypatch.setattr(dc, "OVERLAP_BYTES", 300)
+    for text in texts:
+        assert windows(text, 700) == windows(text, 10**9)
+
+
 def test_names_that_open_sentences(spark):
     question = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
     filler = words(random.Random(4), 60)
