@@ -19,6 +19,7 @@ from ..operators.stock import stock_case_rows
 from ..session import work_root
 from ..streaming.scans import case_timeline
 from . import invoices as INV
+from .history import CaseHistory
 from .stock import stock_summary
 from .workspace import Workspace
 
@@ -106,70 +107,35 @@ def hub_statistics(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAUL
 
 def hub_incremental_merge(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT,
                           state_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
-    """Apply the case-list batches (one per load date) in order to a persistent hub.
+    """Merge new files of the case list into a hub that outlives the session, and return that hub.
 
-    Each batch's result is written as a new snapshot, its changes are added to
-    the change log (see ``hub_changeset``) and the applied batch is recorded; a restarted job resumes with the first unapplied batch, and a
-    re-applied batch leaves the hub unchanged. ``stop_after`` stops after that
-    many batches (to exercise resuming).
+    A batch is all rows of one load date. The result is that of applying all
+    batches in date order, in whatever order their files came (see
+    ``plans.history``). A stopped run leaves the hub as it was, and running again without new files
+    changes nothing. ``stop_after`` merges only so many new load dates.
     """
-    ws = Workspace.of(spark, data_dir, cfg)
-    state = state_dir or merge_state(spark, data_dir)
-    conformed = ws.conformed().withColumn("_batch", F.to_date("loaded_at"))
-    # Load dates are few (one per delivery day); the list is read back to drive the loop.
-    dates = [r[0] for r in conformed.select("_batch").distinct().orderBy("_batch").collect()]
-    cols = C.case_output_columns(ws.catalog)
-    content = [c for c in cols if c not in ("sku", "row_id", "source_file", "duplicate_rows")]
-    applied = _applied_batches(spark, state)
-    current = None
-    if applied:
-        current = spark.read.parquet(f"{state}/snapshots/batch={max(applied).isoformat()}")
-    done = 0
-    for d in dates:
-        if applied and d <= max(applied):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        batch = C.load_cases(conformed.where(F.col("_batch") == F.lit(d)), ws.catalog).select(*cols)
-        merged = H.merge_batch(current, batch, d, content)
-        path = f"{state}/snapshots/batch={d.isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        merged = spark.read.parquet(path)
-        H.batch_changes(current, merged, d, content).write.mode("overwrite").parquet(f"{state}/changes/batch={d.isoformat()}")
-        spark.createDataFrame([(d,)], "batch date").write.mode("append").parquet(f"{state}/applied")
-        current = merged
-        done += 1
-    if current is None:
-        current = H.merge_batch(None, C.load_cases(conformed, ws.catalog).select(*cols).limit(0), None, content)
-    return current.select("sku", "row_id", "source_file", "code_norm", "vendor_code", "pkg", "qty", "gw_kg", "cbm",
-                          "sqm", "status_location", "visit_count", "version", "first_loaded", "last_changed")
+    rows = case_history(spark, data_dir, cfg, state_dir, stop_after).where("latest")
+    return rows.select("sku", "row_id", "source_file", "code_norm", "vendor_code", "pkg", "qty", "gw_kg", "cbm", "sqm",
+                       "status_location", "visit_count", "version", "first_loaded", F.col("loaded_on").alias("last_changed"))
 
 
 def merge_state(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the incremental hub: snapshots, change log and applied batches."""
-    return f"{work_root(spark)}/incremental_hub/{_digest(data_dir)}"
+    """Folder of the incremental hub."""
+    return f"{work_root(spark)}/case_history/{_digest(data_dir)}"
 
 
-def hub_changeset(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None) -> DataFrame:
-    """What each case-list batch inserted or replaced in the incremental hub, with the changed columns.
+def case_history(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None,
+                 stop_after: int | None = None) -> DataFrame:
+    """All versions of every case, after merging new files."""
+    history = CaseHistory(Workspace.of(spark, data_dir, cfg), state_dir or merge_state(spark, data_dir))
+    history.merge(stop_after)
+    return history.versions()
 
-    Applies batches that are still open first. A batch's changes lie in its own
-    folder, so a batch that runs again after a failure adds nothing twice.
-    """
-    state = state_dir or merge_state(spark, data_dir)
-    hub_incremental_merge(spark, data_dir, cfg, state_dir=state)
-    if not _applied_batches(spark, state):
-        return spark.createDataFrame([], H.CHANGES)
-    return spark.read.schema(H.CHANGES).parquet(f"{state}/changes").select(*[c.split()[0] for c in H.CHANGES.split(", ")])
-
-
-def _applied_batches(spark: SparkSession, state: str) -> list:
-    try:
-        return [r[0] for r in spark.read.parquet(f"{state}/applied").collect()]
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return []
-        raise
+
+def hub_changeset(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None) -> DataFrame:
+    """What each case-list batch inserted or replaced in the incremental hub, with the changed columns."""
+    kind = F.when(F.col("version") == 1, "INSERT").otherwise("UPDATE").alias("change_type")
+    return case_history(spark, data_dir, cfg, state_dir).select("loaded_on", "sku", kind, "version", "row_id", "changed_columns")
 
 
 def case_export_by_vendor(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT,
