@@ -102,9 +102,9 @@ def inventory_crosscheck(cases: DataFrame, visits: DataFrame, catalog: Catalog)
                               F.lit(0).cast("long").alias("status_pkg")).where(F.lit(False))
     else:
         status = (
-            cases.where(F.col(p).isNotNull() & F.col("pkg").isNotNull() & (F.col("final_location") != "Unknown"))
+            cases.where(F.col(p).isNotNull() & (F.col("final_location") != "Unknown"))
             .groupBy(F.col("final_location").alias("location"), month_of(F.col(p)).alias("month"))
-            .agg(F.sum("pkg").cast("long").alias("status_pkg"))
+            .agg(F.coalesce(F.sum("pkg"), F.lit(0)).cast("long").alias("status_pkg"))
         )
     physical = visits.groupBy(F.col("display_name").alias("location"), month_of("ts").alias("month")).agg(
         F.sum("pkg").cast("long").alias("physical_pkg")
