@@ -145,23 +145,24 @@ def _search_batches(cfg: ReconConfig):
             out = []
             for r in pdf.itertuples(index=False):
                 cases = list(r.cases) if r.cases is not None else []
-                gw, cbm, owner, unit = S.expand_units(cases)
-                n = len(gw)
+                units = S.case_units(cases)
+                n = int(units.count.sum())
                 k = int(r.k)
                 res = None
                 if r.pool_pkgs is None or r.pool_pkgs == 0 or k <= 0:
                     method = METHOD_NONE
                 elif n <= cfg.exact_max_units:
                     method = METHOD_EXACT
+                    gw, cbm = np.repeat(units.gw, units.count), np.repeat(units.cbm, units.count)
                     res = S.exact_first(gw, cbm, k, r.gw_target, r.cbm_target, r.gw_tol, r.cbm_tol, cfg.tol_eps)
                 else:
                     method = METHOD_GREEDY
-                    res = S.greedy_swap(gw, cbm, k, r.gw_target, r.cbm_target, r.gw_tol, r.cbm_tol,
-                                        cfg.tol_eps, cfg.greedy_max_passes)
+                    res = S.greedy_swap(units.gw, units.cbm, k, r.gw_target, r.cbm_target, r.gw_tol, r.cbm_tol,
+                                        cfg.tol_eps, cfg.greedy_max_passes, units.count)
                 picks, sg, sc = res if res else (None, None, None)
-                skus = [cases[owner[i]]["sku"] for i in picks] if res else None
-                units = [unit[i] for i in picks] if res else None
-                out.append((r.raw_code, n, method, picks, skus, units, sg, sc))
+                owner, unit = units.locate(picks) if res else (None, None)
+                skus = [cases[i]["sku"] for i in owner] if res else None
+                out.append((r.raw_code, n, method, picks, skus, unit, sg, sc))
             yield pd.DataFrame(out, columns=[f.name for f in SEARCH_SCHEMA.fields])
     return run
 
@@ -367,18 +368,19 @@ BEST_SCHEMA = StructType([
 ])
 
 
-def _search(gw, cbm, k, r, cfg: ReconConfig, grain: str):
+def _search(units: S.Units, k, r, cfg: ReconConfig, grain: str):
     """One search at a grain: (method, found, picks, sum_gw, sum_cbm)."""
-    n = len(gw)
+    n = int(units.count.sum())
     suffix = "" if grain == "case" else "-exploded"
     if n < k or k <= 0:
         return ("invalid" if grain == "case" else "no-units" + suffix), False, None, None, None
     if n <= cfg.exact_max_units:
+        gw, cbm = np.repeat(units.gw, units.count), np.repeat(units.cbm, units.count)
         res = S.exact_first(gw, cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps)
         method = "exact" + suffix
     else:
-        res = S.greedy_swap(gw, cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps,
-                            cfg.greedy_max_passes)
+        res = S.greedy_swap(units.gw, units.cbm, k, r.gw_target, r.cbm_target, cfg.gw_tol, cfg.cbm_tol, cfg.tol_eps,
+                            cfg.greedy_max_passes, units.count)
         method = "robust-greedy-local" + suffix
     if not res:
         return method, False, None, None, None
@@ -399,9 +401,9 @@ def _best_batches(cfg: ReconConfig):
                     continue
                 cg = np.asarray([S._num(c["gw"]) or 0.0 for c in cases], dtype=float)
                 cc = np.asarray([S._num(c["cbm"]) or 0.0 for c in cases], dtype=float)
-                whole = ("case",) + _search(cg, cc, k, r, cfg, "case")
-                ug, uc, _, _ = S.expand_units(cases)
-                units = ("unit",) + _search(ug, uc, k, r, cfg, "unit")
+                each = np.arange(len(cases))
+                whole = ("case",) + _search(S.Units(cg, cc, np.ones_like(each), each), k, r, cfg, "case")
+                units = ("unit",) + _search(S.case_units(cases), k, r, cfg, "unit")
                 hits = [x for x in (whole, units) if x[2]]
                 exact_hits = [x for x in hits if x[1].startswith("exact")]
                 if exact_hits:

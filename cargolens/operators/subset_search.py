@@ -7,6 +7,9 @@ Units are indexed by position (cases by ``row_id``, then unit number).
 
 from __future__ import annotations
 
+import heapq
+from typing import NamedTuple
+
 import itertools
 
 import numpy as np
@@ -43,9 +46,13 @@ def exact_first(gw: np.ndarray, cbm: np.ndarray, k: int, gw_t: float, cbm_t: flo
 
 
 def greedy_swap(gw: np.ndarray, cbm: np.ndarray, k: int, gw_t: float, cbm_t: float,
-                gw_tol: float, cbm_tol: float, allowance: float, max_passes: int = 300):
+                gw_tol: float, cbm_tol: float, allowance: float, max_passes: int = 300, counts: np.ndarray | None = None):
     """Seeded swap search; returns (positions in slot order, sum_gw, sum_cbm) or None when n < k.
 
+    Entry i of ``gw`` and ``cbm`` stands for ``counts[i]`` equal units (one by
+    default), which follow each other in position. Memory and time per step
+    grow with the entries and with k, not with the number of units.
+
     Seed: the k lowest scores (ties by position), where a unit's score mixes
     how far its weight/volume ratio is from the target ratio (0.6) with how
     far its normalised weight and volume are from the mean unit (0.4). Each
@@ -54,50 +61,69 @@ def greedy_swap(gw: np.ndarray, cbm: np.ndarray, k: int, gw_t: float, cbm_t: flo
     search stops as soon as both sums are within tolerance, after a pass
     without change, or after ``max_passes`` passes.
     """
-    n = len(gw)
-    if n < k or k <= 0:
+    counts = np.ones(len(gw), dtype=np.int64) if counts is None else counts
+    if counts.sum() < k or k <= 0:
         return None
+    starts = np.cumsum(counts) - counts
     ratio = np.abs(gw / np.maximum(cbm, EPS) - gw_t / max(cbm_t, EPS))
     gn = gw / max(gw_t, EPS)
     cn = cbm / max(cbm_t, EPS)
-    spread = np.abs(gn - gn.mean()) + np.abs(cn - cn.mean())
-    score = 0.6 * ratio + 0.4 * spread
-    picks = np.argsort(score, kind="stable")[:k]
-    free = np.ones(n, dtype=bool)
-    free[picks] = False
-    # Units of one kind weigh and measure the same, so only the first free one of a kind can win.
+    spread = np.abs(gn - np.repeat(gn, counts).mean()) + np.abs(cn - np.repeat(cn, counts).mean())
+    order = np.argsort(0.6 * ratio + 0.4 * spread, kind="stable")
+    taken = np.diff(np.minimum(np.cumsum(counts[order]), k), prepend=0)
+    entry = np.repeat(order, taken)  # of each slot
+    picks = np.concatenate([np.arange(starts[i], starts[i] + t) for i, t in zip(order[taken > 0], taken[taken > 0])])
+    # Free units of an entry: those given back, and all from the next one on. The first free one is looked up often.
+    following, back = starts.copy(), {}
+    following[order] += taken
+    # Of entries that weigh and measure the same, only the first free unit can win.
     kind = np.unique(np.column_stack([gw, cbm]), axis=0, return_inverse=True)[1].reshape(-1)
+    none = int(starts[-1] + counts[-1])
+    ends = starts + counts
+    free = np.where(following < ends, following, none)
     # More than running sums can be off by; sums this close are added up in full.
-    slack = 1e-13 * (np.abs(gw).sum() + np.abs(cbm).sum() + abs(gw_t) + abs(cbm_t))
+    slack = 1e-13 * ((np.abs(gw) * counts).sum() + (np.abs(cbm) * counts).sum() + abs(gw_t) + abs(cbm_t))
 
     def done():
         return within(g, c, gw_t, cbm_t, gw_tol, cbm_tol, allowance)
 
-    g, c = float(gw[picks].sum()), float(cbm[picks].sum())
+    def first_free(i):
+        rest = following[i] if following[i] < ends[i] else none
+        return min(back[i][0], rest) if back.get(i) else rest
+
+    g, c = float(gw[entry].sum()), float(cbm[entry].sum())
     if done():
         return picks.tolist(), g, c
     best_err = abs(g - gw_t) + abs(c - cbm_t)
     for _ in range(max_passes):
         improved = False
         for slot in range(k):
-            old = picks[slot]
+            old = entry[slot]
             err = np.abs(gw + (g - gw[old] - gw_t)) + np.abs(cbm + (c - cbm[old] - cbm_t))
-            err[~free] = np.inf
+            err[free == none] = np.inf
             low = err.min()
             if low >= best_err + slack:
                 continue
             near = np.nonzero(err <= low + 2 * slack)[0]
-            near = np.sort(near[np.unique(kind[near], return_index=True)[1]])
-            trial = np.tile(picks, (near.size, 1))
+            if near.size > 1:
+                near = near[np.argsort(free[near])]
+                near = near[np.sort(np.unique(kind[near], return_index=True)[1])]
+            trial = np.tile(entry, (near.size, 1))
             trial[:, slot] = near
             err = np.abs(gw[trial].sum(axis=1) - gw_t) + np.abs(cbm[trial].sum(axis=1) - cbm_t)
             j = int(np.argmin(err))
             if err[j] < best_err:
-                picks[slot] = near[j]
-                free[old], free[near[j]] = True, False
+                new = near[j]
+                given, picks[slot], entry[slot] = int(picks[slot]), free[new], new
+                if back.get(new) and back[new][0] == free[new]:
+                    heapq.heappop(back[new])
+                else:
+                    following[new] += 1
+                heapq.heappush(back.setdefault(old, []), given)
+                free[new], free[old] = first_free(new), first_free(old)
                 best_err = float(err[j])
                 improved = True
-                g, c = float(gw[picks].sum()), float(cbm[picks].sum())
+                g, c = float(gw[entry].sum()), float(cbm[entry].sum())
                 if done():
                     return picks.tolist(), g, c
         if not improved:
@@ -150,26 +176,41 @@ def top_alternatives(gw: np.ndarray, cbm: np.ndarray, k: int, gw_t: float, cbm_t
     return out
 
 
-def expand_units(cases) -> tuple:
+class Units(NamedTuple):
+    """Packages of candidate cases: entry i stands for ``count[i]`` equal shares of case ``case[i]``."""
+
+    gw: np.ndarray
+    cbm: np.ndarray
+    count: np.ndarray
+    case: np.ndarray
+
+    def locate(self, positions: list) -> tuple[list, list]:
+        """Case index and unit number within the case (from 1) of units by position."""
+        ends = np.cumsum(self.count)
+        at = np.searchsorted(ends, positions, side="right")
+        return self.case[at].tolist(), (np.asarray(positions, dtype=np.int64) - ends[at] + self.count[at] + 1).tolist()
+
+
+def case_units(cases) -> Units:
     """Units of candidate cases (already ordered by row_id): equal shares per package.
 
-    ``cases`` is a sequence of mappings with pkg, gw, cbm, sku, row_id.
-    Null measures count as 0. Returns (gw, cbm, case index, unit number).
+    ``cases`` is a sequence of mappings with pkg, gw, cbm, sku, row_id. Null
+    measures count as 0; cases without packages have no units.
     """
-    gw, cbm, owner, unit = [], [], [], []
+    rows = []
     for idx, c in enumerate(cases):
         p = _num(c["pkg"])
-        if p is None or p < 1:
-            continue
-        p = int(p)
-        g, v = _num(c["gw"]), _num(c["cbm"])
-        g = 0.0 if g is None else g / p
-        v = 0.0 if v is None else v / p
-        gw.extend([g] * p)
-        cbm.extend([v] * p)
-        owner.extend([idx] * p)
-        unit.extend(range(1, p + 1))
-    return np.asarray(gw, dtype=float), np.asarray(cbm, dtype=float), owner, unit
+        if p is not None and p >= 1:
+            rows.append(((_num(c["gw"]) or 0.0) / int(p), (_num(c["cbm"]) or 0.0) / int(p), int(p), idx))
+    gw, cbm, count, case = zip(*rows) if rows else ((), (), (), ())
+    return Units(np.asarray(gw, dtype=float), np.asarray(cbm, dtype=float), np.asarray(count, dtype=np.int64), np.asarray(case, dtype=np.int64))
+
+
+def expand_units(cases) -> tuple:
+    """The units one by one, for small pools: (gw, cbm, case index, unit number)."""
+    u = case_units(cases)
+    owner, unit = u.locate(range(int(u.count.sum())))
+    return np.repeat(u.gw, u.count), np.repeat(u.cbm, u.count), owner, unit
 
 
 def _num(x):

@@ -178,3 +178,22 @@ def test_tolerance_lookup(spark, catalog, data_root):
     ])
     got = {r.sku: (r.gw_tol, r.cbm_tol) for r in I.tolerance_lookup(cases, rules, catalog).collect()}
     assert got == {"K1": (0.15, 0.12), "K2": (0.20, 0.15), "K3": (0.10, 0.10), "K4": (0.12, 0.12), "K5": (0.10, 0.10)}
+
+
+def test_pools_of_equal_packages_are_searched_like_single_units():
+    rng = np.random.default_rng(11)
+    for _ in range(200):
+        counts = rng.integers(1, 9, rng.integers(3, 12))
+        gw, cbm = rng.choice([100.0, 250.5, 99.9, 412.25], len(counts)), rng.choice([1.0, 2.5, 0.75], len(counts))
+        each = np.repeat(gw, counts), np.repeat(cbm, counts)
+        k = int(rng.integers(1, counts.sum() + 1))
+        target = rng.choice(counts.sum(), k, replace=False)
+        goal = float(each[0][target].sum()) + rng.choice([0.0, 4.0]), float(each[1][target].sum())
+        assert S.greedy_swap(gw, cbm, k, *goal, 0.10, 0.10, 1e-9, counts=counts) == S.greedy_swap(*each, k, *goal, 0.10, 0.10, 1e-9)
+
+
+def test_a_pool_of_millions_of_packages():
+    units = S.case_units([{"pkg": 5_000_000, "gw": 5e8, "cbm": 5e6}, {"pkg": 7, "gw": 1400.0, "cbm": 7.0}, {"pkg": None, "gw": 1.0, "cbm": 1.0}])
+    assert units.count.tolist() == [5_000_000, 7] and units.locate([4_999_999, 5_000_000]) == ([0, 1], [5_000_000, 1])
+    picks, gw, _ = S.greedy_swap(units.gw, units.cbm, 3, 400.0, 3.0, 0.10, 0.10, 1e-9, counts=units.count)
+    assert gw == 400.0 and sorted(picks)[-1] == 5_000_000
