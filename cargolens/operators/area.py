@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReconConfig
 from ..functions import exact, exact_sum, location_key, month_of, ntz_literal, round_half_up
 from ..functions.dates import EXACT
+from ..session import stored
 from ..sources.rules import Catalog
 from .cases import code_of_display_map
 from .movements import sorted_visits, visits_array
@@ -75,6 +76,37 @@ def area_charges(ledger: DataFrame, catalog: Catalog) -> DataFrame:
                       "utilisation_pct")
 
 
+def charge_corrections(moves: DataFrame, catalog: Catalog) -> DataFrame:
+    """Storage charges that each load date changes, by month and warehouse.
+
+    ``moves`` has one row per area movement of a case version: ``month``,
+    ``location``, ``sqm`` (negative when leaving), ``loaded_on`` and ``until``,
+    the load date of the version that replaced it (null if none did). A
+    replaced version is taken back on that date, so only sums of what each date changed are
+    compared, never whole hubs. Charges are rounded to 4 decimals; a month without any movement has none.
+    """
+    signs = F.array(F.struct(F.col("loaded_on").alias("on"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("on"), F.lit(-1).alias("sign")))
+    signed = F.when(F.col("sign") > 0, F.col("sqm")).otherwise(-F.col("sqm"))
+    steps = stored(moves.select("month", "location", exact("sqm").alias("sqm"), F.inline(signs)).where(F.col("on").isNotNull())
+                   .groupBy("on", "month", "location").agg(F.sum(signed).cast(EXACT).alias("net"), F.sum("sign").alias("moves")), "area-steps")
+    # From here on there are load dates x months x warehouses at most; the months are those of a few years.
+    months = F.array(*[F.lit(r[0]) for r in steps.select("month").distinct().collect()]).cast("array<string>")
+    rates = F.array(*[F.struct(F.lit(x.location).alias("location"), F.lit(x.rate_sqm_month).cast("double").alias("rate")) for x in catalog.stores])
+    grid = steps.select("on").distinct().select("on", F.explode(months).alias("month")).select("on", "month", F.inline(rates))
+    g = grid.join(steps, ["on", "month", "location"], "left").fillna(0, ["moves"]).withColumn("net", F.coalesce("net", F.lit(0).cast(EXACT)))
+    so_far = Window.partitionBy("location", "month").orderBy("on").rowsBetween(Window.unboundedPreceding, 0)
+    g = g.withColumns({"net": F.sum("net").over(so_far), "moves": F.sum("moves").over(so_far)})
+    g = g.withColumns({"stock": F.sum("net").over(Window.partitionBy("location", "on").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)),
+                       "listed": F.sum("moves").over(Window.partitionBy("month", "on")) > 0})
+    charge = F.round((F.col("stock").cast(EXACT) * exact("rate")).cast(EXACT), 4)
+    none = F.lit(0).cast("decimal(38,4)")
+    g = g.withColumn("after", F.when(F.col("listed"), charge).otherwise(none).cast("decimal(38,4)"))
+    g = g.withColumn("before", F.coalesce(F.lag("after").over(Window.partitionBy("location", "month").orderBy("on")), none))
+    return g.where(F.col("after") != F.col("before")).select(
+        F.col("on").alias("loaded_on"), "month", "location", F.col("before").cast("double").alias("charge_before"),
+        F.col("after").cast("double").alias("charge_after"), (F.col("after") - F.col("before")).cast("double").alias("correction"))
+
+
 def area_pivot(ledger: DataFrame, charges: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per month, in/out/stock/charge side by side per warehouse."""
     j = ledger.join(charges.select("month", "location", "charge"), ["month", "location"], "left")

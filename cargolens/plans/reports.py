@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, STORE_KINDS, ReconConfig
+from ..functions import month_of
 from ..operators import area as A
 from ..operators import movements as M
 from ..operators import reports as R
+from ..operators.cases import resolve_area
+from .hub import case_history
 from .movements import inbound_events, outbound_events
 from .workspace import Workspace
 
@@ -101,6 +104,19 @@ def area_charges(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT)
     return A.area_charges(area_ledger(spark, data_dir, cfg), ws.catalog)
 
 
+def charge_corrections(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None) -> DataFrame:
+    """Monthly storage charges that each case-list batch corrects, from the versions of the incremental hub."""
+    ws = _ws(spark, data_dir, cfg)
+    until = F.lead("loaded_on").over(Window.partitionBy("sku").orderBy("loaded_on"))
+    versions = resolve_area(case_history(spark, data_dir, cfg, state_dir).withColumn("until", until), cfg)
+    extra = ("sqm_resolved", "loaded_on", "until")
+    arrived = M.visits(versions, ws.catalog, extra=extra).where(F.col("kind").isin(*STORE_KINDS)).withColumn("month", month_of("ts"))
+    left = M.outbound_events(versions, ws.catalog, ws.lanes, first_exit_only=False, extra=extra)
+    columns = ["month", "location", "loaded_on", "until"]
+    moves = arrived.select(*columns, F.col("sqm_resolved").alias("sqm")).unionByName(left.select(*columns, (-F.col("sqm_resolved")).alias("sqm")))
+    return A.charge_corrections(moves, ws.catalog)
+
+
 def area_pivot(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """One row per month with each warehouse's in, out, stock and charge."""
     ws = _ws(spark, data_dir, cfg)
