@@ -5,7 +5,8 @@ their own and again with each license template as a raw dictionary. The
 templates that save the most, and those of licenses named there, are compared
 word by word. A notice is the stretch of words that agrees best with a template.
 It may stand inside other text, but must name its license or be long enough to
-be the license's own wording.
+be the license's own wording. The version is the one that the notice states,
+also if no template has it ("CC-BY-3.0"); without one only the family is known ("GPL").
 
 Null and empty texts hold no notice. A document gives one row per notice found.
 """
@@ -40,6 +41,10 @@ _TRIGGERS = re.compile(TRIGGERS)
 _WORDS = re.compile(r"[\w.+-]*\w")
 _CLOSING = re.compile(r"[^\w\s]*")
 
+# A version behind a license's name, or behind the word itself.
+_VERSION = re.compile(r"(?i)(?:\bversion|\bv\.?|licen[sc]e|gpl|mpl|apache|\bcc[ -]by(?:-\w\w)*|attribution(?:-\w+)?|cc0)[\s,(-]*v?(\d+(?:\.\d+)?)")
+_VERSIONED = re.compile(r"(.+)-\d+\.\d+")
+
 BLOCKS = "doc_id long, block int, license string, saved double, differing_words int, words int, text string"
 
 
@@ -67,6 +72,17 @@ def _agreeing(same: np.ndarray) -> Iterator[tuple[int, int]]:
         parts += [(a, a + start), (a + end, b)]
 
 
+def with_stated_version(name: str, notice: str) -> str:
+    """The license of a template with the version that the notice states, or its family if there is none."""
+    family = _VERSIONED.fullmatch(name)
+    if not family:
+        return name
+    stated = _VERSION.search(notice)
+    if not stated:
+        return family[1]
+    return f"{family[1]}-{stated[1]}" + ("" if "." in stated[1] else ".0")
+
+
 class LicenseMatcher:
     """Compares texts with templates; one per worker process and set of templates."""
 
@@ -116,7 +132,9 @@ class LicenseMatcher:
         _, _, name, differing, a, b = min(ranked)
         start = spans[a][0]
         end = _CLOSING.match(text, spans[b - 1][1]).end()
-        return Notice(name, self._saved(text[start:end], name), differing, b - a, start, end)
+        # The version may follow the stretch if no template has it.
+        license = with_stated_version(name, text[start:spans[min(b + 2, len(spans)) - 1][1]])
+        return Notice(license, self._saved(text[start:end], name), differing, b - a, start, end)
 
     def notices(self, text: str) -> list[Notice]:
         """All notices of a text in their order."""

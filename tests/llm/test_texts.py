@@ -153,6 +153,18 @@ def test_license_lines(line, name):
     assert (found and found[0]) == name
 
 
+@pytest.mark.parametrize("line, name", [
+    ("This work is licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("Licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("Licensed under the GNU General Public License.", "GPL"),
+    ("This work is licensed under the GNU General Public License. 3 files are missing.", "GPL"),
+    ("Released under the GPL version 3.", "GPL-3.0"), ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+])
+def test_versions_are_those_stated(line, name):
+    assert licenses.LicenseMatcher(licenses.TEMPLATES).best(line).license == name
+
+
 def test_license_blocks_of_documents(spark):
     mit = licenses.TEMPLATES["MIT"].split("\n")[2]
     texts = [f"some text\n{mit.replace('obtaining', 'getting')}\nmore text", "no notice", *odd_texts()]
