@@ -105,14 +105,20 @@ def _store(v: Column) -> Column:
 
 
 def inbound_events(cases: DataFrame, catalog: Catalog, lanes, extra: tuple = ()) -> DataFrame:
-    """Warehouse/offshore arrivals that are not the destination of a transfer of the same case."""
+    """Warehouse/offshore arrivals that are not the destination of a transfer of the same case.
+
+    ``new_case`` marks one arrival of each case and ``new_in_month`` one in each of its months, so
+    that cases can be counted by adding up.
+    """
     df = with_movement_arrays(cases, catalog, lanes)
     dests = F.transform(F.col("_xfers"), lambda t: t.to_location)
     arrivals = F.filter(F.col("_visits"), lambda v: _store(v) & ~F.array_contains(dests, v.location))
-    e = df.select("sku", "qty", *extra, F.explode(arrivals).alias("_v"))
+    months = F.transform("_arrivals", lambda v: month_of(v.ts))
+    e = df.withColumn("_arrivals", arrivals).select("sku", "qty", *extra, months.alias("_months"), F.posexplode("_arrivals").alias("_i", "_v"))
+    month = month_of(F.col("_v.ts"))
     return e.select(
-        "sku", F.col("_v.location").alias("location"), F.col("_v.ts").alias("ts"),
-        month_of(F.col("_v.ts")).alias("month"), "qty", *extra,
+        "sku", F.col("_v.location").alias("location"), F.col("_v.ts").alias("ts"), month.alias("month"), "qty", *extra,
+        (F.col("_i") == 0).alias("new_case"), (F.array_position("_months", month) == F.col("_i") + 1).alias("new_in_month"),
     )
 
 
@@ -158,26 +164,28 @@ def outbound_events(cases: DataFrame, catalog: Catalog, lanes, first_exit_only:
     )
 
 
-def _cube_all(df: DataFrame, aggs: list) -> DataFrame:
-    out = df.cube("location", "month").agg(*aggs)
-    return out.withColumns({
-        "location": F.coalesce(F.col("location"), F.lit("ALL")),
-        "month": F.coalesce(F.col("month"), F.lit("ALL")),
-    })
+def _with_totals(df: DataFrame, *sums: Column) -> DataFrame:
+    """Sums by (location, month), with 'ALL' totals made from them: rows are not repeated for each total."""
+    each = df.groupBy("location", "month").agg(*sums)
+    return each.cube("location", "month").agg(*[F.sum(c).cast("long").alias(c) for c in each.columns[2:]]).withColumns({
+        "location": F.coalesce(F.col("location"), F.lit("ALL")), "month": F.coalesce(F.col("month"), F.lit("ALL"))})
 
 
 def inbound_totals(events: DataFrame) -> DataFrame:
-    """Packages and distinct cases by (location, month) with 'ALL' totals."""
-    return _cube_all(events, [
-        F.sum("qty").cast("long").alias("qty"), F.countDistinct("sku").cast("long").alias("cases"),
-    ]).select("location", "month", "qty", "cases")
+    """Packages and distinct cases by (location, month) with 'ALL' totals, from all inbound events.
+
+    A case arrives at a location once, so its arrivals count it there; over all
+    locations the marked ones do.
+    """
+    totals = _with_totals(events, F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("arrivals"),
+                          F.count_if("new_in_month").alias("in_month"), F.count_if("new_case").alias("in_all"))
+    cases = F.when(F.col("location") != "ALL", F.col("arrivals")).when(F.col("month") != "ALL", F.col("in_month")).otherwise(F.col("in_all"))
+    return totals.select("location", "month", "qty", cases.alias("cases"))
 
 
 def outbound_totals(events: DataFrame) -> DataFrame:
     """Packages and event counts by (location, month) with 'ALL' totals."""
-    return _cube_all(events, [
-        F.sum("qty").cast("long").alias("qty"), F.count(F.lit(1)).cast("long").alias("events"),
-    ]).select("location", "month", "qty", "events")
+    return _with_totals(events, F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("events")).select("location", "month", "qty", "events")
 
 
 def direct_delivery(cases_with_flow: DataFrame, catalog: Catalog) -> DataFrame:

@@ -195,3 +195,14 @@ def test_best_match_keeps_an_exact_hit_or_the_smaller_error(spark, path):
             assert abs(r.err_gw) <= 0.1 + 1e-6 and abs(r.err_cbm) <= 0.1 + 1e-6 and r.sum_gw - r.err_gw == near(t.gw_target)
         # Packages that match on their own match here as well.
         assert r.found or t.match_status != "PASS"
+
+
+def test_inbound_totals_count_each_case_once(spark, path):
+    events = movements.inbound_events(Workspace.of(spark, path)).collect()
+    qty, skus = Counter(), defaultdict(set)
+    for e in events:
+        for key in ((e.location, e.month), (e.location, "ALL"), ("ALL", e.month), ("ALL", "ALL")):
+            qty[key] += e.qty
+            skus[key].add(e.sku)
+    assert len(skus["ALL", "ALL"]) < len(events)
+    assert {(r.location, r.month): (r.qty, r.cases) for r in movements.inbound(spark, path).collect()} == {k: (qty[k], len(skus[k])) for k in qty}
