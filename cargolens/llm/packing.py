@@ -73,7 +73,8 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capaci
     end = np.array([end_id], "<u4").tobytes()
     tokens = encoder(definition)
     for batch in batches:
-        for part in text_slices(batch):
+        # Words that occur twice in a slice are encoded once, so larger slices save work.
+        for part in text_slices(batch, 4_000_000):
             rows = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text"))):
                 ids += end
