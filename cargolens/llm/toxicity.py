@@ -4,7 +4,8 @@ Texts are folded first: lower case, look-alike letters of other alphabets and
 digits or signs used as letters become plain letters, and everything else
 becomes a single space. The lexicon holds whole words and beginnings of words
 with the evidence that labelled texts give for them. Exception phrases
-("trash can") hide the terms inside them. The sum of the weights, as it is and
+("trash can") hide the terms inside them; some are given, others are learned
+from harmless texts that use them. The sum of the weights, as it is and
 for the length of the text, gives the score by a logistic curve.
 
 Null and empty texts match nothing and get the lowest score.
@@ -15,13 +16,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import fold as fold_of
@@ -94,7 +95,14 @@ class Lexicon:
                 hidden.append((start, end))
             else:
                 found[start] = max(found.get(start, 0.0), weight)  # one term per word, the strongest
-        total = sum(w for at, w in found.items() if not any(a <= at < b for a, b in hidden))
+        hidden.sort()
+        total, covered, i = 0.0, 0, 0
+        for at in sorted(found):
+            while i < len(hidden) and hidden[i][0] <= at:
+                covered = max(covered, hidden[i][1])
+                i += 1
+            if at >= covered:
+                total += found[at]
         return total, total / math.sqrt(4 + words.count(" "))
 
     def score(self, text: str) -> float:
@@ -104,19 +112,31 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _terms(text: str) -> set[str]:
+    """Whole words of a text and their beginnings."""
+    words = set(folded(text).split())
+    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEM_LETTERS if len(w) > n}
+
+
+def _phrases(text: str, lexicon: Lexicon) -> set[str]:
+    """Neighbouring words of which one holds a term of the lexicon."""
+    words = folded(text).split()
+    terms = {w for w in set(words) if lexicon.features(w)[0] > 0}
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in terms or b in terms}
+
+
+def _counts(batches: Iterator[pa.RecordBatch], parts: Callable[[str], set[str]]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts each part occurs."""
     toxic, clean = Counter(), Counter()
     for batch in batches:
         for text, label in zip(text_list(batch.column("text")), batch.column("label").to_pylist()):
-            words = set(folded(text).split())
-            found = {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEM_LETTERS if len(w) > n}
-            (toxic if label else clean).update(found)
-    terms = list(toxic.keys() | clean.keys())
-    for i in range(0, len(terms), 50_000):
-        some = terms[i:i + 50_000]
+            (toxic if label else clean).update(parts(text))
+    found = list(toxic.keys() | clean.keys())
+    for i in range(0, len(found), 50_000):
+        some = found[i:i + 50_000]
         yield pa.RecordBatch.from_arrays(
             [pa.array(some, pa.string()), pa.array([toxic[t] for t in some], pa.int64()), pa.array([clean[t] for t in some], pa.int64())],
-            names=["term", "toxic", "clean"])
+            names=["part", "toxic", "clean"])
 
 
 def _features(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
@@ -137,31 +157,52 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return tuple(float(v) for v in w)
 
 
+def label_shares(labels: DataFrame, label_col: str = "toxic", training_texts: int = TRAINING_TEXTS) -> dict[int, float]:
+    """Share of the rows of each label to learn from, so that either label gives up to half of ``training_texts``."""
+    rows = labels.groupBy(F.col(label_col).cast("int").alias("label")).agg(F.count("*").alias("n")).where("label in (0, 1)").collect()
+    return {r.label: min(1.0, training_texts / 2 / r.n) for r in rows}
+
+
+def _sampled(hashed: str, label: str, shares: dict[int, float]) -> Column:
+    limit = lambda y: int(shares.get(y, 1.0) * 1_000_000)
+    return F.pmod(F.xxhash64(hashed), F.lit(1_000_000)) < F.when(F.col(label).cast("int") == 1, limit(1)).otherwise(limit(0))
+
+
 def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", exceptions: tuple[str, ...] = EXCEPTIONS,
-                  training_texts: int = TRAINING_TEXTS, lexicon_terms: int = LEXICON_TERMS) -> Lexicon:
+                  training_texts: int = TRAINING_TEXTS, lexicon_terms: int = LEXICON_TERMS,
+                  shares: dict[int, float] | None = None) -> Lexicon:
     """A lexicon from texts labelled 0 or 1, of which about ``training_texts`` are used.
 
+    Both labels are sampled on their own, so rare toxic texts all count; the
+    curve is set back to how frequent they are. ``shares`` tells that
+    ``labelled`` is such a sample already (see ``label_shares``).
+
     A term's weight is its log odds less one and a half standard errors, so
-    rare terms count little. Near copies, known by their smallest and largest
-    word hash, count once. Without labels of both kinds the lexicon is empty.
+    rare terms count little. Two words that hold a term but occur mostly in
+    clean texts become an exception. Near copies, known by their smallest and
+    largest word hash, count once. Without labels of both kinds the lexicon is empty.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null and label is not null")
+    if shares is None:
+        shares = label_shares(rows, "label", training_texts)
+        rows = rows.where(_sampled("text", "label", shares))
     hashes = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))
-    share = min(1.0, training_texts / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    picked = written(picked.withColumn("low", F.array_min(hashes)).withColumn("high", F.array_max(hashes))
-                     .dropDuplicates(["low", "high"]).select("text", "label"), "toxicity-training")
+    one = F.min(F.struct(F.xxhash64("text").alias("hash"), "label", "text")).alias("one")
+    picked = written(rows.groupBy(F.array_min(hashes), F.array_max(hashes)).agg(one).select("one.text", "one.label"), "toxicity-training")
     n = {r.label: r.n for r in picked.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not n.get(1) or not n.get(0):
         return Lexicon({}, exceptions)
     t, c = F.col("toxic") + 0.5, F.col("clean") + 0.5
-    weight = F.log(t / (n[1] + 1)) - F.log(c / (n[0] + 1)) - 1.5 * F.sqrt(1 / t + 1 / c)
-    terms = (picked.mapInArrow(_terms, "term string, toxic long, clean long").groupBy("term")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic >= 3")
-             .withColumn("weight", weight).where("weight > 2").orderBy(F.desc("weight"), "term").limit(lexicon_terms))
-    lexicon = Lexicon({r.term: r.weight for r in terms.collect()}, exceptions)
+    odds, error = F.log(t / (n[1] + 1)) - F.log(c / (n[0] + 1)), 1.5 * F.sqrt(1 / t + 1 / c)
+    count = lambda parts: (picked.mapInArrow(partial(_counts, parts=parts), "part string, toxic long, clean long")
+                           .groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    terms = count(_terms).where("toxic >= 3").withColumn("weight", odds - error).where("weight > 2").orderBy(F.desc("weight"), "part").limit(lexicon_terms)
+    lexicon = Lexicon({r.part: r.weight for r in terms.collect()}, ())
+    harmless = count(partial(_phrases, lexicon=lexicon)).where("clean >= 3").where(odds + error < 0).select("part")
+    lexicon = Lexicon(lexicon.weights, tuple(sorted({*exceptions, *(r.part for r in harmless.collect())})))
     seen = np.array([tuple(r) for r in picked.mapInArrow(partial(_features, lexicon=lexicon), "label int, total double, by_length double").collect()], float)
-    lexicon.curve = fit_curve(seen[:, 1:], seen[:, 0])
+    bias, *slopes = fit_curve(seen[:, 1:], seen[:, 0])
+    lexicon.curve = (bias - math.log(shares.get(1, 1.0) / shares.get(0, 1.0)), *slopes)
     return lexicon
 
 
@@ -176,21 +217,20 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_
     return texts_of(docs, id_col, text_col).mapInArrow(partial(_score, lexicon=lexicon), "doc_id long, score double")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """``text`` and ``toxic`` of about ``training_texts`` labelled documents, picked by a hash of their id.
+def labelled_texts(docs: DataFrame, labels: DataFrame, shares: dict[int, float]) -> DataFrame:
+    """``text`` and ``toxic`` of these shares of the labelled documents, picked by a hash of their id.
 
-    So many ids at most are sent to all tasks, and the texts stay where they are.
+    Only the picked ids are sent to all tasks, and the texts stay where they are.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, training_texts / max(1, labels.count()))
-    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    return texts_of(docs).join(F.broadcast(picked), "doc_id").select("text", "toxic")
+    return texts_of(docs).join(F.broadcast(labels.where(_sampled("doc_id", "toxic", shares))), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned from two thirds of the labels."""
     docs = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(fold_of("doc_id", FOLDS) != HELD_OUT_FOLD)
-    lexicon = learn_lexicon(labelled_texts(docs, labels))
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    shares = label_shares(labels)
+    lexicon = learn_lexicon(labelled_texts(docs, labels, shares), shares=shares)
     held_out = F.coalesce(fold_of("doc_id", FOLDS) == HELD_OUT_FOLD, F.lit(False))
     return score_texts(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 import textwrap
 
 import pytest
@@ -74,6 +75,40 @@ def test_exceptions_and_length():
     assert short > 5 * long and math.isclose(lexicon.score("fine"), 1 / (1 + math.exp(4)))
 
 
+def test_overlapping_exceptions_hide_terms():
+    lexicon = toxicity.Lexicon({" trash ": 4.0, " can ": 3.0, " bin ": 1.0}, ("trash can", "can bin"))
+    assert lexicon.features("trash can bin")[0] == 0 and lexicon.features("trash can bin can trash")[0] == 7
+
+
+def test_rare_toxic_texts_and_harmless_phrases(spark):
+    rng = random.Random(12)
+    # Made-up insult "zurkish", harmless in "zurkish tea".
+    learned = lambda toxic, clean, **sizes: toxicity.learn_lexicon(spark.createDataFrame(
+        [(f"{words(rng, 30)} zurkish {words(rng, 5)}", 1) for _ in range(toxic)]
+        + [(f"{words(rng, 30)} {'zurkish tea' if i % 16 == 0 and clean < 1000 else ''} {words(rng, 5)}", 0) for i in range(clean)],
+        "text string, toxic int"), **sizes)
+    rare = learned(30, 3000, training_texts=1000)  # a sixth of the clean texts, all toxic ones
+    assert " zurkish " in rare.weights and rare.score("plain words") < 0.05 and rare.score("you zurkish fool") >= 0.7
+    lexicon = learned(300, 300)
+    assert "zurkish tea" in lexicon.exceptions and lexicon.score("you zurkish fool") >= 0.7
+    assert lexicon.score("a cup of zurkish tea") == lexicon.score("a cup of green tea") < 0.1
+
+
+def test_scores_of_a_folder(spark, tmp_path):
+    rng = random.Random(13)
+    labels = [int(rng.random() < 0.3) for _ in range(300)]
+    texts = [words(rng, 30) + " zurkish" * y for y in labels] + odd_texts()
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    # Labels of the held-out third are turned round: nothing may be learned from them.
+    held_out = [zlib.crc32(str(i).encode()) % 3 == 1 for i in range(len(texts))]
+    given = [(i, 1 - y if held_out[i] else y) for i, y in enumerate(labels)] + [(None, 1), (5000, 1)]
+    spark.createDataFrame(given, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = sorted(toxicity.document_toxicity(spark, str(tmp_path)).collect())
+    assert [r.held_out for r in got] == held_out
+    assert [r.predicted for r in got] == labels + [0] * len(odd_texts())
+    assert all(r.predicted == (r.score >= 0.7) for r in got)
+
+
 QUESTION = "On Monday the baker Anna sells 12 loaves for 3 dollars each and 12 rolls, how much does Anna earn by noon?"
 
 
