@@ -31,14 +31,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import key_runs, read_corpus_table, text_partitions, texts_of, written
-from .shingles import _BLOCK, _BYTE_VALUES, _POWERS, mixed, utf8_view
+from .shingles import _BYTE_VALUES, _POWERS, mixed, utf8_view
 from .suffix_array import common_prefixes, suffix_array
 
 WINDOW = 200
 ANCHOR = 32
 # Bytes of segment text in one suffix array, and different segments of one anchor that may share it.
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 SHARD_SEGMENTS = 3000
+# Bytes of a text that are cut into segments at once.
+CUT_BYTES = 1 << 18
 
 # Hash values of the 256 bytes: words ignore punctuation, repeated strings do not.
 _VALUES = mixed(_BYTE_VALUES + np.arange(1, 257, dtype=np.uint64))
@@ -76,7 +78,7 @@ SEGMENTS = "doc_id long, text_hash long, at long, size int, anchor long, content
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    step = _BLOCK - window
+    step = max(CUT_BYTES, 2 * window)
     for batch in batches:
         data, rows = utf8_view(batch.column("text"))
         ids, hashes = batch.column("doc_id"), batch.column("text_hash")
