@@ -5,6 +5,9 @@ date the row with the smallest number is kept, so files may come in any order,
 also for dates that were merged long ago: the result is that of a build from
 all files at once. Only buckets that new rows fall into are written anew.
 
+Totals over the current cases are kept beside them. A run takes back what the
+cases in its files counted before and adds what they count now.
+
 Files of the case list are added, never changed; a file that was written again
 is merged again. The number of buckets is fixed when the first files are merged.
 """
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cases as C
 from ..operators import history as V
+from ..operators import totals as T
 from ..session import stored
 from ..sources import SCHEMAS, nan_to_null, table_path
 from .commits import commit, commits, read_if_there
@@ -80,6 +84,7 @@ class CaseHistory:
             self._write(rows, "days", run)
             days = self.spark.read.parquet(f"{self.state}/days/{run}")
             self._write(V.versions(days, self.content), "versions", run)
+            self._change_totals(new.select("sku").distinct(), touched, run)
         if stop_after is None:
             self.spark.createDataFrame([(run, *f) for f in files], FILES).write.mode("append").parquet(f"{self.state}/files")
         row = (len(self.commits) + 1, run, dates, touched, of)
@@ -89,6 +94,25 @@ class CaseHistory:
     def _write(self, rows: DataFrame, table: str, run: str) -> None:
         rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.state}/{table}/{run}")
 
+    def _case_totals(self, versions: DataFrame) -> DataFrame:
+        cases = C.with_flow(C.resolve_area(versions.where("latest"), self.ws.cfg), self.ws.catalog)
+        return T.case_totals(C.with_final_location(cases, self.ws.catalog))
+
+    def _change_totals(self, changed: DataFrame, touched: list[int], run: str) -> None:
+        """Write the totals that hold once this run counts, from the ones before and the changed cases."""
+        now = self.spark.read.parquet(f"{self.state}/versions/{run}").join(changed, "sku", "left_semi")
+        added, before = self._case_totals(now), self._read("versions", touched)
+        none = self.spark.createDataFrame([], T.TOTALS)
+        taken_back = none if before is None else self._case_totals(before.join(changed, "sku", "left_semi"))
+        after = T.changed_totals(self.totals() if self.commits else none, taken_back, added)
+        after.coalesce(1).write.parquet(f"{self.state}/totals/{run}")
+
+    def totals(self) -> DataFrame:
+        """Totals over the current cases (see ``operators.totals``); counted anew if the last run kept none."""
+        last = next((c.id for c in reversed(self.commits) if c.buckets), None)
+        kept = read_if_there(self.spark, f"{self.state}/totals/{last}", T.TOTALS) if last else None
+        return self._case_totals(self.versions()) if kept is None else kept
+
     def _read(self, table: str, buckets: list[int] | None = None) -> DataFrame | None:
         """The current state of all or some buckets, None if they are empty."""
         current = {b: c.id for c in self.commits for b in c.buckets}

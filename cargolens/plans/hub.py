@@ -16,6 +16,7 @@ from ..operators import cases as C
 from ..operators import hub as H
 from ..operators.common import one_row
 from ..operators.stock import stock_case_rows
+from ..operators.totals import summaries
 from ..session import work_root
 from ..streaming.scans import case_timeline
 from . import invoices as INV
@@ -132,6 +133,17 @@ def case_history(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT,
     return history.versions()
 
 
+def case_totals(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None) -> DataFrame:
+    """Cases, packages, weight, volume and area per vendor, flow and location, kept up to date with every case-list file.
+
+    New files are merged first. The figures come from running totals, so the
+    hub itself is not read; see ``operators.totals``.
+    """
+    history = CaseHistory(Workspace.of(spark, data_dir, cfg), state_dir or merge_state(spark, data_dir))
+    history.merge()
+    return summaries(history.totals())
+
+
 def hub_changeset(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT, state_dir: str | None = None) -> DataFrame:
     """What each case-list batch inserted or replaced in the incremental hub, with the changed columns."""
     kind = F.when(F.col("version") == 1, "INSERT").otherwise("UPDATE").alias("change_type")
