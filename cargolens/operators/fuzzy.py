@@ -6,9 +6,13 @@ gives the same string, with da + db <= 0.1 (la + lb). As lb = la - da + db,
 that is 1.1 da + 0.9 db <= 0.2 la, so da <= 2 la / 11 (and db <= 2 lb / 11).
 Each code emits its deletion variants within that bound; invoice codes key a
 variant by each deletion count the case side may have, case codes by their
-own. An equi-join on (variant, deletions) finds every
+own. An equi-join on the hash of (variant, deletions) finds every
 qualifying pair (no pair is lost), and the exact ratio is then checked on
 the candidates only.
+
+A short list of codes has very many variants. Codes are therefore spread over
+tasks before they are varied, and both sides of the join are shuffled: judged
+by the size of the codes, Spark would send all variants to every executor.
 """
 
 from __future__ import annotations
@@ -38,13 +42,17 @@ def max_deletions(length: int) -> int:
 
 def deletion_variants(s: str):
     """(variant, deletions) for every way of deleting up to ``max_deletions`` characters."""
-    seen = set()
     n = len(s)
     for d in range(max_deletions(n) + 1):
+        seen = set()
         for drop in itertools.combinations(range(n), d):
-            v = "".join(ch for i, ch in enumerate(s) if i not in drop) if d else s
-            if (v, d) not in seen:
-                seen.add((v, d))
+            v, start = "", 0
+            for i in drop:
+                v += s[start:i]
+                start = i + 1
+            v += s[start:]
+            if v not in seen:
+                seen.add(v)
                 yield v, d
 
 
@@ -70,6 +78,17 @@ def _variants(side: str):
     return run
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows spread over all cores for a step that costs far more than their size tells."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 4, *keys)
+
+
+def _keys(codes: DataFrame, side: str, name: str) -> DataFrame:
+    """(key, code) for every variant of every code, with the code as column ``name``."""
+    variants = spread(codes, "code").mapInPandas(_variants(side), VARIANT_SCHEMA)
+    return variants.select(F.xxhash64("variant", "need").alias("key"), F.col("code").alias(name))
+
+
 def of_matching_length(codes: DataFrame, others: DataFrame) -> DataFrame:
     """Codes for which ``others`` has one of a length that allows a ratio of 0.9.
 
@@ -96,10 +115,10 @@ def similar_codes(invoice_codes: DataFrame, case_codes: DataFrame) -> DataFrame:
     """Pairs (invoice_code, case_code) of strict codes with ratio >= 0.9, or equal."""
     a = invoice_codes.select(F.col("strict").alias("code")).where(F.col("code") != "").distinct()
     b = case_codes.select(F.col("strict").alias("code")).where(F.col("code") != "").distinct()
-    av = of_matching_length(a, b).mapInPandas(_variants("invoice"), VARIANT_SCHEMA)
-    bv = of_matching_length(b, a).mapInPandas(_variants("case"), VARIANT_SCHEMA)
-    cand = av.join(bv.withColumnRenamed("code", "case_code"), ["variant", "need"]).select(
-        F.col("code").alias("invoice_code"), "case_code").distinct()
+    av = _keys(of_matching_length(a, b), "invoice", "invoice_code")
+    bv = _keys(of_matching_length(b, a), "case", "case_code")
+    cand = av.hint("merge").join(bv, "key").select("invoice_code", "case_code")
+    cand = spread(cand, "invoice_code", "case_code").distinct()
     scored = cand.mapInPandas(_ratios, PAIR_SCHEMA)
     keep = (F.col("invoice_code") == F.col("case_code")) | (F.col("ratio") >= RATIO - 1e-12)
     return scored.where(keep).withColumn("exact", F.col("invoice_code") == F.col("case_code"))

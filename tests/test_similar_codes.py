@@ -27,3 +27,14 @@ def test_equals_all_pairs_and_skips_lonely_lengths(spark):
     assert time.perf_counter() - start < 60
     assert {(r.invoice_code, r.case_code) for r in got} == want and len(got) == len(want)
     assert all(r.exact == (r.invoice_code == r.case_code) for r in got)
+
+
+def test_short_lists_of_codes_are_spread_and_their_many_variants_never_broadcast(spark):
+    # Made-up codes; the list is tiny, its variants are not.
+    codes = spark.createDataFrame([(f"PRJ-L00-HE-{i:04d}",) for i in range(300)], "strict string").coalesce(1)
+    found = similar_codes(codes, codes)
+    assert found.count() > 300
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [line for line in lines if "Join [key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
