@@ -197,3 +197,23 @@ def test_a_pool_of_millions_of_packages():
     assert units.count.tolist() == [5_000_000, 7] and units.locate([4_999_999, 5_000_000]) == ([0, 1], [5_000_000, 1])
     picks, gw, _ = S.greedy_swap(units.gw, units.cbm, 3, 400.0, 3.0, 0.10, 0.10, 1e-9, counts=units.count)
     assert gw == 400.0 and sorted(picks)[-1] == 5_000_000
+
+
+def test_alternatives_of_22_units_do_not_hold_all_four_million_subsets():
+    import itertools
+    import tracemalloc
+
+    import numpy as np
+
+    from cargolens.operators.subset_search import top_alternatives
+
+    rnd = np.random.default_rng(5)
+    gw, cbm = np.round(rnd.uniform(50, 3000, 22), 2), np.round(rnd.uniform(0.1, 20, 22), 3)
+    tracemalloc.start()
+    got = top_alternatives(gw, cbm, 2, 4100.0, 17.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
+    sets = [list(c) for size in range(1, 5) for c in itertools.combinations(range(22), size)]
+    errors = sorted((abs(sum(gw[c]) - 4100.0) + abs(sum(cbm[c]) - 17.0), len(c), c) for c in sets)
+    assert [positions for positions, *_ in got] == [c for _, _, c in errors[:3]]
