@@ -30,3 +30,15 @@ def test_scans_are_not_sorted_before_they_are_shuffled(spark, catalog):
     assert events.count() == 40
     below = plan(events).split("Exchange", 1)[1]
     assert "Aggregate" not in below and "Sort" not in below.split("\n", 1)[1]
+
+
+def test_ingest_writes_nothing_but_the_events(spark, catalog):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    steps = f"{spark.conf.get('spark.cargolens.workDir')}/**/scan-batch*"
+    before = set(glob.glob(steps, recursive=True))
+    for ids in (range(0, 60), range(40, 90), range(40, 90)):
+        made_up_scans(spark, ids).write.mode("append").parquet(f"{folder}/case_scans.parquet")
+        ST.ingest_stream(spark, f"{folder}/case_scans.parquet", catalog, f"{folder}/events", f"{folder}/checkpoint")
+    got = [r.scan_id for r in ST.read_events(spark, f"{folder}/events").collect()]
+    assert sorted(got) == list(range(90))
+    assert set(glob.glob(steps, recursive=True)) == before
