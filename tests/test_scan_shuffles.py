@@ -42,3 +42,12 @@ def test_ingest_writes_nothing_but_the_events(spark, catalog):
     got = [r.scan_id for r in ST.read_events(spark, f"{folder}/events").collect()]
     assert sorted(got) == list(range(90))
     assert set(glob.glob(steps, recursive=True)) == before
+
+
+def test_transitions_across_blocks_without_sorting_by_case_again(spark, catalog, monkeypatch):
+    events = ST.dedup_batch(ST.clean_scans(made_up_scans(spark, range(120)), catalog))
+    want = set(map(tuple, ST.transition_violations(events).collect()))
+    monkeypatch.setattr(ST, "BLOCK", 4)
+    found = ST.transition_violations(events)
+    assert set(map(tuple, found.collect())) == want and {r[1] for r in want} >= {"reversal", "illegal_transition"}
+    assert "SortAggregate" not in plan(found)
