@@ -51,3 +51,47 @@ def test_transitions_across_blocks_without_sorting_by_case_again(spark, catalog,
     found = ST.transition_violations(events)
     assert set(map(tuple, found.collect())) == want and {r[1] for r in want} >= {"reversal", "illegal_transition"}
     assert "SortAggregate" not in plan(found)
+
+
+class State:
+    """Stands for the state of one case and counts how often it is asked."""
+
+    calls = 0
+
+    def __init__(self):
+        self.value, self.lists = None, {}
+
+    def __getattribute__(self, name):
+        if name in ("get", "update", "exists", "getValue", "updateValue"):
+            State.calls += 1
+        return object.__getattribute__(self, name)
+
+    def get(self):
+        return self.value
+
+    def exists(self):
+        return self.value is not None
+
+    def update(self, value):
+        self.value = value
+
+    def getValue(self, key):
+        return self.lists[key]
+
+    def updateValue(self, key, value):
+        self.lists[key] = value
+
+    def getMapState(self, *_):
+        return State()
+
+    getValueState = getMapState
+
+
+def test_a_case_with_few_scans_is_one_value_in_the_state():
+    journeys = J.Journeys(DEFAULT)
+    journeys.init(State())
+    State.calls = 0
+    times = [START + dt.timedelta(days=10 * i) for i in range(40)]
+    scans = pd.DataFrame({"sku": "HEXU1", "scan_id": range(40), "stage": [i % 5 for i in range(40)], "scan_ts": times})
+    entries = list(journeys.handleInputRows(("HEXU1",), iter([scans]), None))
+    assert len(entries) == 1 and State.calls == 2
