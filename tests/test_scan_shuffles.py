@@ -6,7 +6,9 @@ import tempfile
 
 import pandas as pd
 
+from cargolens import session
 from cargolens.config import DEFAULT
+from cargolens.plans.workspace import Workspace
 from cargolens.sources import SCHEMAS
 from cargolens.streaming import journeys as J
 from cargolens.streaming import scans as ST
@@ -95,3 +97,14 @@ def test_a_case_with_few_scans_is_one_value_in_the_state():
     scans = pd.DataFrame({"sku": "HEXU1", "scan_id": range(40), "stage": [i % 5 for i in range(40)], "scan_ts": times})
     entries = list(journeys.handleInputRows(("HEXU1",), iter([scans]), None))
     assert len(entries) == 1 and State.calls == 2
+
+
+def test_tables_are_written_by_tasks_of_bounded_size(spark, data_root, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="pieces-")
+    spark.range(4000).repartition(80).write.parquet(f"{folder}/pieces")
+    before = {key: spark.conf.get(key) for key in session.SMALL_TASKS}
+    monkeypatch.setitem(session.SMALL_TASKS, "spark.sql.files.maxPartitionBytes", "4000")
+    ws = Workspace(spark, f"{data_root}/sf0.001")
+    written = ws.materialize("pieces", lambda: spark.read.parquet(f"{folder}/pieces"))
+    assert written.count() == 4000 and len(written.inputFiles()) >= 40
+    assert {key: spark.conf.get(key) for key in session.SMALL_TASKS} == before
