@@ -11,7 +11,7 @@ from ..operators import movements as M
 from ..operators import tracking as T
 from ..streaming.scans import transition_violations
 from .invoices import invoice_validation
-from .scans import events, live_case_status
+from .scans import ingested, live_case_status
 from .stock import stock_summary
 from .workspace import Workspace
 
@@ -19,9 +19,10 @@ from .workspace import Workspace
 def shipment_status(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Per shipment: cases delivered, stored, under way and unseen, alerts and invoice codes."""
     ws = Workspace.of(spark, data_dir, cfg)
-    scans = events(ws)
+    live = live_case_status(spark, data_dir, cfg)
+    scans = ingested(spark, data_dir)
     codes = I.expanded_codes(I.raw_codes(ws.table("invoice_lines")))
-    return T.shipment_status(ws.cases(), live_case_status(spark, data_dir, cfg), scans, transition_violations(scans, cfg),
+    return T.shipment_status(ws.cases(), live, scans, transition_violations(scans, cfg),
                              codes, invoice_validation(spark, data_dir, cfg), ws.catalog)
 
 
@@ -30,14 +31,14 @@ def case_consistency(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFA
     ws = Workspace.of(spark, data_dir, cfg)
     live = live_case_status(spark, data_dir, cfg)
     located = H.location_reconciliation(ws.cases(), stock_summary(ws), live, ws.catalog)
-    return T.case_consistency(ws.conformed(), ws.cases(), live, events(ws), located, ws.catalog)
+    return T.case_consistency(ws.conformed(), ws.cases(), live, ingested(spark, data_dir), located, ws.catalog)
 
 
 def untraced_cases(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:
     """Cases that vanished from the stock snapshots without a trace."""
     ws = Workspace.of(spark, data_dir, cfg)
-    return T.untraced_cases(stock_summary(ws), M.visits(ws.cases(), ws.catalog), events(ws), live_case_status(spark, data_dir, cfg),
-                            ws.cases(), ws.catalog)
+    live = live_case_status(spark, data_dir, cfg)
+    return T.untraced_cases(stock_summary(ws), M.visits(ws.cases(), ws.catalog), ingested(spark, data_dir), live, ws.cases(), ws.catalog)
 
 
 def delivery_lead_times(spark: SparkSession, data_dir: str, cfg: ReconConfig = DEFAULT) -> DataFrame:

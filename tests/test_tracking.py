@@ -1,6 +1,8 @@
 """Shipments and cases followed across all sources, on small made-up tables."""
 
 import datetime as dt
+import os
+import tempfile
 from collections import defaultdict
 from statistics import median
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from cargolens.operators import movements as M
 from cargolens.operators import reports as R
 from cargolens.operators import tracking as T
-from cargolens.plans import scans
+from cargolens.plans import scans, tracking
 from cargolens.plans.workspace import Workspace
 
 from .conftest import case_rows, ts
@@ -115,3 +117,14 @@ def test_groups_of_null_packages_stay_in_the_crosscheck(spark, catalog):
 
 def test_stream_state_outlives_the_application(spark):
     assert spark.sparkContext.applicationId not in scans.stream_folder(spark, "/some/data")
+
+
+def test_shipments_follow_the_scans_that_were_taken_in(spark, data_root):
+    """The scans are cleaned and written once, by the ingest, and not a second time."""
+    folder = f"{tempfile.mkdtemp(prefix='data-')}/tables"
+    os.symlink(f"{data_root}/sf0.001", folder)
+    assert tracking.shipment_status(spark, folder).count() > 0
+    ws = Workspace.of(spark, folder)
+    assert "scan_events_batch" not in ws._written
+    taken, batch = scans.ingested(spark, folder), scans.events(ws).select(*scans.ST.EVENT_COLUMNS)
+    assert taken.exceptAll(batch).isEmpty() and batch.exceptAll(taken).isEmpty()
