@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-import string
 import struct
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from .text_parts import PartStore, byte_symbols, cut_texts
+from .text_parts import SPECIAL_FIRST, PartStore, byte_symbols, cut_texts
 
 # Texts are encoded in slices of about so many bytes.
 SLICE_BYTES = 6 << 20
@@ -45,13 +44,13 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         parsed = json.loads(definition)
         split = parsed["pre_tokenizer"] or {}
-        # Tokenizers that cut texts in another way, or change them first, get whole texts.
-        self.cuts = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and not parsed["normalizer"]
-        ids = self.tokenizer.get_vocab(with_added_tokens=True)
-        # Ids that begin with a space or are a line break ("Ġ" and "Ċ" in byte-level vocabularies).
-        self.opens = np.zeros(max(ids.values(), default=0) + 1, dtype=bool)
-        self.opens[[i for t, i in ids.items() if t.startswith("Ġ") or t == "Ċ"]] = True
-        self._line = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        # Tokenizers that cut texts in another way, or change them first, get whole texts. So do those with
+        # special strings that a cut could part, or that take in white space beside them.
+        special = parsed["added_tokens"] or []
+        self.cuts = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+                     and not parsed["normalizer"]
+                     and all(t["content"][0] == SPECIAL_FIRST and not any(map(str.isspace, t["content"]))
+                             and not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in special))
         self.parts = PartStore(self._learn)
 
     def whole(self, texts: list[str]) -> list[bytes]:
@@ -59,41 +58,31 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of one word, which may have its space already as the symbol for it."""
-        if not word.isascii() and word[0] != "Ġ":
-            word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
-
     def _learn(self, parts: list[str]) -> list[bytes]:
         """Ids of new parts.
 
-        Letters, and punctuation after them, are words of their own to the
-        tokenizer and go straight to the library's merging model. Other parts
-        are encoded many in one text: each begins with the only id in it that
-        opens a part.
+        Letters or digits, with or without a space before them, are one word to
+        the tokenizer and go straight to the library's merging model. Other
+        parts are encoded as texts.
         """
-        pack, word = struct.pack, self._word
+        pack, merge = struct.pack, self.tokenizer.model.tokenize
         out: list = [None] * len(parts)
         others = []
         for k, part in enumerate(parts):
-            letters = part.rstrip(string.punctuation)
-            line = letters[:1] == "\n"
-            if letters[line:].isalpha():
-                ids = [*self._line, *word(letters[1:])] if line else word("Ġ" + letters if letters.isascii() else " " + letters)
-                if len(letters) < len(part):
-                    ids += word(part[len(letters):])
+            word = part[1:] if part[0] == " " else part
+            if word.isalpha() or (word.isascii() and word.isdigit()):
+                if not part.isascii():
+                    part = part.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+                elif part[0] == " ":
+                    part = "Ġ" + part[1:]
+                ids = [t.id for t in merge(part)]
                 out[k] = pack(f"<{len(ids)}I", *ids)
             else:
                 others.append(k)
-        for i in range(0, len(others), 500):
-            some = others[i:i + 500]
-            text = "".join(parts[k] if parts[k][0] == "\n" else " " + parts[k] for k in some)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-            at = (np.flatnonzero(self.opens[ids]) * 4).tolist()
-            data = ids.tobytes()
-            for k, a, b in zip(some, at, [*at[1:], len(data)]):
-                out[k] = data[a:b]
+        for i in range(0, len(others), 1000):
+            some = others[i:i + 1000]
+            for k, ids in zip(some, self.whole([parts[k] for k in some])):
+                out[k] = ids
         return out
 
     def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
@@ -112,19 +101,11 @@ class TextEncoder:
     def _encode_some(self, texts: pa.Array) -> list[bytes]:
         parts, numbers, rows = cut_texts(texts)
         values = self.parts.values(parts)
-        values = [v or b"" for v in values]  # a part that stands alone has one id at least
         sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        known = sizes > 0
         pool = np.frombuffer(b"".join(values), "<u4")
         starts = np.cumsum(sizes) - sizes
         n = sizes[numbers]
         ends = np.concatenate([[0], np.cumsum(n)])
         ids = pool[np.repeat(starts[numbers] - ends[:-1], n) + np.arange(ends[-1])].tobytes()
-        odd = np.concatenate([[0], np.cumsum(~known[numbers])])
-        odd = odd[rows[1:]] > odd[rows[:-1]]
-        # Every text starts with the line break that was put before it.
-        out = [ids[4 * a + 4:4 * b] for a, b in zip(ends[rows[:-1]].tolist(), ends[rows[1:]].tolist())]
-        irregular = np.flatnonzero(odd)
-        for i, own in zip(irregular, self.whole(texts.take(pa.array(irregular)).to_pylist())):
-            out[i] = own
-        return out
+        at = (4 * ends[rows]).tolist()
+        return [ids[a:b] for a, b in zip(at[:-1], at[1:])]

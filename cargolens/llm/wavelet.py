@@ -7,10 +7,11 @@ file tells any id by its position, how often a token occurs before a position,
 and where it occurs, in one step per plane.
 
 The file format is a Parquet table with one row per shard: ``span`` and
-``shard`` (the order of the corpus), ``doc_ids`` and ``lengths`` of its
-documents, ``n_tokens``, ``zeros`` (per plane) and ``planes``. It is written
-and read by Spark, so it can lie in any store. Whole documents share a shard; it
-is closed at ``SHARD_TOKENS`` ids, so only a longer document makes a larger one.
+``shard`` (the order of the corpus), ``before`` (ids of the span before the
+shard), ``doc_ids`` and ``lengths`` of its documents, ``n_tokens``, ``zeros``
+(per plane) and ``planes``. It is written and read by Spark, so it can lie in
+any store. Whole documents share a shard; it is closed at ``SHARD_TOKENS`` ids,
+so only a longer document makes a larger one.
 
 Documents stand in ascending order of their id: null ids first, repeated ids in
 order of their text. Null texts count as empty.
@@ -29,13 +30,13 @@ from pyspark.sql import functions as F
 
 from ..session import work_root
 from .common import id_bounds, range_of, read_corpus_table, text_partitions, text_slices, texts_of
-from .token_ids import encoder, read_tokenizer
+from .token_ids import SLICE_BYTES, encoder, read_tokenizer
 
 SHARD_TOKENS = 1 << 18
 END_ID = 2
 _BLOCK = 512
 
-FILES = ("span int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, "
+FILES = ("span int, shard int, before long, doc_ids array<long>, lengths array<long>, n_tokens long, "
          "zeros array<long>, planes binary")
 
 
@@ -55,9 +56,10 @@ class WaveletMatrix:
         for b in range(bits - 1, -1, -1):
             ones = (ids & ids.dtype.type(1 << b)).astype(bool)
             planes.append(np.packbits(ones))
-            low = ids[~ones]
+            # Places are much faster than a mask where bits change often.
+            low = ids.take(np.flatnonzero(~ones))
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([low, ids.take(np.flatnonzero(ones))])
         return cls(len(ids), zeros, np.concatenate(planes).tobytes())
 
     def ids(self) -> np.ndarray:
@@ -67,8 +69,8 @@ class WaveletMatrix:
         for b, (plane, z) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             ones = np.unpackbits(plane, count=self.n).view(bool)
             above = np.empty_like(out)
-            above[~ones] = out[:z]
-            above[ones] = out[z:] | kind(1 << b)
+            above[np.flatnonzero(~ones)] = out[:z]
+            above[np.flatnonzero(ones)] = out[z:] | kind(1 << b)
             out = above
         return out.astype(np.uint32)
 
@@ -126,25 +128,26 @@ class WaveletMatrix:
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], "<u4").tobytes()
     tokens = encoder(definition)
-    span, shard = -1, 0
+    span, shard, before = -1, 0, 0
     ids: list[bytes] = []
     docs: list = []
 
     def close() -> pa.RecordBatch:
         matrix = WaveletMatrix.of(np.frombuffer(b"".join(ids), "<u4"))
-        row = {"span": span, "shard": shard, "doc_ids": list(docs), "lengths": [len(x) // 4 for x in ids],
+        row = {"span": span, "shard": shard, "before": before, "doc_ids": list(docs), "lengths": [len(x) // 4 for x in ids],
                "n_tokens": matrix.n, "zeros": matrix.zeros, "planes": matrix.planes.tobytes()}
         return pa.RecordBatch.from_pylist([row], schema=_SCHEMA)
 
     held = 0
     for batch in batches:
         # Words that occur twice in a slice are encoded once, so larger slices save work.
-        for part in text_slices(batch, 8_000_000):
+        for part in text_slices(batch, SLICE_BYTES):
             for where, doc, own in zip(part.column("span").to_pylist(), part.column("doc_id").to_pylist(),
                                        tokens.encode(part.column("text"))):
                 if docs and (where != span or held >= shard_tokens):
                     yield close()
                     shard += 1
+                    before = before + held if where == span else 0
                     ids, docs, held = [], [], 0
                 span = where
                 ids.append(own + end)
@@ -154,7 +157,7 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, sha
         yield close()
 
 
-_SCHEMA = pa.schema([("span", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+_SCHEMA = pa.schema([("span", pa.int32()), ("shard", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                      ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("zeros", pa.list_(pa.int64())),
                      ("planes", pa.binary())])
 
@@ -173,16 +176,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The shards of a corpus with ``first``, the number of ids before each.
 
-    Sums are taken per span in parallel and then over the spans, of which there
-    are as many as there were partitions.
+    Only one row per span, of which there are as many as there were partitions,
+    is sent around; the shards are read where they lie.
     """
     files = spark.read.schema(FILES).parquet(path)
-    spans = files.groupBy("span").agg(F.sum("n_tokens").alias("n"))
-    offsets = spans.select("span", (F.sum("n").over(Window.orderBy("span")) - F.col("n")).alias("_before"))
-    sizes = files.select("span", "shard", "n_tokens")
-    within = sizes.select("span", "shard", (F.sum("n_tokens").over(Window.partitionBy("span").orderBy("shard")) - F.col("n_tokens")).alias("_within"))
-    first = within.join(offsets, "span").select("span", "shard", (F.col("_before") + F.col("_within")).alias("first"))
-    return files.join(first, ["span", "shard"])
+    spans = files.groupBy("span").agg(F.sum("n_tokens").alias("_n"))
+    offsets = spans.select("span", (F.sum("_n").over(Window.orderBy("span")) - F.col("_n")).alias("_offset"))
+    return (files.join(F.broadcast(offsets), "span")
+            .withColumn("first", F.col("_offset") + F.col("before")).drop("_offset"))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cargolens.llm import packing, token_counts, token_ids, wavelet
+from cargolens.llm import packing, text_parts, token_counts, token_ids, wavelet
 
 from .data import documents, odd_texts, words
 
@@ -38,6 +39,22 @@ def test_encoder_and_counter_agree_with_the_library(library):
         assert [token_counts.counter(definition).count(t) for t in texts] == [len(library(t)) for t in texts]
 
 
+def test_words_are_learned_once_whatever_follows_them():
+    texts = ["word word, word.\nword; été été, слово слово!", "word (word) a<|endoftext|> b"]
+    parts, numbers, rows = text_parts.cut_texts(pa.array(texts))
+    assert sorted(parts) == sorted(["word", " word", ",", ".", "\n", ";", " été", " слово", "!", " (word)", " a<|endoftext|>", " b"])
+    assert ["".join(parts[i] for i in numbers[a:b]) for a, b in zip(rows[:-1], rows[1:])] == texts
+
+
+def test_ids_of_texts_cut_at_any_place(library):
+    # Made up for the test: characters and strings at whose borders a tokenizer may or may not cut.
+    pieces = [*"ab Z1é×ж² \n\t\r\x1c\x85\xa0\u2003\u3000.,'<|—。語\u0301\U0001f600", "  ", " \n", "\n\n", "'s", " the", "<|endoftext|>"]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(pieces, k=rng.choice([0, 1, 2, 4, 9, 30]))) for _ in range(5000)]
+    got = token_ids.encoder(token_ids.read_tokenizer()).encode(pa.array(texts).slice(3))
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [library(t) for t in texts[3:]]
+
+
 def test_counts_of_documents(spark, library):
     texts = corpus()
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.token_counts(documents(spark, texts)).collect()}
@@ -61,6 +78,19 @@ def test_token_files_round_trip_and_lookup(spark, library, tmp_path):
     assert found == [i for i, t in enumerate(corpus_ids) if t == token]
 
 
+def test_token_files_are_read_without_moving_shards(spark, tmp_path):
+    path = str(tmp_path / "tokens")
+    rng = random.Random(2)
+    wavelet.write_token_files(documents(spark, [words(rng, 50) for _ in range(200)]), path, shard_tokens=300)
+    files = wavelet.read_token_files(spark, path)
+    # Only the sizes of spans are shuffled and joined, so no join sorts or shuffles the planes.
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all("planes" not in line for line in plan.splitlines() if "Exchange" in line or "Sort" in line)
+    rows = sorted(files.select("first", "n_tokens", "span", "shard").collect(), key=lambda r: (r.span, r.shard))
+    assert len(rows) > 20 and [r.first for r in rows] == [sum(x.n_tokens for x in rows[:k]) for k in range(len(rows))]
+
+
 def test_wavelet_matrix_queries():
     rng = np.random.default_rng(0)
     for high in (1, 7, 50_257):
