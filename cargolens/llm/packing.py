@@ -94,10 +94,11 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Recor
     held = list(batches)
     if not sum(b.num_rows for b in held):
         return
-    rows = pa.Table.from_batches(held).combine_chunks()
+    rows = pa.Table.from_batches(held)
     bins, offsets = place(rows.column("length").to_numpy(), capacity)
     rows = rows.append_column("sequence_id", pa.array(bins + (TaskContext.get().partitionId() << 32)))
-    yield from rows.append_column("offset", pa.array(offsets)).to_batches(max_chunksize=10_000)
+    # A piece may hold 8 KB of ids, and Spark takes in a batch as a whole.
+    yield from rows.append_column("offset", pa.array(offsets)).to_batches(max_chunksize=1000)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text",

@@ -27,6 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,20 +177,28 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Overlapping and touching ranges of a document joined to spans."""
+    """Overlapping and touching ranges of a document joined to spans.
+
+    Documents may have very many ranges, so these stay in arrays and never become Python objects.
+    """
     for batch in batches:
-        out = []
-        for ranges in batch.column("ranges").to_pylist():
-            spans: list[dict] = []
-            for r in sorted(ranges, key=lambda x: x["start"]):
-                if spans and r["start"] <= spans[-1]["stop"]:
-                    spans[-1]["stop"] = max(spans[-1]["stop"], r["stop"])
-                else:
-                    spans.append(dict(r))
-            out.append(spans)
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(out, kind)],
-                                         names=["doc_id", "text_hash", "spans"])
+        for r in range(0, batch.num_rows, 1000):
+            part = batch.slice(r, 1000)
+            ranges = part.column("ranges")
+            row = np.repeat(np.arange(len(ranges)), pc.list_value_length(ranges).to_numpy())
+            start, stop = (c.to_numpy() for c in ranges.flatten().flatten())
+            order = np.lexsort((start, row))
+            row = row[order]
+            # Each document is moved behind the one before it, so that one running maximum serves all.
+            shift = row * (stop.max() + 1)
+            start, reach = start[order] + shift, np.maximum.accumulate(stop[order] + shift)
+            first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]]))
+            last = np.append(first[1:], len(row)) - 1
+            spans = pa.StructArray.from_arrays([pa.array(start[first] - shift[first]), pa.array(reach[last] - shift[last])],
+                                               names=["start", "stop"])
+            offsets = np.searchsorted(row[first], np.arange(len(ranges) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.ListArray.from_arrays(pa.array(offsets), spans)],
+                                             names=["doc_id", "text_hash", "spans"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,

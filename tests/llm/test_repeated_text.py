@@ -1,8 +1,10 @@
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cargolens.llm import repeated_text as rt
@@ -63,6 +65,39 @@ def test_query_digests_and_odd_rows(spark, tmp_path):
     assert rt.removed_repeats(spark, str(tmp_path / "none")).count() == 0
 
 
+def range_batch(ranges):
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+    rows = [[{"start": a, "stop": b} for a, b in r] for r in ranges]
+    ids = pa.array(range(len(rows)), pa.int64())
+    return pa.RecordBatch.from_arrays([ids, ids, pa.array(rows, kind)], names=["doc_id", "text_hash", "ranges"])
+
+
+def test_ranges_of_each_document_become_disjoint_spans():
+    rng = random.Random(6)
+    ranges = [[(a, a + rng.randint(1, 40)) for a in rng.choices(range(400), k=rng.randint(1, 12))] for _ in range(2500)]
+    ranges[3:6] = [[(0, 10), (10, 20)], [(5, 9), (0, 30), (31, 32)], [(0, 1)]]
+    got = [r for b in rt._merged(iter([range_batch(ranges).slice(2), range_batch([])])) for r in b.to_pylist()]
+    assert [r["doc_id"] for r in got] == list(range(2, len(ranges)))
+    for r in got:
+        covered = np.zeros(500, int)
+        for a, b in ranges[r["doc_id"]]:
+            covered[a:b] = 1
+        edge = np.flatnonzero(np.diff(covered, prepend=0)).tolist()
+        assert [(s["start"], s["stop"]) for s in r["spans"]] == list(zip(edge[::2], edge[1::2]))
+
+
+def test_memory_for_joining_ranges_is_a_small_multiple_of_their_size():
+    batch = range_batch([[(i, i + 200) for i in range(0, 5000, 100)]] * 4000)
+    tracemalloc.start()
+    try:
+        spans = sum(len(s) for b in rt._merged(iter([batch])) for s in b.column("spans"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert spans == 4000
+    assert peak < 5 * batch.nbytes
+
+
 def test_suffix_arrays_equal_plain_sorting():
     rng = random.Random(3)
     for trial in range(300):
